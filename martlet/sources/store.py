@@ -1,0 +1,113 @@
+"""A versioned table store on any Hadoop-compatible file system.
+
+Each write goes to a fresh version folder and becomes visible only once Spark's
+committer has written its ``_SUCCESS`` marker, so readers never see half a
+table, a table can be rewritten while it is being read, and a job stopped part
+way leaves the previous version in force. A store may start from another store's
+current versions (pins), which lets an incremental load start from a full build
+without copying it.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^version-(\d{6})$")
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str, pins: dict[str, str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        # Tables not written here yet are read from these pinned folders.
+        self.pins = dict(pins or {})
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # -- file system helpers -------------------------------------------------
+    def _exists(self, path: str) -> bool:
+        return bool(self._fs.exists(self._Path(path)))
+
+    def _children(self, path: str) -> list[str]:
+        if not self._exists(path):
+            return []
+        return [st.getPath().getName() for st in self._fs.listStatus(self._Path(path))]
+
+    def _versions(self, name: str, committed: bool = True) -> list[int]:
+        found = []
+        for child in self._children(f"{self.root}/{name}"):
+            m = _VERSION.match(child)
+            if m and (not committed or self._exists(f"{self.root}/{name}/{child}/_SUCCESS")):
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def _path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/version-{version:06d}"
+
+    # -- public API ----------------------------------------------------------
+    def has(self, name: str) -> bool:
+        return bool(self._versions(name)) or name in self.pins
+
+    def owns(self, name: str) -> bool:
+        return bool(self._versions(name))
+
+    def latest_path(self, name: str) -> str | None:
+        versions = self._versions(name)
+        if versions:
+            return self._path(name, versions[-1])
+        return self.pins.get(name)
+
+    def read(self, name: str) -> DataFrame:
+        path = self.latest_path(name)
+        if path is None:
+            raise KeyError(f"table {name!r} has not been stored in {self.root}")
+        return self.spark.read.parquet(path)
+
+    def read_or_none(self, name: str) -> DataFrame | None:
+        return self.read(name) if self.has(name) else None
+
+    def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Store ``df`` as the next version of ``name`` and return it read back.
+
+        With an explicit ``version`` the write replaces that version folder,
+        which makes a replayed write (same version, same rows) idempotent.
+        """
+        if version is None:
+            existing = self._versions(name, committed=False)
+            version = (existing[-1] + 1) if existing else 1
+            mode = "errorifexists"
+        else:
+            mode = "overwrite"
+        path = self._path(name, version)
+        df.write.mode(mode).parquet(path)
+        return self.spark.read.parquet(path)
+
+    def committed_versions(self, name: str) -> list[int]:
+        return self._versions(name)
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._path(name, version))
+
+    def overlay(self, root: str, names: list[str]) -> "TableStore":
+        """A new store at ``root`` that starts from this store's current versions
+        of ``names`` without copying them; its own writes never touch this store."""
+        pins = {n: self.latest_path(n) for n in names if self.has(n)}
+        return TableStore(self.spark, root, pins)
+
+    def is_complete(self, names: list[str]) -> bool:
+        return all(self.has(n) for n in names)
+
+    def fingerprint_of(self, paths: list[str]) -> str:
+        """A short text that changes when any of the files changes."""
+        parts = []
+        for p in paths:
+            path = self._Path(p)
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            summary = fs.getContentSummary(path)
+            status = fs.getFileStatus(path)
+            parts.append(f"{p}:{summary.getLength()}:{status.getModificationTime()}")
+        return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
