@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators.incremental import merge_by_key
+from martlet.plans import analyses as A
 from martlet.plans import mart as MT
 from martlet.plans import models as M
+from martlet.plans import quality as Q
 from martlet.plans import reports as R
+from martlet.plans import validation as V
 from martlet.session import configure
 from martlet.sources.raw import BOTH, FEEDS, FIRST, RawFeeds, delivery_paths, read_source
 
@@ -187,3 +190,276 @@ def item_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     history = M.dim_item_history(_staged(spark, source_dir, BOTH).item_logs)
     refreshed = merge_by_key(stored, M.dim_item(history), "item_key")
     return locs.fresh("item-refresh").write("dim_item", refreshed)
+
+
+# -- checks over the built mart ------------------------------------------------------
+
+def _built_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The first-delivery mart's stored tables plus the staging results."""
+    locs = _locations(spark, source_dir)
+    store = locs.first_mart()
+    s = MT.stage(locs.feeds(FIRST), publish=False)
+    tables = {"stg_item_logs": s.item_logs, "stg_promos": s.promos, "stg_purchase_logs": s.purchases}
+    tables.update({name: store.read(name) for name in MT.TABLES})
+    return tables
+
+
+def _mart(spark: SparkSession, source_dir: str):
+    return _locations(spark, source_dir).first_mart()
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.quality_report(_built_tables(spark, source_dir))
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_not_null(_built_tables(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_unique(_built_tables(spark, source_dir))
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_accepted_values(_mart(spark, source_dir).read("dim_item_history"))
+
+
+def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_relationship(_built_tables(spark, source_dir))
+
+
+def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    locs = _locations(spark, source_dir)
+    feeds = locs.feeds(FIRST)
+    t = _built_tables(spark, source_dir)
+    tables = {"item_logs": feeds.item_logs, "promotions": feeds.promotions,
+              "purchase_logs": feeds.purchase_logs}
+    tables.update({n: t[n] for n in MT.STAGING})
+    tables.update({n: t[n] for n in MT.TABLES})
+    return V.row_counts(tables)
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    locs = _locations(spark, source_dir)
+    feeds = locs.feeds(FIRST)
+    store = locs.first_mart()
+    return V.duplicate_keys([
+        ("item_logs", feeds.item_logs, "log_item_id"),
+        ("purchase_logs", feeds.purchase_logs, "purchase_key"),
+        ("dim_item_history", store.read("dim_item_history"), "item_history_key"),
+        ("dim_item", store.read("dim_item"), "item_key"),
+        ("dim_promo", store.read("dim_promo"), "promo_key"),
+        ("fct_purchases", store.read("fct_purchases"), "purchase_key"),
+        ("fct_purchases_items", store.read("fct_purchases_items"), "purchase_item_key"),
+    ])
+
+
+def distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    locs = _locations(spark, source_dir)
+    feeds = locs.feeds(FIRST)
+    store = locs.first_mart()
+    orders, lines = store.read("fct_purchases"), store.read("fct_purchases_items")
+    return V.distinct_counts([
+        ("item_logs", feeds.item_logs, "log_item_id"),
+        ("item_logs", feeds.item_logs, "item_key"),
+        ("dim_item", store.read("dim_item"), "item_key"),
+        ("dim_promo", store.read("dim_promo"), "promo_key"),
+        ("fct_purchases", orders, "purchase_key"),
+        ("fct_purchases", orders, "customer_key"),
+        ("fct_purchases_items", lines, "purchase_key"),
+        ("fct_purchases_items", lines, "item_key"),
+    ])
+
+
+def order_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trace every order's basket entries to their priced lines."""
+    locs = _locations(spark, source_dir)
+    s = MT.stage(locs.feeds(FIRST), publish=False)
+    return V.order_trace(s.purchases, locs.first_mart().read("fct_purchases_items"))
+
+
+def vat_rate_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.vat_rate_values(_mart(spark, source_dir).read("dim_item_history"))
+
+
+def missing_price_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.missing_price_versions(_mart(spark, source_dir).read("dim_item_history"))
+
+
+def history_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.history_key_collisions(_mart(spark, source_dir).read("dim_item_history"))
+
+
+def price_class_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.price_class_counts(_mart(spark, source_dir).read("dim_item_history"))
+
+
+def promo_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.promo_order_counts(_mart(spark, source_dir).read("fct_purchases"))
+
+
+def current_version_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.current_version_audit(_mart(spark, source_dir).read("dim_item_history"))
+
+
+def latest_valid_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.latest_valid_price(_mart(spark, source_dir).read("dim_item_history"))
+
+
+def positive_price_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.positive_price_items(_mart(spark, source_dir).read("dim_item"))
+
+
+def orphan_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _mart(spark, source_dir)
+    return V.orphan_count(m.read("fct_purchases"), m.read("dim_customer"),
+                          m.read("fct_purchases_items"), m.read("dim_item"))
+
+
+def basket_list_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _mart(spark, source_dir)
+    return V.basket_list_orphans(m.read("fct_purchases"), m.read("dim_item"))
+
+
+def reconcile_gross(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _mart(spark, source_dir)
+    return V.reconcile_gross(m.read("fct_purchases"), m.read("fct_purchases_items"))
+
+
+def reconcile_discounted(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _mart(spark, source_dir)
+    return V.reconcile_discounted(m.read("fct_purchases"), m.read("fct_purchases_items"),
+                                  m.read("dim_promo"))
+
+
+# -- analyses -------------------------------------------------------------------------
+
+def _orders(spark, source_dir):
+    return _mart(spark, source_dir).read("fct_purchases")
+
+
+def _cat(spark, source_dir):
+    return _mart(spark, source_dir).read("rep_category_performance")
+
+
+def _prod(spark, source_dir):
+    return _mart(spark, source_dir).read("rep_item_performance")
+
+
+def _customers(spark, source_dir):
+    return _mart(spark, source_dir).read("dim_customer")
+
+
+def daily_delivery_area(spark, source_dir):
+    return A.daily_delivery_area(_orders(spark, source_dir))
+
+
+def daily_item_sales(spark, source_dir):
+    m = _mart(spark, source_dir)
+    return A.daily_item_sales(m.read("fct_purchases_items"), m.read("fct_purchases"), m.read("dim_item"))
+
+
+def daily_promo_units(spark, source_dir):
+    m = _mart(spark, source_dir)
+    return A.daily_promo_units(m.read("fct_purchases_items"), m.read("fct_purchases"))
+
+
+def promo_adoption(spark, source_dir):
+    return A.promo_adoption(_orders(spark, source_dir))
+
+
+def customer_retention(spark, source_dir):
+    return A.customer_retention(_orders(spark, source_dir))
+
+
+def daily_fee_ratio(spark, source_dir):
+    return A.daily_fee_ratio(_orders(spark, source_dir))
+
+
+def monthly_revenue(spark, source_dir):
+    return A.monthly_revenue(_orders(spark, source_dir))
+
+
+def daily_courier_cost(spark, source_dir):
+    return A.daily_courier_cost(_orders(spark, source_dir))
+
+
+def category_ranking(spark, source_dir):
+    return A.category_ranking(_cat(spark, source_dir))
+
+
+def category_promo_dependence(spark, source_dir):
+    return A.category_promo_dependence(_cat(spark, source_dir))
+
+
+def category_promo_split(spark, source_dir):
+    return A.category_promo_split(_cat(spark, source_dir))
+
+
+def category_star_fragile(spark, source_dir):
+    return A.category_star_fragile(_cat(spark, source_dir))
+
+
+def category_growth(spark, source_dir):
+    return A.category_growth(_cat(spark, source_dir))
+
+
+def category_momentum(spark, source_dir):
+    return A.category_momentum(_cat(spark, source_dir))
+
+
+def category_seasonality(spark, source_dir):
+    return A.category_seasonality(_cat(spark, source_dir))
+
+
+def category_scorecard(spark, source_dir):
+    return A.category_scorecard(_cat(spark, source_dir))
+
+
+def star_products(spark, source_dir):
+    return A.star_products(_prod(spark, source_dir))
+
+
+def product_promo_dependence(spark, source_dir):
+    return A.product_promo_dependence(_prod(spark, source_dir))
+
+
+def price_volume_positioning(spark, source_dir):
+    return A.price_volume_positioning(_prod(spark, source_dir))
+
+
+def co_purchase_pairs(spark, source_dir):
+    m = _mart(spark, source_dir)
+    return A.co_purchase_pairs(m.read("fct_purchases_items"), m.read("dim_item"))
+
+
+def customer_segments(spark, source_dir):
+    return A.customer_segments(_customers(spark, source_dir))
+
+
+def returning_rate(spark, source_dir):
+    return A.returning_rate(_customers(spark, source_dir))
+
+
+def new_customer_cohorts(spark, source_dir):
+    return A.new_customer_cohorts(_customers(spark, source_dir))
+
+
+def flagged_customer_counts(spark, source_dir):
+    return A.flagged_customer_counts(_orders(spark, source_dir))
+
+
+def customer_value_summary(spark, source_dir):
+    return A.customer_value_summary(_orders(spark, source_dir))
+
+
+def approx_daily_distinct_customers(spark, source_dir):
+    return A.approx_daily_distinct_customers(_staged(spark, source_dir).purchases)
+
+
+def basket_value_quantiles(spark, source_dir):
+    return A.basket_value_quantiles(_staged(spark, source_dir).purchases)
+
+
+def frequent_itemsets(spark, source_dir):
+    return A.frequent_itemsets(_mart(spark, source_dir).read("fct_purchases_items"))
