@@ -58,10 +58,11 @@ def rows_with_new_keys(df: DataFrame, target: DataFrame | None, key: str | Seque
 
 def sync_columns(target: DataFrame, delta: DataFrame) -> DataFrame:
     """Reshape ``target`` to the delta's columns: new columns become typed
-    NULLs, removed columns are dropped and changed types are adopted."""
+    NULLs, removed columns are dropped and changed types are adopted (stored
+    values that do not convert become NULL)."""
     present = set(target.columns)
     return target.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in delta.schema.fields
     ])
 

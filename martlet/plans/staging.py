@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from martlet.functions.parsing import utc_time
 
 
-def stg_item_logs(raw: DataFrame) -> DataFrame:
-    """Every log row, repeats kept, with the log time as a UTC instant."""
+def stg_item_logs(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every log row, repeats kept, with the log time as a UTC instant.
+    ``keep`` names extra columns to carry along."""
     return raw.select(
         "log_item_id", "item_key",
         utc_time("time_log_created_utc", "log time").alias("time_log_created_utc"),
-        "payload_json",
+        "payload_json", *keep,
     )
 
 
@@ -22,12 +23,13 @@ def stg_promos(raw: DataFrame) -> DataFrame:
                       "discount_in_percentage")
 
 
-def stg_purchase_logs(raw: DataFrame) -> DataFrame:
-    """Every order row with the order time as a UTC instant and eight columns."""
+def stg_purchase_logs(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every order row with the order time as a UTC instant and eight columns.
+    ``keep`` names extra columns to carry along."""
     return raw.select(
         utc_time("time_order_received_utc", "order time").alias("time_order_received_utc"),
         "purchase_key", "customer_key", "delivery_distance_line_meters", "service_fee",
-        "courier_base_fee", "total_basket_value", "item_basket_description",
+        "courier_base_fee", "total_basket_value", "item_basket_description", *keep,
     )
 
 

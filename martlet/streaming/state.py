@@ -1,0 +1,32 @@
+"""Batch-versioned tables for streaming sinks.
+
+Micro-batch ``b`` turns version ``b`` of a table into version ``b + 1``. A
+batch replayed after a restart rewrites the same version from the same input,
+so the sink is exactly-once together with the query's checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from martlet.sources.store import TableStore
+
+
+def state_before(store: TableStore, name: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The table as it stood before micro-batch ``batch_id`` (empty at first)."""
+    versions = [v for v in store.committed_versions(name) if v <= batch_id]
+    if not versions:
+        spark: SparkSession = store.spark
+        return spark.createDataFrame([], schema)
+    return store.read_version(name, versions[-1])
+
+
+def write_after(store: TableStore, name: str, batch_id: int, df: DataFrame) -> DataFrame:
+    return store.write(name, df, version=batch_id + 1)
+
+
+def current(store: TableStore, name: str, schema: T.StructType) -> DataFrame:
+    if store.has(name):
+        return store.read(name)
+    return store.spark.createDataFrame([], schema)
