@@ -22,7 +22,7 @@ def merge_by_key(target: DataFrame, delta: DataFrame, key: str | Sequence[str])
     delta_keys = delta.select(*keys)
     for k in keys:
         delta_keys = delta_keys.where(F.col(k).isNotNull())
-    kept = target.join(delta_keys.distinct(), keys, "left_anti")
+    kept = target.join(delta_keys.distinct(), keys, "left_anti").select(*target.columns)
     return kept.unionByName(delta)
 
 
@@ -53,7 +53,7 @@ def rows_with_new_keys(df: DataFrame, target: DataFrame | None, key: str | Seque
         present = present.where(F.col(k).isNotNull())
     if target is None:
         return present
-    return present.join(target.select(*keys).distinct(), keys, "left_anti")
+    return present.join(target.select(*keys).distinct(), keys, "left_anti").select(*df.columns)
 
 
 def sync_columns(target: DataFrame, delta: DataFrame) -> DataFrame:

@@ -137,10 +137,18 @@ def test_full_rebuild_differs_only_where_expected(spark, loaded):
 
 
 def test_merge_by_key_replaces_and_inserts(spark):
-    t = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k int, v string")
-    d = spark.createDataFrame([(2, "B"), (3, "C"), (None, "N")], "k int, v string")
-    assert sorted(merge_by_key(t, d, "k").collect(), key=str) == sorted(
-        [(1, "a"), (2, "B"), (3, "C"), (None, "n"), (None, "N")], key=str)
+    t = spark.createDataFrame([("a", 1), ("b", 2), ("n", None)], "v string, k int")
+    d = spark.createDataFrame([("B", 2), ("C", 3), ("N", None)], "v string, k int")
+    merged = merge_by_key(t, d, "k")
+    assert merged.columns == ["v", "k"]
+    assert sorted(merged.collect(), key=str) == sorted(
+        [("a", 1), ("B", 2), ("C", 3), ("n", None), ("N", None)], key=str)
+
+
+def test_incremental_tables_keep_their_column_order(loaded):
+    base, store, _ = loaded
+    for name in MT.TABLES:
+        assert store.read(name).columns == base.read(name).columns, name
 
 
 def test_schema_sync(spark):
