@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators.incremental import merge_by_key
+from martlet.operators import baskets as BK
+from martlet.operators import incremental as INC
+from martlet.operators import temporal as TM
 from martlet.plans import analyses as A
 from martlet.plans import mart as MT
 from martlet.plans import models as M
@@ -188,7 +190,7 @@ def item_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     locs = _locations(spark, source_dir)
     stored = locs.first_mart().read("dim_item")
     history = M.dim_item_history(_staged(spark, source_dir, BOTH).item_logs)
-    refreshed = merge_by_key(stored, M.dim_item(history), "item_key")
+    refreshed = INC.merge_by_key(stored, M.dim_item(history), "item_key")
     return locs.fresh("item-refresh").write("dim_item", refreshed)
 
 
@@ -463,3 +465,78 @@ def basket_value_quantiles(spark, source_dir):
 
 def frequent_itemsets(spark, source_dir):
     return A.frequent_itemsets(_mart(spark, source_dir).read("fct_purchases_items"))
+
+
+# -- the building blocks on the store's own tables ------------------------------------
+
+def explode_basket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every basket entry of every order, in basket position."""
+    s = _staged(spark, source_dir)
+    return BK.explode_basket(s.purchases, ["purchase_key", "time_order_received_utc"], with_position=True)
+
+
+def asof_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every basket entry with the latest positive list price in force at order
+    time; NULL when the item had none yet (a left as-of join)."""
+    s = _staged(spark, source_dir)
+    entries = BK.explode_basket(s.purchases, ["purchase_key", "time_order_received_utc"], with_position=True)
+    return TM.asof_join(entries, M.price_periods(M.dim_item_history(s.item_logs)), "item_key",
+                        "time_order_received_utc", how="left")
+
+
+def interval_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every (basket entry, promotion window running at order time) pair."""
+    s = _staged(spark, source_dir)
+    entries = BK.explode_basket(s.purchases, ["purchase_key", "time_order_received_utc"], with_position=True)
+    promo = M.dim_promo(s.promos, M.DEFAULT_AS_OF).select(
+        "item_key", "promo_key", "promo_start_utc", "promo_end_utc", "discount_in_percentage")
+    return TM.interval_join(entries, promo, "item_key", "time_order_received_utc",
+                            "promo_start_utc", "promo_end_utc")
+
+
+def scd2_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per item, the periods in which each positive list price was the latest one."""
+    s = _staged(spark, source_dir)
+    periods = M.price_periods(M.dim_item_history(s.item_logs))
+    return periods.select("item_key", "price_including_vat", F.col("_from").alias("valid_from_utc"),
+                          F.col("_to").alias("valid_to_utc"))
+
+
+def latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest log of every item, in version order, as it was logged."""
+    s = _staged(spark, source_dir)
+    logs = s.item_logs.withColumn(
+        "price_including_vat", M.P.payload_price(M.P.parsed_payload("payload_json"))).withColumnRenamed(
+        "time_log_created_utc", "valid_from_utc")
+    return TM.latest_per_key(logs, "item_key", M.version_rank(),
+                             ["log_item_id", "valid_from_utc", "price_including_vat", "payload_json"])
+
+
+def pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often every pair of items shares an order (all pairs, not only the top)."""
+    lines = _mart(spark, source_dir).read("fct_purchases_items")
+    return BK.pair_counts(lines, "purchase_key", "item_key").select(
+        F.col("item_key_a").alias("item_a_key"), F.col("item_key_b").alias("item_b_key"),
+        F.col("count").alias("times_bought_together"))
+
+
+def merge_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders with the second delivery upserted by purchase_key, so
+    re-sent orders carry their corrected values."""
+    first = _staged(spark, source_dir).purchases
+    second = _staged(spark, source_dir, ("_next",)).purchases
+    return INC.merge_by_key(first, second, "purchase_key")
+
+
+def rows_after_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of the second delivery strictly newer than the first delivery's newest."""
+    first = _staged(spark, source_dir).purchases
+    second = _staged(spark, source_dir, ("_next",)).purchases
+    return INC.rows_after_watermark(second, first, "time_order_received_utc")
+
+
+def rows_with_new_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promotion windows of the second delivery whose key the first does not hold."""
+    first = M.dim_promo(_staged(spark, source_dir).promos, M.DEFAULT_AS_OF)
+    second = M.dim_promo(_staged(spark, source_dir, ("_next",)).promos, M.DEFAULT_AS_OF)
+    return INC.rows_with_new_keys(second, first, "promo_key")
