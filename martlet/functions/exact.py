@@ -2,9 +2,10 @@
 
 Doubles summed in different orders differ in the last bits, and rounding a
 double that should be exactly ``x.xx5`` can go either way. Money is therefore
-summed as decimals, and every rounded ratio is computed from integer-valued
-numerators and denominators, rounding half away from zero. Results are emitted
-as doubles.
+carried as an exact whole number of micro-euros (a long, so sums stay inside
+generated code), and every rounded value is computed from integer numerators
+and denominators, rounding half away from zero, once per result row. Results
+are emitted as doubles.
 """
 
 from __future__ import annotations
@@ -12,26 +13,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money values (euros) are carried with this many decimal places; inputs have
-# at most two, so conversion from double is exact.
-MONEY_SCALE = 8
-MONEY_TYPE = f"decimal(18,{MONEY_SCALE})"
+# Money is carried in units of 10^-MICRO_DIGITS euros; amounts have at most two
+# decimals, so the conversion from double is exact.
+MICRO_DIGITS = 6
+MICROS = 10**MICRO_DIGITS
 
 
-def money(col: Column | str) -> Column:
-    """A double euro amount as an exact decimal (NULL stays NULL)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(MONEY_TYPE)
+def _col(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
-def money_units(col: Column) -> Column:
-    """A decimal money amount as an integer count of 10^-MONEY_SCALE euros."""
-    return (col * F.lit(10**MONEY_SCALE)).cast("decimal(38,0)")
+def micros(col: Column | str) -> Column:
+    """A double euro amount as a long number of micro-euros (NULL stays NULL)."""
+    return F.round(_col(col) * F.lit(float(MICROS))).cast("long")
 
 
-def round_money(col: Column, places: int = 2) -> Column:
-    """Round an exact decimal half away from zero and return a double."""
-    return F.round(col, places).cast("double")
+def cents(col: Column | str) -> Column:
+    """A double that holds a 2-place amount as a long number of cents."""
+    return F.round(_col(col) * F.lit(100.0)).cast("long")
+
+
+def thousandths(col: Column | str) -> Column:
+    """A double that holds a 3-place value as a long number of thousandths."""
+    return F.round(_col(col) * F.lit(1000.0)).cast("long")
 
 
 def round_ratio(num: Column, den: Column, places: int) -> Column:
@@ -50,24 +54,28 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     return F.when(d != 0, sign * q.cast("double") / F.lit(float(10**places)))
 
 
-def round_money_ratio(num: Column, den: Column, places: int) -> Column:
-    """Ratio of two exact decimal money amounts (or money / count) rounded exactly."""
-    return round_ratio(num, den, places)
+def round_micros(total_micros: Column, places: int = 2) -> Column:
+    """A micro-euro total as euros rounded half away from zero."""
+    return round_ratio(total_micros, F.lit(MICROS), places)
 
 
-def exact_mean(col: Column | str) -> Column:
-    """Unrounded mean of non-NULL doubles, summed exactly; NULL when none.
+def exact_quotient(num: Column, den: Column) -> Column:
+    """``num / den`` of integer-valued columns as the nearest double; the
+    quotient keeps 18 decimals before the conversion. Both must be below 10^20
+    in magnitude. NULL when the denominator is 0 or NULL."""
+    n = num.cast("decimal(20,0)")
+    d = den.cast("decimal(20,0)")
+    return F.when(d != 0, (n / d).cast("double"))
 
-    The sum is exact; the quotient keeps 16 decimals before becoming a double.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    total = F.sum(c.cast(MONEY_TYPE)).cast("decimal(30,8)")
-    count = F.count(c)
-    return F.when(count > 0, (total / count.cast("decimal(20,0)")).cast("double"))
+
+def exact_mean(col: Column | str) -> Column:
+    """Unrounded mean of non-NULL euro amounts, from an exact micro-euro sum."""
+    c = _col(col)
+    return exact_quotient(F.sum(micros(c)), F.count(c) * F.lit(MICROS))
 
 
 def long_mean(col: Column | str) -> Column:
     """Unrounded mean of non-NULL integers: exact sum, one rounding."""
-    c = F.col(col) if isinstance(col, str) else col
+    c = _col(col)
     count = F.count(c)
     return F.when(count > 0, F.sum(c).cast("double") / count)

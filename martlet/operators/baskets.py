@@ -29,18 +29,27 @@ def explode_basket(orders: DataFrame, keep: list[str], basket: str = "item_baske
     )
 
 
-def basket_total_items(basket: str = "item_basket_description") -> Column:
-    """Sum of item counts in the basket, NULL when there are none (per row, no shuffle)."""
-    counts = F.transform(basket_entries(basket),
-                         lambda e: strict_long(e["item_count"], "item_count"))
+def parsed_basket(orders: DataFrame, basket: str = "item_basket_description",
+                  name: str = "_entries") -> DataFrame:
+    """Orders with their basket parsed once into an array column ``name``."""
+    return orders.withColumn(name, basket_entries(basket))
+
+
+def basket_total_items(entries: Column) -> Column:
+    """Sum of item counts in a parsed basket, NULL when there are none (per row, no shuffle)."""
+    counts = F.transform(entries, lambda e: strict_long(e["item_count"], "item_count"))
     return F.aggregate(counts, F.lit(None).cast("long"),
                        lambda acc, c: F.when(c.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("long")) + c))
 
 
-def basket_item_list(basket: str = "item_basket_description") -> Column:
-    """Distinct item keys of the basket, ascending, joined by ','; NULL when none."""
-    keys = F.array_sort(F.array_distinct(F.filter(
-        F.transform(basket_entries(basket), lambda e: e["item_key"]), lambda k: k.isNotNull())))
+def basket_item_keys(entries: Column) -> Column:
+    """Distinct non-NULL item keys of a parsed basket, ascending."""
+    return F.array_sort(F.array_distinct(F.filter(
+        F.transform(entries, lambda e: e["item_key"]), lambda k: k.isNotNull())))
+
+
+def joined_keys(keys: Column) -> Column:
+    """Keys joined by ','; NULL when there are none."""
     return F.when(F.size(keys) > 0, F.array_join(keys, ","))
 
 

@@ -9,8 +9,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.exact import (exact_mean, long_mean, money, money_units, round_money,
-                                     round_ratio)
+from martlet.functions.exact import (cents, exact_mean, long_mean, micros, round_micros, round_ratio,
+                                     thousandths)
 from martlet.operators.baskets import pair_counts
 
 GROWTH_CUTOFF = dt.date(2023, 7, 1)
@@ -21,14 +21,14 @@ def _day(orders: DataFrame) -> Column:
     return F.col("time_order_received_date").alias("order_date")
 
 
-def _thousandths(col: str) -> Column:
-    """A double that holds a 3-place value as an exact integer of thousandths."""
-    return F.round(F.col(col) * F.lit(1000)).cast("long")
-
-
 def _mean_of_3dp(col: str, places: int = 2) -> Column:
     """Plain mean of non-NULL 3-place values, rounded exactly."""
-    return round_ratio(F.sum(_thousandths(col)), F.count(col) * F.lit(1000), places)
+    return round_ratio(F.sum(thousandths(col)), F.count(col) * F.lit(1000), places)
+
+
+def _sum_of_2dp(col: str, places: int = 2) -> Column:
+    """Sum of 2-place amounts (already rounded daily revenue), rounded exactly."""
+    return round_ratio(F.sum(cents(col)), F.lit(100), places)
 
 
 # -- orders ---------------------------------------------------------------------------
@@ -42,29 +42,29 @@ def daily_delivery_area(orders: DataFrame) -> DataFrame:
 
 def daily_fee_ratio(orders: DataFrame) -> DataFrame:
     both = F.col("service_fee").isNotNull() & F.col("courier_base_fee").isNotNull()
-    fees = F.when(both, money("service_fee") + money("courier_base_fee"))
+    fees = F.when(both, micros("service_fee") + micros("courier_base_fee"))
     agg = orders.groupBy(_day(orders)).agg(
         exact_mean("service_fee").alias("avg_service_fee"),
         exact_mean("courier_base_fee").alias("avg_courier_fee"),
         exact_mean("total_basket_value").alias("avg_basket_value"),
         F.sum(fees).alias("_fees"), F.count(fees).alias("_nfees"),
-        F.sum(money("total_basket_value")).alias("_basket"),
+        F.sum(micros("total_basket_value")).alias("_basket"),
         F.count("total_basket_value").alias("_nbasket"))
     # mean(fees) / mean(basket) = (fees * n_basket) / (n_fees * basket)
-    ratio = round_ratio(money_units(F.col("_fees")) * F.col("_nbasket"),
-                        money_units(F.col("_basket")) * F.col("_nfees"), 2)
+    ratio = round_ratio(F.col("_fees").cast("decimal(38,0)") * F.col("_nbasket"),
+                        F.col("_basket").cast("decimal(38,0)") * F.col("_nfees"), 2)
     return agg.select("order_date", "avg_service_fee", "avg_courier_fee", "avg_basket_value",
                       F.when(F.col("_nfees") > 0, ratio).alias("fee_to_basket_ratio"))
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     return orders.groupBy(F.date_format("time_order_received_utc", "yyyy-MM").alias("order_month")).agg(
-        round_money(F.sum(money("total_basket_value")), 2).alias("total_revenue_in_euros"))
+        round_micros(F.sum(micros("total_basket_value")), 2).alias("total_revenue_in_euros"))
 
 
 def daily_courier_cost(orders: DataFrame) -> DataFrame:
     return orders.groupBy(_day(orders)).agg(
-        round_money(F.sum(money("courier_base_fee")), 2).alias("total_courier_costs_in_euros"))
+        round_micros(F.sum(micros("courier_base_fee")), 2).alias("total_courier_costs_in_euros"))
 
 
 def promo_adoption(orders: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def customer_value_summary(orders: DataFrame) -> DataFrame:
     and mean basket size. Partial aggregation keeps a hot account cheap."""
     return orders.groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("orders"),
-        round_money(F.sum(money("total_basket_value")), 2).alias("total_spent"),
+        round_micros(F.sum(micros("total_basket_value")), 2).alias("total_spent"),
         F.count_if(F.col("is_promo_order")).alias("promo_orders"),
         F.min("time_order_received_date").alias("first_order_date"),
         F.max("time_order_received_date").alias("last_order_date"),
@@ -147,14 +147,14 @@ def co_purchase_pairs(lines: DataFrame, items: DataFrame, k: int = TOP_K) -> Dat
 
 def category_ranking(cat: DataFrame) -> DataFrame:
     return cat.groupBy("category").agg(
-        round_money(F.sum(money("revenue")), 2).alias("total_revenue"),
+        _sum_of_2dp("revenue").alias("total_revenue"),
         F.sum("units_sold").alias("total_units_sold"),
         F.sum("orders").alias("total_orders")).orderBy(F.col("total_revenue").desc_nulls_last(), "category")
 
 
 def category_promo_dependence(cat: DataFrame) -> DataFrame:
     return cat.groupBy("category").agg(
-        round_money(F.sum(money("revenue")), 2).alias("total_revenue"),
+        _sum_of_2dp("revenue").alias("total_revenue"),
         _mean_of_3dp("promo_unit_share").alias("avg_promo_unit_share"),
         _mean_of_3dp("promo_order_share").alias("avg_promo_order_share"))
 
@@ -169,7 +169,7 @@ def category_promo_split(cat: DataFrame) -> DataFrame:
 
 def category_star_fragile(cat: DataFrame) -> DataFrame:
     return cat.groupBy("category").agg(
-        round_money(F.sum(money("revenue")), 2).alias("total_revenue"),
+        _sum_of_2dp("revenue").alias("total_revenue"),
         _mean_of_3dp("promo_unit_share").alias("promo_dependency"),
         F.count_distinct("order_date").alias("active_days"))
 
@@ -177,7 +177,7 @@ def category_star_fragile(cat: DataFrame) -> DataFrame:
 def _monthly_cents(cat: DataFrame) -> DataFrame:
     """Revenue per category and observed month, in exact cents."""
     return cat.groupBy("category", F.trunc("order_date", "month").alias("month")).agg(
-        F.sum(F.round(F.col("revenue") * F.lit(100)).cast("long")).alias("cents"))
+        F.sum(cents("revenue")).alias("cents"))
 
 
 def category_growth(cat: DataFrame, cutoff: dt.date = GROWTH_CUTOFF) -> DataFrame:
@@ -214,7 +214,7 @@ def season(month: Column) -> Column:
 
 def category_seasonality(cat: DataFrame) -> DataFrame:
     agg = cat.groupBy("category", season(F.month("order_date")).alias("season")).agg(
-        F.sum(F.round(F.col("revenue") * F.lit(100)).cast("long")).alias("_cents"),
+        F.sum(cents("revenue")).alias("_cents"),
         F.count("revenue").alias("_days"))
     return agg.select("category", "season",
                       round_ratio(F.col("_cents"), F.col("_days") * F.lit(100), 2).alias("avg_revenue"))
@@ -223,7 +223,7 @@ def category_seasonality(cat: DataFrame) -> DataFrame:
 def category_scorecard(cat: DataFrame, cutoff: dt.date = GROWTH_CUTOFF) -> DataFrame:
     """Ranking, promotion split, activity, growth and momentum per category."""
     base = cat.groupBy("category").agg(
-        round_money(F.sum(money("revenue")), 2).alias("total_revenue"),
+        _sum_of_2dp("revenue").alias("total_revenue"),
         F.sum("units_sold").alias("total_units_sold"),
         round_ratio(F.sum("promo_units_sold"), F.sum("units_sold"), 2).alias("promo_unit_ratio"),
         F.count_distinct("order_date").alias("active_days"))
@@ -240,17 +240,17 @@ def category_scorecard(cat: DataFrame, cutoff: dt.date = GROWTH_CUTOFF) -> DataF
 
 def star_products(prod: DataFrame, k: int = TOP_K) -> DataFrame:
     agg = prod.groupBy("category", "item_name_en").agg(
-        F.sum(money("revenue")).alias("_rev"), F.sum("units_sold").alias("total_units"))
+        F.sum(cents("revenue")).alias("_rev"), F.sum("units_sold").alias("total_units"))
     top = agg.orderBy(F.col("_rev").desc(), F.col("category").asc_nulls_last(),
                       F.col("item_name_en").asc_nulls_last()).limit(k)
-    return top.select("category", "item_name_en", round_money(F.col("_rev"), 2).alias("total_revenue"),
+    return top.select("category", "item_name_en", round_ratio(F.col("_rev"), F.lit(100), 2).alias("total_revenue"),
                       "total_units")
 
 
 def product_promo_dependence(prod: DataFrame) -> DataFrame:
     return prod.groupBy("item_name_en", "category").agg(
         _mean_of_3dp("promo_unit_share").alias("promo_dependency"),
-        round_money(F.sum(money("revenue")), 2).alias("total_revenue"))
+        _sum_of_2dp("revenue").alias("total_revenue"))
 
 
 def price_volume_positioning(prod: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions import parsing as P
-from martlet.operators.baskets import basket_item_list, basket_total_items, explode_basket
+from martlet.operators.baskets import (basket_item_keys, basket_total_items, explode_basket, joined_keys,
+                                       parsed_basket)
 from martlet.operators.temporal import (asof_intervals, asof_join, interval_join, latest_per_key,
                                         merge_windows, scd2_intervals)
 
@@ -166,15 +167,16 @@ def promo_order_keys(purchases: DataFrame, promo: DataFrame) -> DataFrame:
 def fct_purchases(purchases: DataFrame, promo: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order with its date, basket totals, item list, the customer's
     returning flag and whether any basket item was on promotion."""
-    orders = purchases.select(
+    parsed = parsed_basket(purchases).select(
         "purchase_key", "time_order_received_utc",
         F.to_date("time_order_received_utc").alias("time_order_received_date"),
         "customer_key",
         F.col("delivery_distance_line_meters").alias("delivery_distance_meters"),
         "service_fee", "courier_base_fee", "total_basket_value",
-        basket_total_items().alias("total_items_in_basket"),
-        basket_item_list().alias("items_in_basket"),
+        basket_total_items(F.col("_entries")).alias("total_items_in_basket"),
+        basket_item_keys(F.col("_entries")).alias("_keys"),
     )
+    orders = parsed.withColumn("items_in_basket", joined_keys(F.col("_keys"))).drop("_keys")
     flagged = promo_order_keys(purchases, promo).withColumn("is_promo_order", F.lit(True))
     returning = customers.select("customer_key", "is_returning_customer")
     joined = (orders.join(returning, "customer_key", "left")

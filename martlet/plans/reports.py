@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.exact import money, money_units, round_money, round_ratio
+from martlet.functions.exact import MICROS, micros, round_micros, round_ratio
 
 CATEGORY_REPORT_COLUMNS = [
     "category_date_key", "order_date", "category", "revenue", "units_sold", "orders",
@@ -37,7 +37,7 @@ def report_lines(lines: DataFrame, orders: DataFrame, items: DataFrame,
 def _measures(with_items: bool) -> list[Column]:
     promo = F.col("is_promo_order")
     measures = [
-        F.sum(F.col("quantity").cast("decimal(10,0)") * money("item_price_at_purchase")).alias("_revenue"),
+        F.sum(F.col("quantity") * micros("item_price_at_purchase")).alias("_revenue"),
         F.sum("quantity").alias("units_sold"),
         F.count_distinct("purchase_key").alias("orders"),
     ]
@@ -52,9 +52,8 @@ def _measures(with_items: bool) -> list[Column]:
 
 def _ratios() -> list[Column]:
     return [
-        round_money(F.col("_revenue"), 2).alias("revenue"),
-        round_ratio(money_units(F.col("_revenue")),
-                    F.col("units_sold") * F.lit(10**8), 3).alias("avg_unit_price"),
+        round_micros(F.col("_revenue"), 2).alias("revenue"),
+        round_ratio(F.col("_revenue"), F.col("units_sold") * F.lit(MICROS), 3).alias("avg_unit_price"),
         round_ratio(F.col("promo_units_sold"), F.col("units_sold"), 3).alias("promo_unit_share"),
         round_ratio(F.col("promo_orders"), F.col("orders"), 3).alias("promo_order_share"),
     ]

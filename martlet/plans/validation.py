@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.exact import money, round_money
+from martlet.functions.exact import MICROS, exact_quotient, micros, round_ratio
 from martlet.operators.baskets import explode_basket
 from martlet.operators.temporal import interval_join, latest_per_key
 from martlet.plans.models import version_rank
 
-TOLERANCE = "0.05"
+# Basket totals may differ from their lines by this much (euros) and still match.
+TOLERANCE = 0.05
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -152,22 +153,22 @@ def order_trace(purchases: DataFrame, lines: DataFrame,
 
 def _gross_by_order(lines: DataFrame) -> DataFrame:
     return lines.groupBy("purchase_key").agg(
-        F.sum(money("item_price_at_purchase") * F.col("quantity").cast("decimal(10,0)")).alias("_gross"))
+        F.sum(micros("item_price_at_purchase") * F.col("quantity")).alias("_gross"))
 
 
-def reconcile_gross(orders: DataFrame, lines: DataFrame, tolerance: str = TOLERANCE) -> DataFrame:
+def reconcile_gross(orders: DataFrame, lines: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Non-promotion orders whose priced lines differ from the recorded total
-    by more than the tolerance (exact decimals; orders without lines skipped)."""
+    by more than the tolerance (exact micro-euros; orders without lines skipped)."""
     gross = _gross_by_order(lines)
     checked = (orders.where(~F.col("is_promo_order") & F.col("total_basket_value").isNotNull())
-               .select("purchase_key", money("total_basket_value").alias("_total"))
+               .select("purchase_key", micros("total_basket_value").alias("_total"))
                .join(gross, "purchase_key"))
-    off = checked.where(F.abs(F.col("_gross") - F.col("_total")) > F.lit(tolerance).cast("decimal(10,2)"))
+    off = checked.where(F.abs(F.col("_gross") - F.col("_total")) > F.lit(round(tolerance * MICROS)))
     return off.agg(F.count(F.lit(1)).alias("mismatched_non_promo_orders"))
 
 
 def reconcile_discounted(orders: DataFrame, lines: DataFrame, promo: DataFrame,
-                         tolerance: str = TOLERANCE) -> DataFrame:
+                         tolerance: float = TOLERANCE) -> DataFrame:
     """Orders whose lines, repriced with every promotion running at order time,
     differ from the recorded total by more than the tolerance, largest gap first."""
     windows = promo.select("item_key", "promo_start_utc", "promo_end_utc", "discount_in_percentage")
@@ -175,20 +176,21 @@ def reconcile_discounted(orders: DataFrame, lines: DataFrame, promo: DataFrame,
         lines.select("purchase_key", "item_key", "time_order_received_utc", "quantity",
                      "item_price_at_purchase"),
         windows, "item_key", "time_order_received_utc", "promo_start_utc", "promo_end_utc", "left")
-    line_gross = money("item_price_at_purchase") * F.col("quantity").cast("decimal(10,0)")
-    discount = F.coalesce(F.col("discount_in_percentage"), F.lit(0)).cast("decimal(5,0)")
+    # In units of 10^-8 euros: micro-euros times the paid percentage.
+    line_gross = micros("item_price_at_purchase") * F.col("quantity")
+    discount = F.coalesce(F.col("discount_in_percentage"), F.lit(0))
     per_order = paired.groupBy("purchase_key").agg(
         F.sum(line_gross).alias("_gross"),
-        F.sum(line_gross * (F.lit(100) - discount) / F.lit(100)).alias("_discounted"))
+        F.sum(line_gross * (F.lit(100) - discount)).alias("_discounted"))
     recorded = orders.where(F.col("total_basket_value").isNotNull()).select(
-        "purchase_key", "total_basket_value", money("total_basket_value").alias("_total"))
+        "purchase_key", "total_basket_value", (micros("total_basket_value") * F.lit(100)).alias("_total"))
     joined = recorded.join(per_order, "purchase_key")
     gap = F.col("_discounted") - F.col("_total")
-    off = joined.where(F.abs(gap) > F.lit(tolerance).cast("decimal(10,2)"))
+    off = joined.where(F.abs(gap) > F.lit(round(tolerance * MICROS * 100)))
     return off.orderBy(F.abs(gap).desc(), F.col("purchase_key")).select(
         "purchase_key",
         F.col("total_basket_value").alias("recorded_basket_value"),
-        F.col("_discounted").cast("double").alias("discounted_basket_value"),
-        F.col("_gross").cast("double").alias("gross_basket_value"),
-        round_money(gap, 2).alias("value_difference"),
+        exact_quotient(F.col("_discounted"), F.lit(MICROS * 100)).alias("discounted_basket_value"),
+        exact_quotient(F.col("_gross"), F.lit(MICROS)).alias("gross_basket_value"),
+        round_ratio(gap, F.lit(MICROS * 100), 2).alias("value_difference"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martlet.functions.exact import money, round_money
+from martlet.functions.exact import micros, round_micros
 from martlet.operators.incremental import merge_by_key
 from martlet.operators.temporal import latest_per_key
 from martlet.plans.staging import stg_purchase_logs
@@ -61,7 +61,7 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     """Orders and recorded basket value per UTC day."""
     return orders.groupBy(F.to_date("time_order_received_utc").alias("order_date")).agg(
         F.count(F.lit(1)).alias("orders"),
-        round_money(F.sum(money("total_basket_value")), 2).alias("total_basket_value"))
+        round_micros(F.sum(micros("total_basket_value")), 2).alias("total_basket_value"))
 
 
 def upsert_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
