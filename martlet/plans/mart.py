@@ -75,14 +75,29 @@ def build_full(spark: SparkSession, feeds: RawFeeds, store: TableStore,
 
 # -- incremental load ------------------------------------------------------------
 
+def _replaces_stored_rows(target: DataFrame, new_rows: DataFrame, key: str) -> bool:
+    """Whether any new row's key is already stored (reads only the key column)."""
+    keys = new_rows.select(key).where(F.col(key).isNotNull()).distinct()
+    return not target.select(key).join(keys, key, "left_semi").isEmpty()
+
+
 def _apply(store: TableStore, name: str, target: DataFrame, new_rows: DataFrame,
-           key: str) -> None:
-    """Upsert ``new_rows`` into the stored table by ``key``; nothing is written
-    when there is nothing new, so a repeated load leaves the table as it is."""
+           key: str, keys_are_new: bool = False) -> None:
+    """Upsert ``new_rows`` into the stored table by ``key``.
+
+    The new rows are stored once. When none of their keys is stored yet, the
+    table's next version is the stored folders plus that one (no stored row is
+    rewritten); otherwise the table is rewritten with replaced rows. Nothing is
+    written when there is nothing new, so a repeated load leaves the table as
+    it is.
+    """
     staged = store.write(f"_new_{name}", new_rows)
     if staged.isEmpty():
         return
-    store.write(name, merge_by_key(target, staged, key))
+    if keys_are_new or not _replaces_stored_rows(target, staged, key):
+        store.append(name, store.latest_paths(f"_new_{name}"))
+    else:
+        store.write(name, merge_by_key(target, staged, key))
 
 
 def load_dim_item_history(store: TableStore, s: Staged) -> None:
@@ -97,14 +112,14 @@ def load_dim_promo(store: TableStore, s: Staged, as_of: dt.datetime) -> None:
     """Insert promotion windows whose key is not yet stored."""
     target = store.read("dim_promo")
     new = rows_with_new_keys(M.dim_promo(s.promos, as_of), target, "promo_key")
-    _apply(store, "dim_promo", target, new, "promo_key")
+    _apply(store, "dim_promo", target, new, "promo_key", keys_are_new=True)
 
 
 def load_dim_item(store: TableStore) -> None:
     """Insert catalog rows for items not yet stored; stored items keep theirs."""
     target = store.read("dim_item")
     new = rows_with_new_keys(M.dim_item(store.read("dim_item_history")), target, "item_key")
-    _apply(store, "dim_item", target, new, "item_key")
+    _apply(store, "dim_item", target, new, "item_key", keys_are_new=True)
 
 
 def load_fct_purchases(store: TableStore, s: Staged) -> None:

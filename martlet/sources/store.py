@@ -3,8 +3,13 @@
 Each write goes to a fresh version folder and becomes visible only once Spark's
 committer has written its ``_SUCCESS`` marker, so readers never see half a
 table, a table can be rewritten while it is being read, and a job stopped part
-way leaves the previous version in force. A store may start from another store's
-current versions (pins), which lets an incremental load start from a full build
+way leaves the previous version in force.
+
+A version is either one data folder (``version-NNNNNN/``) or a manifest
+(``version-NNNNNN.parts``) listing the data folders that together make the
+table. Appending rows therefore writes only the new rows and a new manifest,
+never the stored ones. A store may also start from another store's current
+versions (pins), which lets an incremental load start from a full build
 without copying it.
 """
 
@@ -12,21 +17,24 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^version-(\d{6})$")
+_VERSION = re.compile(r"^version-(\d{6})(\.parts)?$")
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, pins: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, pins: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Tables not written here yet are read from these pinned folders.
-        self.pins = dict(pins or {})
+        # Tables not written here yet are read from these pinned data folders.
+        self.pins = {k: list(v) for k, v in (pins or {}).items()}
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.root).getFileSystem(self._conf)
 
     # -- file system helpers -------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -37,35 +45,66 @@ class TableStore:
             return []
         return [st.getPath().getName() for st in self._fs.listStatus(self._Path(path))]
 
-    def _versions(self, name: str, committed: bool = True) -> list[int]:
-        found = []
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _write_text_atomically(self, path: str, text: str) -> None:
+        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
+        out = self._fs.create(self._Path(tmp), False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(self._Path(tmp), self._Path(path)):
+            raise IOError(f"could not commit {path}")
+
+    def _entries(self, name: str) -> dict[int, str]:
+        """Committed versions of a table: number -> its folder or manifest name."""
+        found: dict[int, str] = {}
         for child in self._children(f"{self.root}/{name}"):
             m = _VERSION.match(child)
-            if m and (not committed or self._exists(f"{self.root}/{name}/{child}/_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+            if not m:
+                continue
+            if m.group(2) or self._exists(f"{self.root}/{name}/{child}/_SUCCESS"):
+                found[int(m.group(1))] = child
+        return found
+
+    def _next_version(self, name: str) -> int:
+        used = [int(m.group(1)) for m in map(_VERSION.match, self._children(f"{self.root}/{name}")) if m]
+        return (max(used) + 1) if used else 1
+
+    def _paths_of(self, name: str, entry: str) -> list[str]:
+        location = f"{self.root}/{name}/{entry}"
+        if entry.endswith(".parts"):
+            return [line for line in self._read_text(location).splitlines() if line]
+        return [location]
 
     def _path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version-{version:06d}"
 
     # -- public API ----------------------------------------------------------
     def has(self, name: str) -> bool:
-        return bool(self._versions(name)) or name in self.pins
+        return bool(self._entries(name)) or name in self.pins
 
     def owns(self, name: str) -> bool:
-        return bool(self._versions(name))
+        return bool(self._entries(name))
 
-    def latest_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        if versions:
-            return self._path(name, versions[-1])
+    def latest_paths(self, name: str) -> list[str] | None:
+        """The data folders that make up the table's current version."""
+        entries = self._entries(name)
+        if entries:
+            return self._paths_of(name, entries[max(entries)])
         return self.pins.get(name)
 
     def read(self, name: str) -> DataFrame:
-        path = self.latest_path(name)
-        if path is None:
+        paths = self.latest_paths(name)
+        if paths is None:
             raise KeyError(f"table {name!r} has not been stored in {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.has(name) else None
@@ -77,25 +116,35 @@ class TableStore:
         which makes a replayed write (same version, same rows) idempotent.
         """
         if version is None:
-            existing = self._versions(name, committed=False)
-            version = (existing[-1] + 1) if existing else 1
-            mode = "errorifexists"
+            version, mode = self._next_version(name), "errorifexists"
         else:
             mode = "overwrite"
         path = self._path(name, version)
         df.write.mode(mode).parquet(path)
         return self.spark.read.parquet(path)
 
+    def append(self, name: str, data_paths: list[str]) -> DataFrame:
+        """A new version made of the current data folders plus ``data_paths``
+        (already committed folders with the table's schema); no row is copied."""
+        current = self.latest_paths(name) or []
+        version = self._next_version(name)
+        self._write_text_atomically(f"{self._path(name, version)}.parts",
+                                    "\n".join(current + list(data_paths)) + "\n")
+        return self.read(name)
+
     def committed_versions(self, name: str) -> list[int]:
-        return self._versions(name)
+        return sorted(self._entries(name))
 
     def read_version(self, name: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(name, version))
+        return self.spark.read.parquet(*self._paths_of(name, self._entries(name)[version]))
+
+    def path_of_version(self, name: str, version: int) -> list[str]:
+        return self._paths_of(name, self._entries(name)[version])
 
     def overlay(self, root: str, names: list[str]) -> "TableStore":
         """A new store at ``root`` that starts from this store's current versions
         of ``names`` without copying them; its own writes never touch this store."""
-        pins = {n: self.latest_path(n) for n in names if self.has(n)}
+        pins = {n: self.latest_paths(n) for n in names if self.has(n)}
         return TableStore(self.spark, root, pins)
 
     def is_complete(self, names: list[str]) -> bool:
@@ -106,7 +155,7 @@ class TableStore:
         parts = []
         for p in paths:
             path = self._Path(p)
-            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            fs = path.getFileSystem(self._conf)
             summary = fs.getContentSummary(path)
             status = fs.getFileStatus(path)
             parts.append(f"{p}:{summary.getLength()}:{status.getModificationTime()}")

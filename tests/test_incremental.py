@@ -158,3 +158,10 @@ def test_schema_sync(spark):
     merged = merge_with_schema_sync(t, d, "k")
     assert merged.columns == ["k", "v", "added"]
     assert sorted(merged.collect(), key=str) == sorted([(1, None, None), (2, 2.5, "new")], key=str)
+
+
+def test_loads_without_replaced_keys_append_instead_of_rewriting(loaded):
+    _, store, _ = loaded
+    for name in ("dim_promo", "dim_item", "fct_purchases", "fct_purchases_items", "rep_category_performance"):
+        paths = store.latest_paths(name)
+        assert len(paths) == 2, name  # the first-delivery folder plus the new rows' folder

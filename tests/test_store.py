@@ -1,0 +1,45 @@
+"""The versioned table store: atomic versions, zero-copy appends and overlays."""
+
+import os
+import tempfile
+
+from martlet.sources.store import TableStore
+
+
+def test_versions_appends_and_half_written_folders(spark):
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    store = TableStore(spark, root)
+    store.write("t", spark.createDataFrame([(1, "a")], "k int, v string"))
+    store.write("_new_t", spark.createDataFrame([(2, "b")], "k int, v string"))
+    store.append("t", store.latest_paths("_new_t"))
+    assert sorted(store.read("t").collect()) == [(1, "a"), (2, "b")]
+    assert store.committed_versions("t") == [1, 2]
+    # A version folder without Spark's commit marker is not a version.
+    os.makedirs(f"{root}/t/version-000009")
+    assert store.committed_versions("t") == [1, 2]
+    assert sorted(store.read("t").collect()) == [(1, "a"), (2, "b")]
+    # The next write goes past the half-written folder instead of into it.
+    store.write("t", spark.createDataFrame([(3, "c")], "k int, v string"))
+    assert store.committed_versions("t") == [1, 2, 10]
+    assert store.read("t").collect() == [(3, "c")]
+
+
+def test_overlay_reads_pinned_versions_and_writes_apart(spark):
+    base = TableStore(spark, tempfile.mkdtemp(prefix="store-base-", dir="/tmp"))
+    base.write("t", spark.createDataFrame([(1,)], "k int"))
+    over = base.overlay(tempfile.mkdtemp(prefix="store-over-", dir="/tmp"), ["t"])
+    base.write("t", spark.createDataFrame([(5,)], "k int"))  # later base versions are not seen
+    assert over.read("t").collect() == [(1,)]
+    over.write("_new_t", spark.createDataFrame([(2,)], "k int"))
+    over.append("t", over.latest_paths("_new_t"))
+    assert sorted(over.read("t").collect()) == [(1,), (2,)]
+    assert base.read("t").collect() == [(5,)]
+
+
+def test_replayed_version_write_is_idempotent(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-replay-", dir="/tmp"))
+    df = spark.createDataFrame([(1,), (2,)], "k int")
+    for _ in range(2):
+        store.write("s", df, version=4)
+    assert store.committed_versions("s") == [4]
+    assert sorted(store.read("s").collect()) == [(1,), (2,)]
