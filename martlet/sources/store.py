@@ -123,13 +123,19 @@ class TableStore:
         df.write.mode(mode).parquet(path)
         return self.spark.read.parquet(path)
 
-    def append(self, name: str, data_paths: list[str]) -> DataFrame:
-        """A new version made of the current data folders plus ``data_paths``
-        (already committed folders with the table's schema); no row is copied."""
-        current = self.latest_paths(name) or []
-        version = self._next_version(name)
-        self._write_text_atomically(f"{self._path(name, version)}.parts",
-                                    "\n".join(current + list(data_paths)) + "\n")
+    def append(self, name: str, data_paths: list[str], base: list[str] | None = None,
+               version: int | None = None) -> DataFrame:
+        """A new version made of the current data folders (or ``base``) plus
+        ``data_paths`` (committed folders with the table's schema); no row is
+        copied. An explicit ``version`` replaces that version's manifest, so a
+        replayed append is idempotent."""
+        current = (self.latest_paths(name) or []) if base is None else list(base)
+        if version is None:
+            version = self._next_version(name)
+        manifest = f"{self._path(name, version)}.parts"
+        if self._exists(manifest):
+            self._fs.delete(self._Path(manifest), False)
+        self._write_text_atomically(manifest, "\n".join(current + list(data_paths)) + "\n")
         return self.read(name)
 
     def committed_versions(self, name: str) -> list[int]:

@@ -20,7 +20,7 @@ from martlet.plans.staging import stg_purchase_logs
 from martlet.session import configure
 from martlet.sources.raw import PURCHASE_LOGS_SCHEMA
 from martlet.sources.store import TableStore
-from martlet.streaming.state import current, state_before, write_after
+from martlet.streaming.state import append_after, current, state_before, write_after
 
 ORDERS = "orders_current"
 DAILY = "daily_orders"
@@ -74,10 +74,14 @@ def upsert_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     if latest.isEmpty():
         return
     before = state_before(store, ORDERS, batch_id, STAGED_ORDER_SCHEMA)
-    after = write_after(store, ORDERS, batch_id, merge_by_key(before, latest, "purchase_key"))
+    replaced = before.join(latest.select("purchase_key"), "purchase_key", "left_semi")
+    if replaced.select("purchase_key").isEmpty():
+        # Only new orders: the batch's folder joins the stored ones, nothing is rewritten.
+        after = append_after(store, ORDERS, batch_id, store.path_of_version("_batch_orders", batch_id + 1))
+    else:
+        after = write_after(store, ORDERS, batch_id, merge_by_key(before, latest, "purchase_key"))
 
     # Days whose totals change: those of the new rows and of the rows they replace.
-    replaced = before.join(latest.select("purchase_key"), "purchase_key", "left_semi")
     touched = (latest.select(F.to_date("time_order_received_utc").alias("order_date"))
                .unionByName(replaced.select(F.to_date("time_order_received_utc").alias("order_date")))
                .distinct())

@@ -22,10 +22,20 @@ def state_before(store: TableStore, name: str, batch_id: int, schema: T.StructTy
     return store.read_version(name, versions[-1])
 
 
+def paths_before(store: TableStore, name: str, batch_id: int) -> list[str]:
+    versions = [v for v in store.committed_versions(name) if v <= batch_id]
+    return store.path_of_version(name, versions[-1]) if versions else []
+
+
 def write_after(store: TableStore, name: str, batch_id: int, df: DataFrame) -> DataFrame:
     return store.write(name, df, version=batch_id + 1)
 
 
+def append_after(store: TableStore, name: str, batch_id: int, data_paths: list[str]) -> DataFrame:
+    """Version ``batch_id + 1``: the folders of the version before plus ``data_paths``."""
+    return store.append(name, data_paths, base=paths_before(store, name, batch_id), version=batch_id + 1)
+
+
 def current(store: TableStore, name: str, schema: T.StructType) -> DataFrame:
     if store.has(name):
         return store.read(name)
