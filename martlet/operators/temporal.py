@@ -21,14 +21,28 @@ def _cols(names: str | Sequence[str]) -> list[str]:
 
 
 def scd2_intervals(df: DataFrame, key: str | Sequence[str], order_by: Sequence[Column],
-                   start: str, end: str) -> DataFrame:
+                   start: str, end: str, bucket: str = "day") -> DataFrame:
     """Close each version at the start of the next version of the same key.
 
-    ``end`` is the ``start`` of the following row in ``order_by`` order, NULL
-    for the last (current) version.
+    ``end`` is the ``start`` of the following row in ``order_by`` order (which
+    must begin with ``start``), NULL for the last (current) version.
+
+    The window runs per key and time bucket, so one key with a large share of
+    all versions is spread over many tasks. The last version of a bucket is
+    closed by the first start of the key's next non-empty bucket, found in a
+    small table of one row per key and bucket.
     """
-    w = Window.partitionBy(*_cols(key)).orderBy(*order_by)
-    return df.withColumn(end, F.lead(F.col(start)).over(w))
+    keys = _cols(key)
+    bucketed = df.withColumn("_bucket", F.date_trunc(bucket, F.col(start)))
+    local = bucketed.withColumn(
+        "_next_here", F.lead(F.col(start)).over(Window.partitionBy(*keys, "_bucket").orderBy(*order_by)))
+    firsts = bucketed.groupBy(*keys, "_bucket").agg(F.min(start).alias("_first"))
+    following = firsts.select(
+        *keys, "_bucket",
+        F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_next_bucket_first"))
+    joined = local.join(following, [*keys, "_bucket"], "left")
+    return (joined.withColumn(end, F.coalesce(F.col("_next_here"), F.col("_next_bucket_first")))
+            .select(*df.columns, end))
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order_key: Column,
@@ -51,12 +65,8 @@ def asof_intervals(versions: DataFrame, by: str, valid_from: str, order_by: Sequ
     Versions that tie on ``valid_from`` get empty periods except the last in
     ``order_by`` order, so an as-of lookup at that instant finds exactly it.
     """
-    w = Window.partitionBy(by).orderBy(*order_by)
-    periods = versions.select(
-        by, *value_cols,
-        F.col(valid_from).alias("_from"),
-        F.lead(F.col(valid_from)).over(w).alias("_to"),
-    )
+    closed = scd2_intervals(versions, by, order_by, valid_from, "_to")
+    periods = closed.select(by, *value_cols, F.col(valid_from).alias("_from"), "_to")
     return periods.where(F.col("_to").isNull() | (F.col("_to") > F.col("_from")))
 
 

@@ -107,3 +107,21 @@ def test_pairs_do_not_depend_on_partitioning(spark, partitions):
     df = spark.createDataFrame(lines, "o string, item string").repartition(partitions)
     base = spark.createDataFrame(lines, "o string, item string").coalesce(1)
     assert sorted(pair_counts(df, "o", "item").collect()) == sorted(pair_counts(base, "o", "item").collect())
+
+
+def test_scd2_intervals_match_a_plain_lead(spark):
+    from martlet.operators.temporal import scd2_intervals
+    rng = random.Random(9)
+    rows = [("hot", ts(rng.randint(0, 24 * 40)), f"id{rng.randint(0, 5)}", rng.choice([None, 1.0, 2.0]))
+            for _ in range(300)]
+    rows += [("cold", ts(h), "id0", 1.0) for h in (0, 24, 24, 200)] + [("hot", ts(30), "id9", None)] * 2
+    df = spark.createDataFrame(rows, "item string, t timestamp, id string, price double")
+    order = [F.col("t"), F.col("id"), F.col("price").asc_nulls_first()]
+    got = Counter((r["item"], r["t"], r["id"], r["price"], r["t_end"])
+                  for r in scd2_intervals(df, "item", order, "t", "t_end").collect())
+    want = Counter()
+    for item in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == item), key=lambda r: (r[1], r[2], r[3] is not None, r[3] or 0))
+        for i, r in enumerate(seq):
+            want[(*r, seq[i + 1][1] if i + 1 < len(seq) else None)] += 1
+    assert got == want
