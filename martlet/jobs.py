@@ -323,6 +323,12 @@ def basket_list_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.basket_list_orphans(m.read("fct_purchases"), m.read("dim_item"))
 
 
+def late_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Second-delivery orders an incremental load skips, as re-sent or late."""
+    stored = _mart(spark, source_dir).read("fct_purchases")
+    return V.late_order_audit(stored, _staged(spark, source_dir, ("_next",)).purchases)
+
+
 def reconcile_gross(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _mart(spark, source_dir)
     return V.reconcile_gross(m.read("fct_purchases"), m.read("fct_purchases_items"))

@@ -194,3 +194,18 @@ def reconcile_discounted(orders: DataFrame, lines: DataFrame, promo: DataFrame,
         exact_quotient(F.col("_gross"), F.lit(MICROS)).alias("gross_basket_value"),
         round_ratio(gap, F.lit(MICROS * 100), 2).alias("value_difference"),
     )
+
+
+def late_order_audit(stored_orders: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Orders of a delivery that a strict watermark load skips: received at or
+    before the stored maximum order time. ``reason`` is ``resent`` when the
+    stored orders already hold the key and ``late`` otherwise."""
+    mark = stored_orders.agg(F.max("time_order_received_utc").alias("m")).first()["m"]
+    if mark is None:
+        return delivery.select("purchase_key", "time_order_received_utc", "customer_key",
+                               F.lit(None).cast("string").alias("reason")).limit(0)
+    skipped = delivery.where(F.col("time_order_received_utc") <= F.lit(mark))
+    stored_keys = stored_orders.select("purchase_key").distinct().withColumn("_stored", F.lit(True))
+    return skipped.join(stored_keys, "purchase_key", "left").select(
+        "purchase_key", "time_order_received_utc", "customer_key",
+        F.when(F.col("_stored"), F.lit("resent")).otherwise(F.lit("late")).alias("reason"))
