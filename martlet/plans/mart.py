@@ -11,8 +11,11 @@ again changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,7 +154,8 @@ def load_report(store: TableStore, name: str) -> None:
     report = build(store.read("fct_purchases_items"), store.read("fct_purchases"),
                    store.read("dim_item"), since)
     new = rows_after_watermark(report, target, "order_date")
-    _apply(store, name, target, new, key)
+    # Report keys embed the day, and every new day is later than all stored ones.
+    _apply(store, name, target, new, key, keys_are_new=True)
 
 
 def load_incremental(spark: SparkSession, feeds: RawFeeds, store: TableStore,
@@ -191,11 +195,25 @@ def table_row_counts(spark: SparkSession, store: TableStore, names: list[str] =
 
 # -- where marts live ------------------------------------------------------------
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A short hash of this library's code and SQL: a stored mart is reused
+    only by the code that built it."""
+    digest = hashlib.sha1()
+    package = Path(__file__).resolve().parent.parent
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(path.relative_to(package).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 class MartLocations:
     """Stores of one source folder, below the session's shared folder.
 
-    The location is derived from the source files, so marts built for the same
-    inputs are found again and reused by later questions.
+    The location is derived from the source files and the library's code, so
+    marts built for the same inputs by the same code are found again and
+    reused by later questions.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
@@ -204,7 +222,7 @@ class MartLocations:
         base = f"{shared_root(spark)}/martlet"
         probe = TableStore(spark, base)
         paths = [p for feed in FEEDS for p in delivery_paths(source_dir, feed, BOTH)]
-        self.root = f"{base}/marts/{probe.fingerprint_of(paths)}"
+        self.root = f"{base}/marts/{probe.fingerprint_of(paths)}-{code_fingerprint()}"
 
     def store(self, name: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/{name}")
