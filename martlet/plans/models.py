@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from martlet.functions import parsing as P
 from martlet.operators.baskets import (basket_item_keys, basket_total_items, explode_basket, joined_keys,
                                        parsed_basket)
-from martlet.operators.temporal import (asof_intervals, asof_join, interval_join, latest_per_key,
-                                        merge_windows, scd2_intervals)
+from martlet.operators.temporal import asof_intervals, asof_join, scd2_intervals
 
 # The contracted "now" of the promotion active flag in reproducible runs.
 DEFAULT_AS_OF = dt.datetime(2023, 12, 1, 0, 0, 0)
@@ -144,23 +143,29 @@ def dim_promo(promos: DataFrame, as_of: dt.datetime | Column | None = None) -> D
     )
 
 
-def promo_cover(promo: DataFrame) -> DataFrame:
-    """Disjoint periods per item in which at least one promotion runs."""
-    return merge_windows(promo, "item_key", "promo_start_utc", "promo_end_utc")
+def promo_days(promo: DataFrame, with_discount: bool) -> DataFrame:
+    """The UTC days each item is promoted (per discount when asked), distinct.
 
-
-def promo_cover_by_discount(promo: DataFrame) -> DataFrame:
-    """Disjoint periods per item and discount in which a promotion with that
-    discount runs; overlapping windows with equal discounts collapse."""
-    return merge_windows(promo, ["item_key", "discount_in_percentage"],
-                         "promo_start_utc", "promo_end_utc")
+    Promotion windows start and end at UTC midnights, so an order time lies in
+    a window exactly when its UTC day is one of the window's days. Joining on
+    (item, day) needs no range condition, collapses overlapping windows with
+    equal discounts, and spreads a best-selling item over all of its days.
+    """
+    extra = ["discount_in_percentage"] if with_discount else []
+    live = promo.where(F.col("promo_end_utc") > F.col("promo_start_utc"))
+    days = live.select(
+        "item_key", *extra,
+        F.explode(F.sequence(F.to_date("promo_start_utc"),
+                             F.date_sub(F.to_date("promo_end_utc"), 1))).alias("promo_day"))
+    return days.distinct().withColumn("_promoted", F.lit(True))
 
 
 def promo_order_keys(purchases: DataFrame, promo: DataFrame) -> DataFrame:
     """Distinct keys of orders with some basket item under promotion at order time."""
-    entries = explode_basket(purchases, ["purchase_key", "time_order_received_utc"])
-    hits = interval_join(entries, promo_cover(promo), "item_key", "time_order_received_utc",
-                         "promo_start_utc", "promo_end_utc", "left_semi")
+    entries = explode_basket(purchases, ["purchase_key", "time_order_received_utc"]).withColumn(
+        "promo_day", F.to_date("time_order_received_utc"))
+    hits = entries.join(promo_days(promo, with_discount=False).drop("_promoted"),
+                        ["item_key", "promo_day"], "left_semi")
     return hits.select("purchase_key").distinct()
 
 
@@ -198,14 +203,13 @@ def fct_purchases_items(purchases: DataFrame, history: DataFrame, promo: DataFra
     promotions running then (or once, unpromoted)."""
     entries = explode_basket(purchases, ["purchase_key", "time_order_received_utc"])
     priced = asof_join(entries, price_periods(history), "item_key", "time_order_received_utc")
-    cover = promo_cover_by_discount(promo)
-    promoted = interval_join(priced, cover, "item_key", "time_order_received_utc",
-                             "promo_start_utc", "promo_end_utc", "left")
+    promoted = (priced.withColumn("promo_day", F.to_date("time_order_received_utc"))
+                .join(promo_days(promo, with_discount=True), ["item_key", "promo_day"], "left"))
     return promoted.select(
         F.concat(F.col("purchase_key"), F.lit("_"), F.col("item_key")).alias("purchase_item_key"),
         "purchase_key", "time_order_received_utc", "item_key",
         F.col("item_count").alias("quantity"),
         F.col("price_including_vat").alias("item_price_at_purchase"),
-        F.col("promo_start_utc").isNotNull().alias("was_on_promo"),
+        F.coalesce(F.col("_promoted"), F.lit(False)).alias("was_on_promo"),
         "discount_in_percentage",
     )
