@@ -143,8 +143,9 @@ def dim_promo(promos: DataFrame, as_of: dt.datetime | Column | None = None) -> D
     )
 
 
-def promo_days(promo: DataFrame, with_discount: bool) -> DataFrame:
-    """The UTC days each item is promoted (per discount when asked), distinct.
+def promo_days(promo: DataFrame, with_discount: bool, distinct: bool = True) -> DataFrame:
+    """The UTC days each item is promoted (per discount when asked), distinct
+    unless ``distinct`` is False (then one row per window and day).
 
     Promotion windows start and end at UTC midnights, so an order time lies in
     a window exactly when its UTC day is one of the window's days. Joining on
@@ -157,7 +158,7 @@ def promo_days(promo: DataFrame, with_discount: bool) -> DataFrame:
         "item_key", *extra,
         F.explode(F.sequence(F.to_date("promo_start_utc"),
                              F.date_sub(F.to_date("promo_end_utc"), 1))).alias("promo_day"))
-    return days.distinct().withColumn("_promoted", F.lit(True))
+    return (days.distinct() if distinct else days).withColumn("_promoted", F.lit(True))
 
 
 def promo_order_keys(purchases: DataFrame, promo: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from martlet.functions.exact import MICROS, exact_quotient, micros, round_ratio
 from martlet.operators.baskets import explode_basket
-from martlet.operators.temporal import interval_join, latest_per_key
-from martlet.plans.models import version_rank
+from martlet.operators.temporal import latest_per_key
+from martlet.plans.models import promo_days, version_rank
 
 # Basket totals may differ from their lines by this much (euros) and still match.
 TOLERANCE = 0.05
@@ -171,11 +171,12 @@ def reconcile_discounted(orders: DataFrame, lines: DataFrame, promo: DataFrame,
                          tolerance: float = TOLERANCE) -> DataFrame:
     """Orders whose lines, repriced with every promotion running at order time,
     differ from the recorded total by more than the tolerance, largest gap first."""
-    windows = promo.select("item_key", "promo_start_utc", "promo_end_utc", "discount_in_percentage")
-    paired = interval_join(
-        lines.select("purchase_key", "item_key", "time_order_received_utc", "quantity",
-                     "item_price_at_purchase"),
-        windows, "item_key", "time_order_received_utc", "promo_start_utc", "promo_end_utc", "left")
+    # Every running window pairs with the line (windows start and end at UTC
+    # midnights, so matching the line's UTC day is matching its time).
+    windows = promo_days(promo, with_discount=True, distinct=False).drop("_promoted")
+    paired = (lines.select("purchase_key", "item_key", "quantity", "item_price_at_purchase",
+                           F.to_date("time_order_received_utc").alias("promo_day"))
+              .join(windows, ["item_key", "promo_day"], "left"))
     # In units of 10^-8 euros: micro-euros times the paid percentage.
     line_gross = micros("item_price_at_purchase") * F.col("quantity")
     discount = F.coalesce(F.col("discount_in_percentage"), F.lit(0))
