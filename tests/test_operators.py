@@ -125,3 +125,26 @@ def test_scd2_intervals_match_a_plain_lead(spark):
         for i, r in enumerate(seq):
             want[(*r, seq[i + 1][1] if i + 1 < len(seq) else None)] += 1
     assert got == want
+
+
+def test_models_do_not_depend_on_partitioning(spark, data_root):
+    from martlet.plans import mart as MT
+    from martlet.plans import models as M
+    from martlet.sources.raw import RawFeeds
+
+    def lines_and_orders():
+        s = MT.stage(RawFeeds.load(spark, f"{data_root}/sf0.001"), publish=False)
+        promo = M.dim_promo(s.promos, M.DEFAULT_AS_OF)
+        history = M.dim_item_history(s.item_logs)
+        return (sorted(M.fct_purchases_items(s.purchases, history, promo).collect()),
+                sorted(M.fct_purchases(s.purchases, promo, M.dim_customer(s.purchases)).collect()))
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = lines_and_orders()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = lines_and_orders()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert one == many
