@@ -45,6 +45,11 @@ def rows_after_watermark(df: DataFrame, target: DataFrame | None, col: str,
     return df.where(F.col(df_col or col) > F.lit(mark))
 
 
+def rows_newer_than(df: DataFrame, col: str, mark) -> DataFrame:
+    """Rows strictly newer than ``mark``; all rows when ``mark`` is None."""
+    return df if mark is None else df.where(F.col(col) > F.lit(mark))
+
+
 def rows_with_new_keys(df: DataFrame, target: DataFrame | None, key: str | Sequence[str]) -> DataFrame:
     """Rows whose key is not NULL and not yet present in the target."""
     keys = _cols(key)

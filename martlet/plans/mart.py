@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators.incremental import merge_by_key, rows_after_watermark, rows_with_new_keys, watermark_value
+from martlet.operators.incremental import merge_by_key, rows_newer_than, rows_with_new_keys
 from martlet.plans import models as M
 from martlet.plans import reports as R
 from martlet.plans.staging import publish_view, stg_item_logs, stg_promos, stg_purchase_logs
@@ -37,6 +37,33 @@ TABLES = [
 ]
 
 
+# The column whose stored maximum is each table's load watermark. Marks are
+# kept as epoch microseconds (timestamps) or epoch days (dates), which mean the
+# same in every time zone.
+WATERMARKS = {
+    "dim_item_history": "valid_from_utc",
+    "fct_purchases": "time_order_received_utc",
+    "fct_purchases_items": "time_order_received_utc",
+    "rep_category_performance": "order_date",
+    "rep_item_performance": "order_date",
+}
+DATE_MARKS = {"rep_category_performance", "rep_item_performance"}
+
+
+def _max_mark(name: str, df: DataFrame) -> int | None:
+    col = F.col(WATERMARKS[name])
+    as_number = F.unix_date(col) if name in DATE_MARKS else F.unix_micros(col)
+    return df.agg(F.max(as_number).alias("m")).first()["m"]
+
+
+def mark_value(name: str, mark: int | None) -> Column | None:
+    """The mark as a literal of the watermark column's type (folded by Catalyst,
+    so filters on it still reach the Parquet scan)."""
+    if mark is None:
+        return None
+    return F.date_from_unix_date(F.lit(mark)) if name in DATE_MARKS else F.timestamp_micros(F.lit(mark))
+
+
 @dataclass(frozen=True)
 class Staged:
     item_logs: DataFrame
@@ -55,8 +82,25 @@ def stage(feeds: RawFeeds, publish: bool = True) -> Staged:
 
 
 def overwrite_table(store: TableStore, name: str, df: DataFrame) -> DataFrame:
-    """Replace a stored table in full (a new version) and return it read back."""
-    return store.write(name, df)
+    """Replace a stored table in full (a new version) and return it read back.
+    Tables loaded by watermark get their watermark recorded with the version."""
+    written = store.write(name, df)
+    if name in WATERMARKS:
+        store.set_mark(name, WATERMARKS[name], _max_mark(name, written))
+    return written
+
+
+def stored_watermark(store: TableStore, name: str) -> int | None:
+    """The table's load watermark: recorded with its version, else scanned."""
+    try:
+        return store.mark(name, WATERMARKS[name])
+    except KeyError:
+        return _max_mark(name, store.read(name))
+
+
+def newer_than_mark(df: DataFrame, name: str, col: str, mark: int | None) -> DataFrame:
+    """Rows of ``df`` strictly newer than the table's mark (all when there is none)."""
+    return rows_newer_than(df, col, mark_value(name, mark))
 
 
 def build_full(spark: SparkSession, feeds: RawFeeds, store: TableStore,
@@ -85,7 +129,7 @@ def _replaces_stored_rows(target: DataFrame, new_rows: DataFrame, key: str) -> b
 
 
 def _apply(store: TableStore, name: str, target: DataFrame, new_rows: DataFrame,
-           key: str, keys_are_new: bool = False) -> None:
+           key: str, keys_are_new: bool = False, mark=None) -> None:
     """Upsert ``new_rows`` into the stored table by ``key``.
 
     The new rows are stored once. When none of their keys is stored yet, the
@@ -101,14 +145,20 @@ def _apply(store: TableStore, name: str, target: DataFrame, new_rows: DataFrame,
         store.append(name, store.latest_paths(f"_new_{name}"))
     else:
         store.write(name, merge_by_key(target, staged, key))
+    if name in WATERMARKS:
+        # The new rows are all newer than the old mark, so their maximum is the new one.
+        newest = _max_mark(name, staged)
+        store.set_mark(name, WATERMARKS[name],
+                       newest if mark is None or (newest is not None and newest > mark) else mark)
 
 
 def load_dim_item_history(store: TableStore, s: Staged) -> None:
     """Versions logged strictly after the stored maximum, with ends computed
     over all logs; older stored versions keep their ends."""
     target = store.read("dim_item_history")
-    new = rows_after_watermark(M.dim_item_history(s.item_logs), target, "valid_from_utc")
-    _apply(store, "dim_item_history", target, new, "item_history_key")
+    mark = stored_watermark(store, "dim_item_history")
+    new = newer_than_mark(M.dim_item_history(s.item_logs), "dim_item_history", "valid_from_utc", mark)
+    _apply(store, "dim_item_history", target, new, "item_history_key", mark=mark)
 
 
 def load_dim_promo(store: TableStore, s: Staged, as_of: dt.datetime) -> None:
@@ -128,17 +178,19 @@ def load_dim_item(store: TableStore) -> None:
 def load_fct_purchases(store: TableStore, s: Staged) -> None:
     """Merge orders received strictly after the stored maximum order time."""
     target = store.read("fct_purchases")
-    orders = rows_after_watermark(s.purchases, target, "time_order_received_utc")
+    mark = stored_watermark(store, "fct_purchases")
+    orders = newer_than_mark(s.purchases, "fct_purchases", "time_order_received_utc", mark)
     new = M.fct_purchases(orders, store.read("dim_promo"), store.read("dim_customer"))
-    _apply(store, "fct_purchases", target, new, "purchase_key")
+    _apply(store, "fct_purchases", target, new, "purchase_key", mark=mark)
 
 
 def load_fct_purchases_items(store: TableStore, s: Staged) -> None:
     """Merge lines of orders received strictly after the stored maximum."""
     target = store.read("fct_purchases_items")
-    orders = rows_after_watermark(s.purchases, target, "time_order_received_utc")
+    mark = stored_watermark(store, "fct_purchases_items")
+    orders = newer_than_mark(s.purchases, "fct_purchases_items", "time_order_received_utc", mark)
     new = M.fct_purchases_items(orders, store.read("dim_item_history"), store.read("dim_promo"))
-    _apply(store, "fct_purchases_items", target, new, "purchase_item_key")
+    _apply(store, "fct_purchases_items", target, new, "purchase_item_key", mark=mark)
 
 
 def load_report(store: TableStore, name: str) -> None:
@@ -149,13 +201,13 @@ def load_report(store: TableStore, name: str) -> None:
         "rep_item_performance": (R.rep_item_performance, "item_date_key"),
     }[name]
     target = store.read(name)
-    last_day = watermark_value(target, "order_date")
-    since = None if last_day is None else F.lit(last_day + dt.timedelta(days=1)).cast("timestamp")
+    last_day = stored_watermark(store, name)
+    since = None if last_day is None else F.date_from_unix_date(F.lit(last_day + 1)).cast("timestamp")
     report = build(store.read("fct_purchases_items"), store.read("fct_purchases"),
                    store.read("dim_item"), since)
-    new = rows_after_watermark(report, target, "order_date")
+    new = newer_than_mark(report, name, "order_date", last_day)
     # Report keys embed the day, and every new day is later than all stored ones.
-    _apply(store, name, target, new, key, keys_are_new=True)
+    _apply(store, name, target, new, key, keys_are_new=True, mark=last_day)
 
 
 def load_incremental(spark: SparkSession, feeds: RawFeeds, store: TableStore,

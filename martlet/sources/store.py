@@ -16,6 +16,7 @@ without copying it.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
 
@@ -25,11 +26,13 @@ _VERSION = re.compile(r"^version-(\d{6})(\.parts)?$")
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, pins: dict[str, list[str]] | None = None):
+    def __init__(self, spark: SparkSession, root: str, pins: dict[str, list[str]] | None = None,
+                 pinned_marks: dict[str, dict] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         # Tables not written here yet are read from these pinned data folders.
         self.pins = {k: list(v) for k, v in (pins or {}).items()}
+        self.pinned_marks = {k: dict(v) for k, v in (pinned_marks or {}).items()}
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -151,18 +154,33 @@ class TableStore:
         """A new store at ``root`` that starts from this store's current versions
         of ``names`` without copying them; its own writes never touch this store."""
         pins = {n: self.latest_paths(n) for n in names if self.has(n)}
-        return TableStore(self.spark, root, pins)
-
-    def is_complete(self, names: list[str]) -> bool:
-        return all(self.has(n) for n in names)
-
-    def fingerprint_of(self, paths: list[str]) -> str:
-        """A short text that changes when any of the files changes."""
-        parts = []
-        for p in paths:
-            path = self._Path(p)
-            fs = path.getFileSystem(self._conf)
-            summary = fs.getContentSummary(path)
-            status = fs.getFileStatus(path)
-            parts.append(f"{p}:{summary.getLength()}:{status.getModificationTime()}")
-        return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        marks = {n: self.marks(n) for n in names if self.has(n)}
+        return TableStore(self.spark, root, pins, marks)
+
+    # -- watermarks recorded with versions ----------------------------------
+    def marks(self, name: str) -> dict:
+        """Recorded column maxima of the table's current version (may be empty)."""
+        entries = self._entries(name)
+        if not entries:
+            return dict(self.pinned_marks.get(name, {}))
+        path = f"{self._path(name, max(entries))}.marks"
+        if not self._exists(path):
+            return {}
+        return json.loads(self._read_text(path))
+
+    def mark(self, name: str, col: str) -> int | None:
+        """The recorded maximum of ``col`` in the current version (an integer
+        chosen by the writer); raises KeyError when none was recorded."""
+        return self.marks(name)[col]
+
+    def set_mark(self, name: str, col: str, value: int | None) -> None:
+        """Record the maximum of ``col`` for the table's current version."""
+        entries = self._entries(name)
+        if not entries:
+            raise KeyError(f"table {name!r} has no version in {self.root}")
+        marks = self.marks(name)
+        marks[col] = None if value is None else int(value)
+        path = f"{self._path(name, max(entries))}.marks"
+        if self._exists(path):
+            self._fs.delete(self._Path(path), False)
+        self._write_text_atomically(path, json.dumps(marks))

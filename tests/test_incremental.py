@@ -165,3 +165,11 @@ def test_loads_without_replaced_keys_append_instead_of_rewriting(loaded):
     for name in ("dim_promo", "dim_item", "fct_purchases", "fct_purchases_items", "rep_category_performance"):
         paths = store.latest_paths(name)
         assert len(paths) == 2, name  # the first-delivery folder plus the new rows' folder
+
+
+def test_recorded_watermarks_equal_scanned_maxima(loaded):
+    from pyspark.sql import functions as F
+    _, store, _ = loaded
+    for name, col in MT.WATERMARKS.items():
+        c = F.unix_date(F.col(col)) if name in MT.DATE_MARKS else F.unix_micros(F.col(col))
+        assert store.mark(name, col) == store.read(name).agg(F.max(c)).first()[0], name
