@@ -12,7 +12,7 @@ from martlet.operators.baskets import (basket_item_keys, basket_total_items, exp
                                        parsed_basket)
 from martlet.operators.temporal import asof_intervals, asof_join, scd2_intervals
 
-# The contracted "now" of the promotion active flag in reproducible runs.
+# The fixed "now" of the promotion active flag, for reproducible runs.
 DEFAULT_AS_OF = dt.datetime(2023, 12, 1, 0, 0, 0)
 
 HISTORY_COLUMNS = [
