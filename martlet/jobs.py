@@ -308,6 +308,10 @@ def latest_valid_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.latest_valid_price(_mart(spark, source_dir).read("dim_item_history"))
 
 
+def unbranded_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.unbranded_items(_mart(spark, source_dir).read("dim_item"))
+
+
 def positive_price_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.positive_price_items(_mart(spark, source_dir).read("dim_item"))
 

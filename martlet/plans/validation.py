@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.exact import MICROS, exact_quotient, micros, round_ratio
+from martlet.functions.parsing import UNKNOWN_BRAND
 from martlet.operators.baskets import explode_basket
 from martlet.operators.temporal import latest_per_key
 from martlet.plans.models import promo_days, version_rank
@@ -99,6 +100,12 @@ def latest_valid_price(history: DataFrame) -> DataFrame:
                           ["price_including_vat", "valid_from_utc"])
 
 
+def unbranded_items(items: DataFrame) -> DataFrame:
+    """Catalog items whose latest version names no brand (the default brand)."""
+    return items.where(F.col("brand_name") == F.lit(UNKNOWN_BRAND)).select(
+        "item_key", "item_name_en", "category", "last_seen_in_logs_utc")
+
+
 def positive_price_items(items: DataFrame) -> DataFrame:
     return items.where(F.col("current_price_including_vat") > 0).select(
         "item_key", "item_name_en", "category", "current_price_including_vat")
