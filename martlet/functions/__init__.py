@@ -1 +1 @@
-"""Column-level helpers: exact money arithmetic, JSON payloads, surrogate keys."""
+"""Column-level helpers: exact money arithmetic and parsing of raw text and JSON."""

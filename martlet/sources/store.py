@@ -109,9 +109,6 @@ class TableStore:
             raise KeyError(f"table {name!r} has not been stored in {self.root}")
         return self.spark.read.parquet(*paths)
 
-    def read_or_none(self, name: str) -> DataFrame | None:
-        return self.read(name) if self.has(name) else None
-
     def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``df`` as the next version of ``name`` and return it read back.
 
