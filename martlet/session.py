@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Runtime SQL settings the mart needs: calendar days are UTC days, and
@@ -28,14 +31,19 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and stored tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs write their tables below it so that every executor can read them.
+    Jobs write their tables below it so that every executor can read them. A
+    session that runs on this machine alone gets a temporary folder if none is
+    named; on a cluster that is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir "
-            "(or call SparkContext.setCheckpointDir) to a path all executors can reach"
-        )
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError(
+                "No shared folder configured: set spark.checkpoint.dir "
+                "(or call SparkContext.setCheckpointDir) to a path all executors can reach"
+            )
+        root = tempfile.mkdtemp(prefix="martlet-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
