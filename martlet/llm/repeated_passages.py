@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.batches import with_batch_columns
+from martlet.llm.batches import stored, with_batch_columns
 
 # The windows of a text: (first segment, last segment, content).
 Windows = Callable[[list[str]], list[tuple[int, int, str]]]
@@ -87,8 +87,9 @@ def remove_repeats(docs: DataFrame, segment: Callable[[str], list[str]], windows
     found = _occurrences(keyed, segment, windows)
     place = F.struct("doc_id", "text_hash", "first")
     # Counted and reduced to the first place within each map task before the shuffle.
-    repeated = (found.groupBy("window").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-                .filter("origin < latest").select("window", "origin"))
+    # Stored, so that the join below shuffles both sides itself and can split a very common window.
+    repeated = stored(found.groupBy("window").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
+                      .filter("origin < latest").select("window", "origin"))
     later = found.join(repeated, "window").filter(place > F.col("origin"))
     cuts = (later.groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
             .agg(F.collect_set(F.struct("first", "last")).alias("__cuts")))
