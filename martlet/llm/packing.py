@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from martlet.llm.vocabulary import require_blank_free, word_table
+from martlet.llm.vocabulary import TokenIds, require_blank_free, word_table
 
 PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
@@ -92,7 +92,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: st
     docs = docs.select(doc_id, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_table(shared.value, count=False)
+        words = word_table(shared.value, TokenIds)
         sequence = TaskContext.get().partitionId() << 40
 
         def rows(pieces: list[tuple], windows: list[int]) -> pa.RecordBatch:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from martlet.llm.batches import with_batch_columns
-from martlet.llm.vocabulary import LONGEST_KEPT_WORD, blank_led_words, require_blank_led, word_table
+from martlet.llm.vocabulary import LONGEST_KEPT_WORD, TokenCounts, blank_led_words, require_blank_led, word_table
 
 
 def frequent_word_counts(definition: str) -> dict[str, int]:
@@ -44,7 +44,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text",
 
     def compute():
         definition, frequent = shared.value
-        others = word_table(definition, count=True)
+        others = word_table(definition, TokenCounts)
 
         def count(value: str | None) -> int:
             words = blank_led_words(value or "")
