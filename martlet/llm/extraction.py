@@ -136,7 +136,7 @@ def main_text(lines: list[dict], neighbour: list[dict] | None) -> str:
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
-                      group_rows: int = 5000) -> DataFrame:
+                      group_rows: int = 1000) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of each page; an empty text if it has none.
 
     Pages are compared with the one before them in the order of URL paths within

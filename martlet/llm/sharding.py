@@ -81,7 +81,7 @@ def fit(sizes: Sequence[int], order: Sequence[int], shards: int, capacity: int)
 
 
 def balanced_shards(sizes: Sequence[int], shards: int) -> list[int]:
-    """The shard of each size, with the smallest capacity that a bisection finds to suffice.
+    """The shard of each size, with the least capacity that a bisection finds to suffice, to a ten-thousandth.
 
     A size above an equal share of what is left gets a shard of its own, as it
     can't be divided; the others share the remaining shards.
@@ -94,10 +94,11 @@ def balanced_shards(sizes: Sequence[int], shards: int) -> list[int]:
         total -= sizes[order[alone]]
         alone += 1
     rest = order[alone:]
-    low, high = -(-total // left), total + 1
+    low = -(-total // left)
+    high = low + max((sizes[i] for i in rest), default=0)  # with this much, some shard always has room
     best = fit(sizes, rest, left, high)
-    while low < high:
-        middle = min((low + high) // 2, low + max(1, low // 1000) if high > 2 * low else high)
+    while high - low > low // 10_000:
+        middle = (low + high) // 2
         found = fit(sizes, rest, left, middle)
         if found is None:
             low = middle + 1
