@@ -2,9 +2,9 @@
 
 The catalog is a per-item maximum in version order (latest attributes) and a
 per-item maximum over positive prices (latest positive price). Both are
-associative, so each micro-batch is folded into the stored state by one
-aggregation, whatever order the logs arrive in: a late log that is older than
-the stored one loses the comparison and changes nothing.
+associative, so each micro-batch is reduced to its own candidates and these are
+appended; reading folds them, whatever order the logs arrived in. A late log
+that is older than a stored one loses the comparison and changes nothing.
 """
 
 from __future__ import annotations
@@ -17,17 +17,14 @@ from martlet.plans.models import ITEM_COLUMNS, item_versions, version_rank
 from martlet.plans.staging import stg_item_logs
 from martlet.session import configure
 from martlet.sources.raw import ITEM_LOGS_SCHEMA
-from martlet.sources.store import TableStore
-from martlet.streaming.state import state_before, write_after
+from martlet.streaming.batches import landed_files, store_batch
 
-STATE = "item_state"
+CANDIDATES = "item_candidates"
 
 
 def item_log_stream(spark: SparkSession, landing_path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(ITEM_LOGS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = landed_files(spark, ITEM_LOGS_SCHEMA, max_files_per_trigger)
     return stg_item_logs(reader.parquet(landing_path))
 
 
@@ -53,20 +50,15 @@ def batch_candidates(logs: DataFrame) -> DataFrame:
     return _fold(rows)
 
 
-def fold_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    candidates = store.write("_batch_items", batch_candidates(batch), version=batch_id + 1)
-    if candidates.isEmpty():
-        return
-    before = state_before(store, STATE, batch_id, candidates.schema)
-    write_after(store, STATE, batch_id, _fold(before.unionByName(candidates)))
+def apply_batch(store_root: str, batch: DataFrame, batch_id: int) -> None:
+    store_batch(f"{store_root}/{CANDIDATES}", batch_candidates(batch), batch_id)
 
 
 def run_item_stream(spark: SparkSession, landing_path: str, store_root: str,
                     checkpoint_path: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     configure(spark)
-    store = TableStore(spark, store_root)
     return (item_log_stream(spark, landing_path, max_files_per_trigger).writeStream
-            .foreachBatch(lambda df, batch_id: fold_batch(store, df, batch_id))
+            .foreachBatch(lambda df, batch_id: apply_batch(store_root, df, batch_id))
             .option("checkpointLocation", checkpoint_path)
             .trigger(availableNow=True)
             .start())
@@ -74,7 +66,7 @@ def run_item_stream(spark: SparkSession, landing_path: str, store_root: str,
 
 def current_items(spark: SparkSession, store_root: str) -> DataFrame:
     """The catalog in the item dimension's shape."""
-    state = TableStore(spark, store_root).read(STATE)
+    state = _fold(spark.read.parquet(f"{store_root}/{CANDIDATES}"))
     return state.select(
         "item_key",
         F.col("attrs.brand_name").alias("brand_name"),

@@ -1,9 +1,10 @@
 """Streaming order staging with upserts by order key, and daily order totals.
 
-Each micro-batch keeps, per purchase_key, the row that arrived last (later
-files beat earlier ones), replaces the stored version of those orders and
-rewrites the daily totals of only the days it touched: the days of the new
-rows and of the versions they replaced. Late rows are applied, never dropped.
+Each micro-batch is appended with its rows' place in the order of arrival, by
+order day. Reading picks the row of each order that arrived last, so the result
+does not depend on how the stream was cut into batches. The totals of the days
+in the batch, and only those, are computed again from these days' rows. Late
+rows are applied, never dropped. An order sent again keeps its received time.
 """
 
 from __future__ import annotations
@@ -14,15 +15,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.functions.exact import micros, round_micros
-from martlet.operators.incremental import merge_by_key
 from martlet.operators.temporal import latest_per_key
 from martlet.plans.staging import stg_purchase_logs
 from martlet.session import configure
 from martlet.sources.raw import PURCHASE_LOGS_SCHEMA
-from martlet.sources.store import TableStore
-from martlet.streaming.state import append_after, current, state_before, write_after
+from martlet.streaming.batches import landed_files, store_batch, stored_rows
 
-ORDERS = "orders_current"
+ORDERS = "orders"
 DAILY = "daily_orders"
 
 STAGED_ORDER_SCHEMA = T.StructType([
@@ -44,13 +43,18 @@ DAILY_SCHEMA = T.StructType([
 
 STAGED_COLUMNS = [f.name for f in STAGED_ORDER_SCHEMA.fields]
 
+ARRIVAL_SCHEMA = T.StructType([
+    *STAGED_ORDER_SCHEMA.fields,
+    T.StructField("_arrived", T.TimestampType()),
+    T.StructField("_file", T.StringType()),
+    T.StructField("order_date", T.DateType()),
+])
+
 
 def order_log_stream(spark: SparkSession, landing_path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw order files as they land, with an explicit schema and arrival order."""
-    reader = spark.readStream.schema(PURCHASE_LOGS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = landed_files(spark, PURCHASE_LOGS_SCHEMA, max_files_per_trigger)
     raw = reader.parquet(landing_path).select(
         "*", F.col("_metadata.file_modification_time").alias("_arrived"),
         F.col("_metadata.file_path").alias("_file"))
@@ -64,52 +68,40 @@ def daily_totals(orders: DataFrame) -> DataFrame:
         round_micros(F.sum(micros("total_basket_value")), 2).alias("total_basket_value"))
 
 
-def upsert_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch to the stored orders and daily totals."""
-    rank = F.struct(F.col("_arrived"), F.col("_file"),
-                    F.xxhash64(*[F.col(c) for c in STAGED_COLUMNS]))
-    latest = latest_per_key(batch, "purchase_key", rank,
-                            [c for c in STAGED_COLUMNS if c != "purchase_key"]).select(*STAGED_COLUMNS)
-    latest = store.write("_batch_orders", latest, version=batch_id + 1)
-    if latest.isEmpty():
-        return
-    before = state_before(store, ORDERS, batch_id, STAGED_ORDER_SCHEMA)
-    replaced = before.join(latest.select("purchase_key"), "purchase_key", "left_semi")
-    if replaced.select("purchase_key").isEmpty():
-        # Only new orders: the batch's folder joins the stored ones, nothing is rewritten.
-        after = append_after(store, ORDERS, batch_id, store.path_of_version("_batch_orders", batch_id + 1))
-    else:
-        after = write_after(store, ORDERS, batch_id, merge_by_key(before, latest, "purchase_key"))
-
-    # Days whose totals change: those of the new rows and of the rows they replace.
-    touched = (latest.select(F.to_date("time_order_received_utc").alias("order_date"))
-               .unionByName(replaced.select(F.to_date("time_order_received_utc").alias("order_date")))
-               .distinct())
-    # At most one row per calendar day, so broadcasting it is bounded by the time span.
-    touched = F.broadcast(touched)
-    recomputed = daily_totals(after.join(
-        touched, F.to_date(after["time_order_received_utc"]) == touched["order_date"], "left_semi"))
-    daily_before = state_before(store, DAILY, batch_id, DAILY_SCHEMA)
-    daily_after = daily_before.join(touched, "order_date", "left_anti").unionByName(recomputed)
-    write_after(store, DAILY, batch_id, daily_after)
+def _latest(rows: DataFrame) -> DataFrame:
+    """The row of each order that arrived last: later files beat earlier ones."""
+    rank = F.struct("_arrived", "_file", F.xxhash64(*STAGED_COLUMNS))
+    return latest_per_key(rows, "purchase_key", rank, [c for c in STAGED_COLUMNS if c != "purchase_key"]).select(*STAGED_COLUMNS)
+
+
+def apply_batch(store_root: str, batch: DataFrame, batch_id: int) -> None:
+    """Append one micro-batch and renew the totals of its days."""
+    spark, orders = batch.sparkSession, f"{store_root}/{ORDERS}"
+    dated = batch.withColumn("order_date", F.to_date("time_order_received_utc"))
+    added = store_batch(orders, dated, batch_id, "order_date")
+    days = [r.order_date for r in added.select("order_date").distinct().collect()]
+    touched = stored_rows(spark, orders, ARRIVAL_SCHEMA).where(F.col("order_date").isin(days))
+    (daily_totals(_latest(touched)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_date").parquet(f"{store_root}/{DAILY}"))
 
 
 def run_order_stream(spark: SparkSession, landing_path: str, store_root: str,
                      checkpoint_path: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Process every order file landed so far, then stop (restartable)."""
     configure(spark)
-    store = TableStore(spark, store_root)
     stream = order_log_stream(spark, landing_path, max_files_per_trigger)
     return (stream.writeStream
-            .foreachBatch(lambda df, batch_id: upsert_batch(store, df, batch_id))
+            .foreachBatch(lambda df, batch_id: apply_batch(store_root, df, batch_id))
             .option("checkpointLocation", checkpoint_path)
             .trigger(availableNow=True)
             .start())
 
 
 def staged_orders(spark: SparkSession, store_root: str) -> DataFrame:
-    return current(TableStore(spark, store_root), ORDERS, STAGED_ORDER_SCHEMA)
+    """One row per order: the version that arrived last."""
+    return _latest(stored_rows(spark, f"{store_root}/{ORDERS}", ARRIVAL_SCHEMA))
 
 
 def daily_orders(spark: SparkSession, store_root: str) -> DataFrame:
-    return current(TableStore(spark, store_root), DAILY, DAILY_SCHEMA)
+    """Orders and recorded basket value per UTC day."""
+    return stored_rows(spark, f"{store_root}/{DAILY}", DAILY_SCHEMA).select(DAILY_SCHEMA.names)
