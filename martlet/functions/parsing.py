@@ -23,14 +23,18 @@ BASKET_SCHEMA = "array<struct<item_count:string,item_key:string>>"
 
 UNKNOWN_BRAND = "unknown_brand"
 
+# A full date and time with 0, 3 or 6 fraction digits, in UTC.
+UTC_TIME_FORM = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{3}(\d{3})?)? ?Z$"
+
 
 def utc_time(col: Column | str, what: str) -> Column:
     """Text like ``2023-03-14 12:43:40.317 Z`` as a UTC timestamp.
 
-    Fails the job on text that does not parse, whatever the ANSI setting.
+    Fails the job on text of any other form, such as a time or year alone,
+    whatever the ANSI setting.
     """
     raw = F.col(col) if isinstance(col, str) else col
-    ts = raw.try_cast("timestamp")
+    ts = F.when(raw.rlike(UTC_TIME_FORM), raw.try_cast("timestamp"))
     return F.when(raw.isNotNull() & ts.isNull(),
                   F.raise_error(F.concat(F.lit(f"unparseable {what}: "), raw))
                   ).otherwise(ts).cast("timestamp")

@@ -280,6 +280,12 @@ def order_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.order_trace(s.purchases, locs.first_mart().read("fct_purchases_items"))
 
 
+def item_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trace every item's catalog values back to their logs."""
+    mart = _mart(spark, source_dir)
+    return V.item_trace(mart.read("dim_item_history"), mart.read("dim_item"))
+
+
 def vat_rate_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.vat_rate_values(_mart(spark, source_dir).read("dim_item_history"))
 

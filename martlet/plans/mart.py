@@ -20,7 +20,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators.incremental import merge_by_key, rows_newer_than, rows_with_new_keys
+from martlet.operators.incremental import merge_by_key, merge_with_schema_sync, rows_newer_than, rows_with_new_keys
 from martlet.plans import models as M
 from martlet.plans import reports as R
 from martlet.plans.staging import publish_view, stg_item_logs, stg_promos, stg_purchase_logs
@@ -136,12 +136,15 @@ def _apply(store: TableStore, name: str, target: DataFrame, new_rows: DataFrame,
     table's next version is the stored folders plus that one (no stored row is
     rewritten); otherwise the table is rewritten with replaced rows. Nothing is
     written when there is nothing new, so a repeated load leaves the table as
-    it is.
+    it is. If the model's columns have changed, the stored rows are first
+    brought to its present columns and the table is rewritten.
     """
     staged = store.write(f"_new_{name}", new_rows)
-    if staged.isEmpty():
+    if sorted(target.dtypes) != sorted(staged.dtypes):
+        store.write(name, merge_with_schema_sync(target, staged, key))
+    elif staged.isEmpty():
         return
-    if keys_are_new or not _replaces_stored_rows(target, staged, key):
+    elif keys_are_new or not _replaces_stored_rows(target, staged, key):
         store.append(name, store.latest_paths(f"_new_{name}"))
     else:
         store.write(name, merge_by_key(target, staged, key))
@@ -153,11 +156,12 @@ def _apply(store: TableStore, name: str, target: DataFrame, new_rows: DataFrame,
 
 
 def load_dim_item_history(store: TableStore, s: Staged) -> None:
-    """Versions logged strictly after the stored maximum, with ends computed
-    over all logs; older stored versions keep their ends."""
+    """Versions logged strictly after the stored maximum; older stored versions
+    keep their ends. The next version of a new one is newer still, so only new
+    logs are parsed and ordered."""
     target = store.read("dim_item_history")
     mark = stored_watermark(store, "dim_item_history")
-    new = newer_than_mark(M.dim_item_history(s.item_logs), "dim_item_history", "valid_from_utc", mark)
+    new = M.dim_item_history(newer_than_mark(s.item_logs, "dim_item_history", "time_log_created_utc", mark))
     _apply(store, "dim_item_history", target, new, "item_history_key", mark=mark)
 
 

@@ -28,6 +28,8 @@ def report_lines(lines: DataFrame, orders: DataFrame, items: DataFrame,
                      "time_order_received_utc")
     if since is not None:
         l = l.where(F.col("time_order_received_utc") >= since)
+        # A line has its order's time, so earlier orders cannot match.
+        orders = orders.where(F.col("time_order_received_utc") >= since)
     o = orders.select("purchase_key", "is_promo_order")
     i = items.select("item_key", "category", "item_name_en")
     return (l.join(o, "purchase_key").join(i, "item_key")

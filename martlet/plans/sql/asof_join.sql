@@ -1,4 +1,3 @@
-SELECT e.purchase_key, e.time_order_received_utc, CAST(e.entry_index AS BIGINT) AS entry_index, e.item_key,
-       e.item_count, ep.price_including_vat
-FROM basket_entries e
-LEFT JOIN entry_prices ep ON ep.rid = e.rid AND ep.entry_index = e.entry_index AND ep.rn = 1
+SELECT purchase_key, time_order_received_utc, CAST(entry_index AS BIGINT) AS entry_index, item_key,
+       item_count, price AS price_including_vat
+FROM priced_entries

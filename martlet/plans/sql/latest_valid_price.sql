@@ -1,2 +1,2 @@
-SELECT item_key, price_including_vat, valid_from_utc
-FROM latest_positive WHERE rn = 1
+SELECT item_key, priced.price AS price_including_vat, priced.at AS valid_from_utc
+FROM item_peaks WHERE priced IS NOT NULL

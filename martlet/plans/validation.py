@@ -158,6 +158,25 @@ def order_trace(purchases: DataFrame, lines: DataFrame,
                          "item_price_at_purchase", "discount_in_percentage", "total_basket_value")
 
 
+def item_trace(history: DataFrame, items: DataFrame, item_keys: Sequence[str] | None = None) -> DataFrame:
+    """Every version of the chosen items (all when ``item_keys`` is None) with its
+    raw log, and whether the catalog takes its attributes or price from it.
+
+    Versions tied in time, log id and price get the same flags."""
+    if item_keys is not None:
+        history = history.where(F.col("item_key").isin(list(item_keys)))
+    place = F.struct("valid_from_utc", "log_item_id", F.col("price_including_vat").isNotNull().alias("priced"),
+                     F.coalesce("price_including_vat", F.lit(0.0)).alias("price"))
+    positive = F.coalesce(F.col("price_including_vat") > 0, F.lit(False))
+    newest = history.groupBy("item_key").agg(F.max(place).alias("_newest"), F.max(F.when(positive, place)).alias("_priced"))
+    prices = items.select("item_key", F.col("current_price_including_vat").alias("catalog_price"))
+    return (history.join(newest, "item_key").join(prices, "item_key", "left")
+            .withColumn("is_latest_log", place.eqNullSafe(F.col("_newest")))
+            .withColumn("is_catalog_price", positive & place.eqNullSafe(F.col("_priced")))
+            .select("item_key", "log_item_id", "valid_from_utc", "valid_to_utc", "payload_json", "category",
+                    "price_including_vat", "price_type", "is_latest_log", "is_catalog_price", "catalog_price"))
+
+
 def _gross_by_order(lines: DataFrame) -> DataFrame:
     return lines.groupBy("purchase_key").agg(
         F.sum(micros("item_price_at_purchase") * F.col("quantity")).alias("_gross"))

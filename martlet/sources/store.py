@@ -190,8 +190,8 @@ class TableStore:
         parts = []
         for p in paths:
             path = self._Path(p)
-            fs = path.getFileSystem(self._conf)
-            summary = fs.getContentSummary(path)
-            status = fs.getFileStatus(path)
-            parts.append(f"{p}:{summary.getLength()}:{status.getModificationTime()}")
-        return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+            files = path.getFileSystem(self._conf).listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                parts.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+        return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
