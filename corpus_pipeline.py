@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm import jobs
 from martlet.llm.decontamination import mark_contamination
-from martlet.llm.near_duplicates import near_duplicate_groups
+from martlet.llm.near_duplicates import first_of_each_group
 from martlet.llm.packing import pack_documents
 from martlet.llm.quality import judge_quality
 from martlet.llm.repeated_passages import remove_repeated_lines
@@ -35,8 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    first = near_duplicate_groups(docs, words=4, radius=4).select(F.col("component_id").alias("first_id")).distinct()
-    return docs.join(first, docs.doc_id.eqNullSafe(first.first_id), "left_semi").dropDuplicates(["doc_id"])
+    return first_of_each_group(docs, words=4, radius=4).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of each document and the smallest id among its near-duplicates."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), words=4, radius=4)
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,7 +140,7 @@ def fingerprint_links(prints: DataFrame, radius: int, blocks: int = 2) -> DataFr
 
 def near_duplicate_groups(docs: DataFrame, words: int = 4, radius: int = 4, doc_id: str = "doc_id", text: str = "text",
                           blocks: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id`` of each document.
+    """``doc_id``, ``fingerprint`` (long), ``component_id``, ``text_hash`` and ``is_first`` of each document.
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked;
     ``component_id`` is the smallest id that can be reached over links, the
@@ -148,13 +148,31 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, radius: int = 4, doc_
     group of copies costs no more than one document. Texts without words have
     fingerprint 0 and are linked like any other. Repeated rows each get a row.
     A null id never is a ``component_id`` unless its group has no other.
+
+    ``is_first`` marks the document that stands for its group: the one with the
+    smallest id and, where different texts share that id, the smallest
+    ``text_hash``. Only exact repeats of that row are marked besides it.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     thin = stored(with_fingerprints(texts, words).drop("text"))
-    nodes = stored(thin.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    nodes = stored(thin.groupBy("fingerprint").agg(F.min(place).alias("first")))
     roots = connected_components(fingerprint_links(nodes, radius, blocks))
     rooted = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return thin.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    of_print = rooted.join(groups, "root").select("fingerprint", "least")
+    return thin.join(of_print, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("least.doc_id").alias("component_id"), "text_hash", place.eqNullSafe(F.col("least")).alias("is_first"))
+
+
+def first_of_each_group(docs: DataFrame, words: int = 4, radius: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row, with all its columns, of each group of near-duplicates: see ``is_first`` above.
+
+    Of exact repeats of that row any one stays.
+    """
+    first = (near_duplicate_groups(docs, words, radius, doc_id, text).filter("is_first")
+             .select(F.col("doc_id").alias("__first_id"), F.col("text_hash").alias("__first_hash")))
+    hashed = docs.withColumn("__hash", F.xxhash64(text))
+    same = (F.col("__hash") == F.col("__first_hash")) & F.col(doc_id).eqNullSafe(F.col("__first_id"))
+    return hashed.join(first, same, "left_semi").dropDuplicates([doc_id, "__hash"]).drop("__hash")

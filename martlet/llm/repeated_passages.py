@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from martlet.llm.batches import stored, with_batch_columns
 Windows = Callable[[list[str]], list[tuple[int, int, str]]]
 
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?]*\s*")
+_CLAUSE = re.compile(r"[^,;:]*[,;:]*\s*")
+_WORD = re.compile(r"\s*\S+\s*")
+LONG_SENTENCE = 20
 
 
 def lines(text: str) -> list[str]:
@@ -32,9 +36,31 @@ def lines(text: str) -> list[str]:
     return [x + "\n" for x in ended] + [last] * bool(last)
 
 
+def _pieces(words: str) -> list[str]:
+    """Cut after about every eighth word, chosen by the word itself and so alike in every text."""
+    pieces = [""]
+    for word in _WORD.findall(words):
+        pieces[-1] += word
+        if crc32(word.strip().encode()) % 8 == 0:
+            pieces.append("")
+    return [x for x in pieces if x]
+
+
 def sentences(text: str) -> list[str]:
-    """Segments that end with ., ! or ? or a line break, each with the white space after it."""
-    return [x for x in _SENTENCE.findall(text) if x]
+    """Segments that end with ., ! or ? or a line break, each with the white space after it.
+
+    Sentences of over ``LONG_SENTENCE`` blanks are cut at commas, semicolons and
+    colons, and what is still as long is cut between words. So a passage that
+    begins or ends within long sentences still has whole segments of its own.
+    """
+    found: list[str] = []
+    for sentence in _SENTENCE.findall(text):
+        if sentence.count(" ") <= LONG_SENTENCE:
+            found.append(sentence)
+            continue
+        for clause in _CLAUSE.findall(sentence):
+            found += [clause] if clause.count(" ") <= LONG_SENTENCE or clause.isspace() else _pieces(clause)
+    return [x for x in found if x]
 
 
 def line_windows(segments: list[str], lines: int = 3) -> list[tuple[int, int, str]]:

@@ -150,6 +150,20 @@ def test_repeated_passages_are_removed_after_their_first_place(spark, remove, se
     assert remove(frame.limit(0)).count() == 0
 
 
+def test_passages_within_long_sentences_are_removed(spark):
+    """Made-up words; the passage has no full stop and stands in the middle of other sentences."""
+    pick = random.Random(4)
+
+    def words(n):
+        return " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(n))
+    passage = words(70)
+    rows = [(i, f"{words(30)} {passage} {words(30)}") for i in range(12)] + [(12, words(200)), (13, words(9) + ", " + words(50))]
+    assert all("".join(repeated_passages.sentences(t)) == t for _, t in rows)
+    got = {r.doc_id: r for r in repeated_passages.remove_repeated_sentences(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert all(got[i].text == rows[i][1] for i in (0, 12, 13))
+    assert all(60 <= len(got[i].text.split()) < 100 for i in range(1, 12))
+
+
 def test_shards_are_balanced_gapless_and_keep_equal_texts_together(docs, none, rows):
     placed = sharding.shard_documents(docs, shards=4, bundles=64).collect()
     assert len(placed) == len(rows)
@@ -237,6 +251,17 @@ def test_groups_equal_a_comparison_of_all_fingerprints(spark, docs, none, rows):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_one_document_stands_for_each_group(spark):
+    """Made-up words; two groups share an id, two have none, one row is repeated."""
+    pick = random.Random(5)
+    a, b, c, d = (" ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(90)) for _ in range(4))
+    rows = [(1, a, "x"), (2, a, "y"), (1, b, "x"), (1, b, "x"), (3, b, "x"), (None, c, None), (None, d, None), (None, a, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, text_hash string")
+    first = near_duplicates.first_of_each_group(frame)
+    assert first.columns == frame.columns
+    assert Counter(map(tuple, first.collect())) == Counter([(1, a, "x"), (1, b, "x"), (None, c, None), (None, d, None)])
+
+
 def test_component_of_a_long_chain(spark):
     order = random.Random(1).sample(range(200), 200)
     edges = spark.createDataFrame([*zip(order, order[1:]), (500, 501), (7, 7)], "a long, b long")
