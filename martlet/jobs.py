@@ -17,6 +17,7 @@ from martlet.operators import temporal as TM
 from martlet.plans import analyses as A
 from martlet.plans import mart as MT
 from martlet.plans import models as M
+from martlet.plans import pricing as PR
 from martlet.plans import quality as Q
 from martlet.plans import reports as R
 from martlet.plans import validation as V
@@ -96,6 +97,15 @@ def full_vs_incremental_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return MT.table_differences(spark, locs.incremental_mart(), locs.combined_mart())
 
 
+def mart_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring in what the incremental loads skipped (late and re-sent orders, late
+    item logs) by rebuilding all tables; per order day, what that changed."""
+    locs = _locations(spark, source_dir)
+    before = locs.incremental_mart()
+    feeds = MT.corrected_feeds(locs.feeds(FIRST), locs.feeds(("_next",)))
+    return MT.daily_changes(before, MT.build_full(spark, feeds, locs.fresh("repaired")))
+
+
 # -- models -------------------------------------------------------------------------
 
 def stg_item_logs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -463,6 +473,28 @@ def new_customer_cohorts(spark, source_dir):
     return A.new_customer_cohorts(_customers(spark, source_dir))
 
 
+def cohort_retention(spark, source_dir):
+    return A.cohort_retention(_staged(spark, source_dir).purchases)
+
+
+def promo_effect_by_discount(spark, source_dir):
+    m = _mart(spark, source_dir)
+    return PR.promo_effect_by_discount(m.read("fct_purchases"), m.read("fct_purchases_items"), m.read("dim_item_history"), m.read("dim_promo"))
+
+
+def unpriced_sales_audit(spark, source_dir):
+    return PR.unpriced_sales_audit(_staged(spark, source_dir).purchases, _mart(spark, source_dir).read("dim_item_history"))
+
+
+def category_discount_cost(spark, source_dir):
+    m = _mart(spark, source_dir)
+    return PR.category_discount_cost(_staged(spark, source_dir).purchases, m.read("dim_item_history"), m.read("dim_item"), m.read("dim_promo"))
+
+
+def price_period_sales(spark, source_dir):
+    return PR.price_period_sales(_staged(spark, source_dir).purchases, _mart(spark, source_dir).read("dim_item_history"))
+
+
 def flagged_customer_counts(spark, source_dir):
     return A.flagged_customer_counts(_orders(spark, source_dir))
 

@@ -280,6 +280,23 @@ def new_customer_cohorts(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_customers"))
 
 
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again in each later month."""
+    def number(month):
+        return F.year(month) * 12 + F.month(month)
+
+    month = F.date_trunc("month", "time_order_received_utc")
+    # A customer's months are few, whatever the number of orders, and are gathered within map tasks first.
+    months = purchases.groupBy("customer_key").agg(F.collect_set(month).alias("_months"))
+    active = (months.select(F.array_min("_months").alias("first_purchase_month"), F.explode("_months").alias("_month"))
+              .groupBy("first_purchase_month", (number(F.col("_month")) - number(F.col("first_purchase_month"))).cast("long")
+                       .alias("months_since_first")).agg(F.count(F.lit(1)).alias("active_customers")))
+    everyone = F.max("active_customers").over(Window.partitionBy("first_purchase_month"))  # all are active in the first month
+    return active.withColumn("cohort_customers", everyone).select(
+        "first_purchase_month", "months_since_first", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"))
+
+
 # -- sketches and mining ----------------------------------------------------------------
 
 # HyperLogLog register count exponent: about 0.8% standard error, and exact

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -20,6 +21,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.functions.exact import micros, round_micros
 from martlet.operators.incremental import merge_by_key, merge_with_schema_sync, rows_newer_than, rows_with_new_keys
 from martlet.plans import models as M
 from martlet.plans import reports as R
@@ -179,12 +181,12 @@ def load_dim_item(store: TableStore) -> None:
     _apply(store, "dim_item", target, new, "item_key", keys_are_new=True)
 
 
-def load_fct_purchases(store: TableStore, s: Staged) -> None:
+def load_fct_purchases(store: TableStore, s: Staged, model: Callable[..., DataFrame] = M.fct_purchases) -> None:
     """Merge orders received strictly after the stored maximum order time."""
     target = store.read("fct_purchases")
     mark = stored_watermark(store, "fct_purchases")
     orders = newer_than_mark(s.purchases, "fct_purchases", "time_order_received_utc", mark)
-    new = M.fct_purchases(orders, store.read("dim_promo"), store.read("dim_customer"))
+    new = model(orders, store.read("dim_promo"), store.read("dim_customer"))
     _apply(store, "fct_purchases", target, new, "purchase_key", mark=mark)
 
 
@@ -215,10 +217,13 @@ def load_report(store: TableStore, name: str) -> None:
 
 
 def load_incremental(spark: SparkSession, feeds: RawFeeds, store: TableStore,
-                     as_of: dt.datetime = M.DEFAULT_AS_OF, until: str | None = None) -> TableStore:
+                     as_of: dt.datetime = M.DEFAULT_AS_OF, until: str | None = None,
+                     order_model: Callable[..., DataFrame] = M.fct_purchases) -> TableStore:
     """Load raw feeds holding all deliveries on top of the stored tables.
 
     ``until`` stops after that table has been stored (a partial run).
+    ``order_model`` is the order fact's present definition; the stored table
+    takes on its columns.
     """
     configure(spark)
     s = stage(feeds)
@@ -227,7 +232,7 @@ def load_incremental(spark: SparkSession, feeds: RawFeeds, store: TableStore,
         ("dim_item_history", lambda: load_dim_item_history(store, s)),
         ("dim_promo", lambda: load_dim_promo(store, s, as_of)),
         ("dim_item", lambda: load_dim_item(store)),
-        ("fct_purchases", lambda: load_fct_purchases(store, s)),
+        ("fct_purchases", lambda: load_fct_purchases(store, s, order_model)),
         ("fct_purchases_items", lambda: load_fct_purchases_items(store, s)),
         ("rep_category_performance", lambda: load_report(store, "rep_category_performance")),
         ("rep_item_performance", lambda: load_report(store, "rep_item_performance")),
@@ -239,6 +244,29 @@ def load_incremental(spark: SparkSession, feeds: RawFeeds, store: TableStore,
     return store
 
 
+def corrected_feeds(first: RawFeeds, second: RawFeeds) -> RawFeeds:
+    """Both deliveries appended, with one row per order: the later delivery's where both have it."""
+    return RawFeeds(first.item_logs.unionByName(second.item_logs), first.promotions.unionByName(second.promotions),
+                    merge_by_key(first.purchase_logs, second.purchase_logs, "purchase_key"))
+
+
+def daily_changes(before: TableStore, after: TableStore) -> DataFrame:
+    """Orders, recorded totals and line revenue of each order day in two stores, side by side."""
+    sides = []
+    for side, store in (("before", before), ("after", after)):
+        orders = store.read("fct_purchases").select(
+            "time_order_received_utc", F.lit(1).alias("orders"), micros("total_basket_value").alias("recorded"), F.lit(0).alias("revenue"))
+        lines = store.read("fct_purchases_items").select(
+            "time_order_received_utc", F.lit(0).alias("orders"), F.lit(0).alias("recorded"),
+            (F.col("quantity") * micros("item_price_at_purchase")).alias("revenue"))
+        sides.append(orders.unionByName(lines).withColumn("side", F.lit(side)))
+    found = [F.coalesce(F.sum(F.when(F.col("side") == side, F.col(c))), F.lit(0)).alias(f"{c}_{side}")
+             for c in ("orders", "recorded", "revenue") for side in ("before", "after")]
+    days = sides[0].unionByName(sides[1]).groupBy(F.to_date("time_order_received_utc").alias("order_date")).agg(*found)
+    return days.select("order_date", *(F.col(c) if c.startswith("orders") else round_micros(F.col(c), 2).alias(c)
+                                       for c in days.columns[1:]))
+
+
 def table_row_counts(spark: SparkSession, store: TableStore, names: list[str] = TABLES) -> DataFrame:
     """One row per stored table with its row count, as one job."""
     parts = [store.read(n).agg(F.count(F.lit(1)).alias("row_count"))
