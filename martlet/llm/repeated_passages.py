@@ -114,8 +114,8 @@ def remove_repeats(docs: DataFrame, segment: Callable[[str], list[str]], windows
     place = F.struct("doc_id", "text_hash", "first")
     # Counted and reduced to the first place within each map task before the shuffle.
     # Stored, so that the join below shuffles both sides itself and can split a very common window.
-    repeated = stored(found.groupBy("window").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-                      .filter("origin < latest").select("window", "origin"))
+    repeated = stored(found.groupBy("window").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
+                      .filter("n > 1").select("window", "origin"))
     later = found.join(repeated, "window").filter(place > F.col("origin"))
     cuts = (later.groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
             .agg(F.collect_set(F.struct("first", "last")).alias("__cuts")))
