@@ -16,6 +16,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,16 +72,40 @@ def line_windows(segments: list[str], lines: int = 3) -> list[tuple[int, int, st
 
 
 def sentence_windows(segments: list[str], sentences: int = 2, least_words: int = 16) -> list[tuple[int, int, str]]:
-    """From each sentence on, the shortest run of two or more sentences with at least 16 words."""
+    """From each sentence on and up to each sentence, the shortest run of two or more sentences with at least 16 words.
+
+    So the runs within a repeated passage reach from its first sentence to its last.
+    """
     words = [x.split() for x in segments]
+    n = len(words)
     sizes = np.cumsum([0, *map(len, words)])
-    ends = np.maximum(np.searchsorted(sizes, sizes[:-1] + least_words), np.arange(len(words)) + sentences)
+    ends = np.maximum(np.searchsorted(sizes, sizes[:-1] + least_words), np.arange(n) + sentences)
+    starts = np.minimum(np.searchsorted(sizes, sizes - least_words, "right") - 1, np.arange(n + 1) - sentences)
+    # Where a run from some sentence on ends, the shortest run up to there is one of those.
+    starts[ends[ends <= n]] = -1
     texts = [" ".join(x) for x in words]
-    return [(i, end - 1, " ".join(texts[i:end])) for i, end in enumerate(ends.tolist()) if end <= len(words) and words[i]]
+    runs = [*enumerate(ends.tolist()), *((start, end) for end, start in enumerate(starts.tolist()) if start >= 0)]
+    return [(i, end - 1, " ".join(texts[i:end])) for i, end in runs if end <= n and words[i]]
+
 
+def _bits(hashes: DataFrame) -> np.ndarray:
+    """A bitmap in which the bit of each hash, its value modulo the number of bits, is set; at most 16 MB."""
+    size = 1 << min(27, max(20, (16 * hashes.count()).bit_length()))
+    place = F.pmod("window", F.lit(size))
+    rows = (hashes.groupBy(F.shiftright(place, 15).alias("part"))
+            .agg(F.bitmap_construct_agg(F.pmod(place, F.lit(1 << 15))).alias("bits")).collect())
+    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
 
-def _occurrences(docs: DataFrame, segment: Callable[[str], list[str]], windows: Windows) -> DataFrame:
-    """One row per window: its hash, its document (id and hash of the text), first and last segment."""
+
+def _occurrences(docs: DataFrame, segment: Callable[[str], list[str]], windows: Windows,
+                 among: Broadcast[np.ndarray] | None = None) -> DataFrame:
+    """One row per window: its hash, its document (id and hash of the text), first and last segment.
+
+    With ``among``, windows whose bit isn't set in it are left out.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +115,14 @@ def _occurrences(docs: DataFrame, segment: Callable[[str], list[str]], windows:
                 found = [(row, *w) for row, text in enumerate(part.column(2)) for w in windows(segment(text.as_py() or ""))]
                 rows, first, last, content = zip(*found) if found else ((), (), (), ())
                 hashes = np.fromiter((xxhash.xxh64_intdigest(x) for x in content), np.uint64, len(content)).astype(np.int64)
+                places = [np.array(x, np.int64) for x in (rows, first, last)]
+                if among is not None:
+                    bit = hashes & (8 * len(among.value) - 1)
+                    wanted = (among.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+                    hashes, places = hashes[wanted], [x[wanted] for x in places]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), *(part.column(i).take(pa.array(rows, pa.int64())) for i in (0, 1)),
-                     pa.array(first, pa.int32()), pa.array(last, pa.int32())],
+                    [pa.array(hashes), *(part.column(i).take(pa.array(places[0])) for i in (0, 1)),
+                     *(pa.array(x.astype(np.int32)) for x in places[1:])],
                     names=["window", "doc_id", "text_hash", "first", "last"])
 
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -116,7 +146,9 @@ def remove_repeats(docs: DataFrame, segment: Callable[[str], list[str]], windows
     # Stored, so that the join below shuffles both sides itself and can split a very common window.
     repeated = stored(found.groupBy("window").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
                       .filter("n > 1").select("window", "origin"))
-    later = found.join(repeated, "window").filter(place > F.col("origin"))
+    # Of the other windows, few reach the shuffle of the join.
+    among = docs.sparkSession.sparkContext.broadcast(_bits(repeated))
+    later = _occurrences(keyed, segment, windows, among).join(repeated, "window").filter(place > F.col("origin"))
     cuts = (later.groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
             .agg(F.collect_set(F.struct("first", "last")).alias("__cuts")))
     joined = docs.join(cuts, (F.xxhash64(text) == F.col("__hash")) & F.col(doc_id).eqNullSafe(F.col("__id")), "left").drop("__id", "__hash")

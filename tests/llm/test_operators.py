@@ -150,6 +150,19 @@ def test_repeated_passages_are_removed_after_their_first_place(spark, remove, se
     assert remove(frame.limit(0)).count() == 0
 
 
+def test_copies_that_end_in_short_sentences_are_removed_to_their_end(spark):
+    """Made-up words; the copies stand alone and before other text, and their last sentences have few words."""
+    pick = random.Random(9)
+
+    def sentence(n):
+        return " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(n)) + ". "
+    passage = "".join(map(sentence, (12, 9, 15, 18, 3, 2, 4)))
+    after = sentence(14) + sentence(17)
+    rows = [(0, passage), (1, passage), (2, passage + after), (3, sentence(19) + passage)]
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeated_sentences(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {0: passage, 1: "", 2: after, 3: rows[3][1].removesuffix(passage)}
+
+
 def test_passages_within_long_sentences_are_removed(spark):
     """Made-up words; the passage has no full stop and stands in the middle of other sentences."""
     pick = random.Random(4)
