@@ -33,6 +33,8 @@ FRAME_NAMES = {
     "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
 MAIN = {"article", "main"}
+# Elements whose names describe the page or the kind of article, such as "no-sidebar", and don't mark a part of the frame.
+UNJUDGED = MAIN | {"html", "body"}
 # Elements that start a line of their own.
 BLOCKS = FRAME | MAIN | {
     "address", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
@@ -43,16 +45,22 @@ VOID = {"hr"}
 UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th"}
 
 FRAME_LINE, OTHER_LINE, MAIN_LINE = 0, 1, 2
+# The kind of an article's text while a page is read, plus the number of elements around it that are named like frame.
+_ARTICLE = 3
 
 
 def text_lines(html: str) -> list[tuple[str, int]]:
     """The text of each block in page order with its kind: frame, other or main.
 
     Character references are decoded and white space in a line is one blank.
+    An article within elements that only their names mark as frame is main text,
+    unless others are within fewer: a layout can be called "with-sidebar", but
+    comments and teasers beside the article can be articles too.
     """
     lines: list[tuple[str, int]] = []
     run: list[str] = []
-    opened: list[tuple[str, int]] = []  # open blocks and the kind of their text
+    # Open blocks, the kind of their text and how many blocks named like frame they are in; None within an element for frame.
+    opened: list[tuple[str, int, int | None]] = []
     at = 0
 
     def end_line() -> None:
@@ -80,15 +88,20 @@ def text_lines(html: str) -> list[tuple[str, int]]:
             elif name not in VOID:
                 if opened and opened[-1][0] in UNCLOSED and (opened[-1][0] in ("p", name)):
                     opened.pop()
-                kind = opened[-1][1] if opened else OTHER_LINE
-                names = set(re.findall(r"[a-z0-9]+", " ".join("".join(x) for x in _NAMES.findall(attributes)).lower())) if attributes else ()
-                if kind != FRAME_LINE:
-                    framed = (name in FRAME and not (name == "header" and kind == MAIN_LINE)) or not FRAME_NAMES.isdisjoint(names)
-                    kind = FRAME_LINE if framed else MAIN_LINE if name in MAIN else kind
-                opened.append((name, kind))
+                _, kind, named = opened[-1] if opened else ("", OTHER_LINE, 0)
+                if named is not None:
+                    if name in MAIN:
+                        kind = _ARTICLE + named if name == "article" or named else max(kind, MAIN_LINE)
+                    elif name in FRAME and not (name == "header" and kind >= MAIN_LINE):
+                        kind, named = FRAME_LINE, None
+                    elif attributes and name not in UNJUDGED and not FRAME_NAMES.isdisjoint(
+                            re.findall(r"[a-z0-9]+", " ".join("".join(x) for x in _NAMES.findall(attributes)).lower())):
+                        kind, named = FRAME_LINE, named + 1
+                opened.append((name, kind, named))
     run.append(html[at:])
     end_line()
-    return lines
+    article = min((kind for _, kind in lines if kind >= _ARTICLE), default=_ARTICLE)
+    return [(line, kind if kind < _ARTICLE else MAIN_LINE if kind == article else FRAME_LINE) for line, kind in lines]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:

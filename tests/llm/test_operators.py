@@ -107,6 +107,18 @@ def test_page_text_without_frame_and_shared_lines(spark):
     assert extraction.extract_main_text(empty).count() == 0
 
 
+def test_names_of_pages_and_layouts_leave_the_article():
+    """Made-up pages."""
+    def main(html):
+        return [line for line, kind in extraction.text_lines(html) if kind == extraction.MAIN_LINE]
+    story = "<article class='post comment-open'><h1>Title</h1><p>Story</p><div class='share'>Share</div></article>"
+    comments = "<div class='comments'>Comments<article class='comment'>First!</article></div>"
+    assert main(story) == main(f"<body class='no-sidebar'>{story}</body>") == ["Title", "Story"]
+    assert main(f"<div class='content-sidebar-wrap'>Home<main>{story}</main></div>") == ["Title", "Story"]
+    assert main(f"<main>{story}{comments}</main>") == main(f"<div id='with-menu'>{story}{comments}</div>") == ["Title", "Story"]
+    assert main(f"<aside>{story}</aside>") == []
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     pick = random.Random(5)
     for _ in range(300):
