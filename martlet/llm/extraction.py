@@ -11,6 +11,8 @@ parts never count as main text, and lines in an article always do.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -148,30 +150,57 @@ def main_text(lines: list[dict], neighbour: list[dict] | None) -> str:
                      if x["kind"] == MAIN_LINE or x["kind"] == OTHER_LINE and not marked and i not in shared)
 
 
+def _borders(pages: DataFrame, hosts: list[str], group_rows: int, sampled: int = 64) -> dict[str, list[str]]:
+    """For each host the keys of pages that end a range of about ``group_rows`` pages, from a sample chosen by hash."""
+    one_in = max(1, group_rows // sampled)
+    rows = (pages.join(F.broadcast(pages.sparkSession.createDataFrame([(x,) for x in hosts], "host string")), "host")
+            .filter(F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0).select("host", "key").distinct().collect())
+    keys = defaultdict(list)
+    for row in rows:
+        keys[row.host].append(row.key)
+    step = max(2, group_rows // one_in)
+    # No range has fewer than two pages, the last neither.
+    return {host: sorted(found)[step - 1:-2:step] for host, found in keys.items()}
+
+
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
                       group_rows: int = 1000) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of each page; an empty text if it has none.
 
     Pages are compared with the one before them in the order of URL paths within
     their host, the first with the second. A host with a large share of all
-    pages is split by hash into groups that are compared each for itself. A null
-    html is empty; null URLs are one host. Repeated rows are pages like others.
+    pages is split into ranges of that order; the last page of each range is also
+    read with the next, so that every page meets the one before it. A null html is
+    empty; null URLs are one host. Repeated rows are pages like others.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
     path = F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
     pages = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"),
-                         host.alias("host"), path.alias("path"))
+                         host.alias("host"), path.alias("path"),
+                         F.concat_ws("\0", path, F.coalesce(url, F.lit("")), F.col(page_id).cast("string")).alias("key"))
     # Only hosts with over a thousandth of all pages are split: at most a thousand.
-    total = pages.count()
-    large = [(r.host, -(-r.n // max(group_rows, total // 1000))) for r in
-             pages.groupBy("host").agg(F.count("*").alias("n")).filter(F.col("n") > max(group_rows, total // 1000)).collect()]
-    parts = pages.sparkSession.createDataFrame(large, "host string, parts long")
+    group_rows = max(group_rows, pages.count() // 1000)
+    large = [r.host for r in pages.groupBy("host").agg(F.count("*").alias("n")).filter(F.col("n") > group_rows).collect()]
+    borders = _borders(pages, large, group_rows) if large else {}
+    hosts_at, keys_at, html_at = map(pages.columns.index, ("host", "key", "html"))
 
     def read():
-        return lambda batch: [[[{"line": x, "kind": k} for x, k in text_lines(html.as_py() or "")] for html in batch.column(2)]]
+        def each(batch: pa.RecordBatch) -> list:
+            lines = [[{"line": x, "kind": k} for x, k in text_lines(html.as_py() or "")] for html in batch.column(html_at)]
+            parts = []
+            for host, key in zip(batch.column(hosts_at).to_pylist(), batch.column(keys_at).to_pylist(), strict=True):
+                ends = borders.get(host, ())
+                part = bisect_left(ends, key)
+                parts.append([part, part + 1] if part < len(ends) and ends[part] == key else [part])
+            return [lines, parts]
+
+        return each
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by group and path; the first page of a group waits for its second."""
+        """Rows come sorted by group and path; the first page of a group waits for its second.
+
+        A page borrowed from the range before comes first and is only compared with.
+        """
         previous, waiting = None, None
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -182,11 +211,12 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
                         if waiting:
                             done.append((waiting, main_text(waiting["lines"], row["lines"])))
                             waiting = None
-                        done.append((row, main_text(row["lines"], previous["lines"])))
+                        if not row["borrowed"]:
+                            done.append((row, main_text(row["lines"], previous["lines"])))
                     else:
                         if waiting:
                             done.append((waiting, main_text(waiting["lines"], None)))
-                        waiting = row
+                        waiting = None if row["borrowed"] else row
                     previous = row
                 yield result(done, batch)
         if waiting:
@@ -200,8 +230,8 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
             [pa.array([r["page_id"] for r, _ in done], to_arrow_type(id_type)), pa.array([r["url"] for r, _ in done], pa.string()),
              pa.array([t for _, t in done], pa.string())], names=["page_id", "url", "text"])
 
-    lined = with_batch_columns(pages, "lines array<struct<line:string,kind:int>>", read).drop("html")
-    grouped = (lined.join(F.broadcast(parts), "host", "left")
-               .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))).drop("parts"))
-    return (grouped.repartition("host", "part").sortWithinPartitions("host", "part", "path", "url", "page_id")
+    lined = with_batch_columns(pages, "lines array<struct<line:string,kind:int>>, parts array<int>", read)
+    grouped = (lined.select("page_id", "url", "host", "path", "lines", F.posexplode("parts").alias("borrowed", "part"))
+               .withColumn("borrowed", F.col("borrowed") > 0))
+    return (grouped.repartition("host", "part").sortWithinPartitions("host", "part", F.desc("borrowed"), "path", "url", "page_id")
             .mapInArrow(compare, f"page_id {id_type.simpleString()}, url string, text string"))

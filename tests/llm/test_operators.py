@@ -107,6 +107,15 @@ def test_page_text_without_frame_and_shared_lines(spark):
     assert extraction.extract_main_text(empty).count() == 0
 
 
+def test_pages_of_large_hosts_meet_their_neighbour(spark):
+    """Made-up pages of one host; each section of four pages has a line of its own that isn't part of the text."""
+    rows = [(i, f"http://a.com/{i // 4:03}/{i % 4}", f"<p>Shop<p>Section {i // 4}<p>Story {i}") for i in range(400)]
+    frame = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(5)
+    whole, split = ({r.page_id: r.text for r in extraction.extract_main_text(frame, group_rows=n).collect()} for n in (1000, 20))
+    assert whole == split and len(split) == 400
+    assert all(split[i] == f"Story {i}" for i in range(400) if i % 4)
+
+
 def test_names_of_pages_and_layouts_leave_the_article():
     """Made-up pages."""
     def main(html):
