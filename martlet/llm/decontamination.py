@@ -4,21 +4,32 @@ All runs of ten words of the items are searched for at once. A table says for
 each pair of neighbouring words how far it lies from the end of any run that
 contains it; the search reads the pair at its current position and jumps that
 far, nine words at a time in text that shares nothing with the items. Where the
-distance is zero, the runs that end in this pair are compared word by word.
+distance is zero, the ten words up to there are looked up among the runs.
+
+Pairs and runs are kept as hashes in flat arrays, of 32 and 128 bits. Pairs with
+one hash share the smaller distance, which costs a look-up and misses nothing.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.batches import utf8, with_batch_columns
+from martlet.llm.batches import stored, utf8, with_batch_columns
 
-SLICE_BYTES = 32 << 20
+# The most that the tables of one pass over the documents take.
+SLICE_BYTES = 128 << 20
+# What a run takes in them besides its item's id: its hash, its item's number and place, and its share of the distances.
+RUN_BYTES = 16 + 8 + 32
 
 # Digits, letters (made lower case) and everything beyond ASCII belong to words.
 _FOLD = bytes(i + 32 if 65 <= i <= 90 else i if 48 <= i <= 57 or 97 <= i <= 122 or i > 127 else 32 for i in range(256))
@@ -28,62 +39,81 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
+def _pair(words: list[bytes], end: int, block: int) -> int:
+    return crc32(words[end - 1], crc32(words[end - 2]) if block == 2 else 0)
+
+
+def _run(words: list[bytes]) -> bytes:
+    return xxhash.xxh3_128_digest(b" ".join(words))
+
+
 class RunSearch:
-    """Search for word runs of one length."""
+    """Search for word runs of one length, given the hash, the pairs and the item of each."""
 
-    def __init__(self, length: int, runs: dict[tuple[bytes, ...], set[str]]):
+    def __init__(self, length: int, runs: np.ndarray, pairs: np.ndarray, items: pa.Array):
         self.length = length
         self.block = min(2, length)
-        self.shift: dict = {}
-        self.ending: dict = defaultdict(list)
-        for run, items in runs.items():
-            for end in range(self.block, length + 1):
-                block = self._block(run, end)
-                self.shift[block] = min(self.shift.get(block, length), length - end)
-            self.ending[self._block(run, length)].append((list(run), items))
         self.furthest = length - self.block + 1
-
-    def _block(self, words, end: int):
-        return words[end - 1] if self.block == 1 else (words[end - 2], words[end - 1])
+        self.mask = (1 << max(10, (16 * len(runs) - 1).bit_length())) - 1
+        ahead = np.full(self.mask + 1, min(self.furthest, 255), np.uint8)
+        for at in range(pairs.shape[1]):  # the smallest distance comes last and stays
+            distance = pairs.shape[1] - 1 - at
+            if distance < 255:
+                ahead[pairs[:, at] & self.mask] = distance
+        self.ahead = ahead.tobytes()
+        order = np.lexsort((runs[:, 1], runs[:, 0]))
+        self.low, self.high = (array("Q", runs[order, i].tobytes()) for i in (0, 1))
+        coded = items.dictionary_encode()
+        self.items, self.item_at = coded.dictionary, array("i", coded.indices.to_numpy()[order].astype(np.int32).tobytes())
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """The start of each occurrence and the items that have this run."""
-        end, length, shift, furthest, single = self.length, self.length, self.shift.get, self.furthest, self.block == 1
+        end, length, block, mask, distances, low = self.length, self.length, self.block, self.mask, self.ahead, self.low
         while end <= len(words):
-            block = words[end - 1] if single else (words[end - 2], words[end - 1])
-            ahead = shift(block, furthest)
+            ahead = distances[_pair(words, end, block) & mask]
             if not ahead:
-                for run, items in self.ending[block]:
-                    if words[end - length:end] == run:
-                        yield end - length, items
-                        break
+                run = _run(words[end - length:end])
+                first, second = int.from_bytes(run[:8], "little"), int.from_bytes(run[8:], "little")
+                at, items = bisect_left(low, first), set()
+                while at < len(low) and low[at] == first:
+                    if self.high[at] == second:
+                        items.add(self.items[self.item_at[at]].as_py())
+                    at += 1
+                if items:
+                    yield end - length, items
                 ahead = 1
             end += ahead
 
 
-def searches(items: list[tuple[str, str | None]], run_length: int) -> list[RunSearch]:
+def item_runs(items: DataFrame, run_length: int) -> DataFrame:
+    """One row for each distinct run of each item (id, text): its length, hash and the hashes of its pairs."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
+                words = words_of(text)
+                length = min(run_length, len(words))
+                block = min(2, length)
+                pairs = np.array([_pair(words, end, block) for end in range(block, len(words) + 1)] if words else [], "<u4")
+                for at in range(0, len(words) - length + 1 if words else 0, 10_000):
+                    starts = range(at, min(at + 10_000, len(words) - length + 1))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([item or ""] * len(starts), pa.string()), pa.array([length] * len(starts), pa.int32()),
+                         pa.array([_run(words[i:i + length]) for i in starts], pa.binary()),
+                         pa.array([pairs[i:i + length - block + 1].tobytes() for i in starts], pa.binary())],
+                        names=["item", "length", "run", "pairs"])
+
+    return items.mapInArrow(runs, "item string, length int, run binary, pairs binary").distinct()
+
+
+def searches(runs: pa.Table) -> list[RunSearch]:
     """One search for the full run length and one for each length of shorter items."""
-    runs: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        words = words_of((text or "").encode())
-        length = min(run_length, len(words))
-        for i in range(len(words) - length + 1 if words else 0):
-            runs[length][tuple(words[i:i + length])].add(item)
-    return [RunSearch(length, found) for length, found in sorted(runs.items())]
-
-
-def _slices(benchmark: DataFrame) -> Iterator[list[tuple[str, str | None]]]:
-    """The items in portions small enough to send to every worker; one empty portion if there are none."""
-    portion: list[tuple[str, str | None]] = []
-    size, any_yet = 0, False
-    for item, text in benchmark.toLocalIterator():
-        portion.append((item or "", text))
-        size += len(text or "")
-        if size >= SLICE_BYTES:
-            yield portion
-            portion, size, any_yet = [], 0, True
-    if portion or not any_yet:
-        yield portion
+    made = []
+    for length in sorted(set(runs.column("length").to_pylist())):
+        own = runs.filter(pc.equal(runs.column("length"), length))
+        run, pairs = (np.frombuffer(b"".join(own.column(c).to_pylist()), kind).reshape(len(own), -1) for c, kind in (("run", "<u8"), ("pairs", "<u4")))
+        made.append(RunSearch(length, run, pairs, pa.array(own.column("item").to_pylist(), pa.string())))
+    return made
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, run_length: int = 10, text: str = "text",
@@ -97,14 +127,21 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, run_length: int =
     without words, null texts among them, have no hits. Rows and other columns
     stay; input columns named like an added one are replaced.
 
-    The items are sent to the workers in portions of bounded size, one pass
-    over the documents for each, so a benchmark of any size is searched whole.
+    The runs are made in Spark tasks and sent to the workers in portions whose
+    tables have a bounded size, one pass over the documents for each, so a
+    benchmark of any size is searched whole. Between passes the documents are
+    stored, so that one portion at a time is in memory.
     """
-    items = benchmark.select(F.col(item_id).cast("string"), F.col(item_text))
+    runs = stored(item_runs(benchmark.select(F.col(item_id).cast("string"), F.col(item_text)), run_length))
+    n, size = runs.agg(F.count("*"), F.sum(F.octet_length("item") + RUN_BYTES)).first()
+    portions = max(1, min(n, -(-(size or 0) // SLICE_BYTES)))
     added = "n_words long, n_hit long, items array<string>, contaminated boolean, hit_words array<int>"
     marked = docs.withColumn("hit_words", F.lit(None).cast("array<int>")).withColumn("items", F.lit(None).cast("array<string>"))
-    for portion in _slices(items):
-        shared = docs.sparkSession.sparkContext.broadcast(searches(portion, run_length))
+    for i in range(portions):
+        if i:
+            marked = stored(marked)
+        portion = runs.filter(F.pmod(F.xxhash64("run", "item"), F.lit(portions)) == i).toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast(searches(portion))
         at, hits_at, items_at = map(marked.columns.index, (text, "hit_words", "items"))
 
         def compute(shared=shared, at=at, hits_at=hits_at, items_at=items_at):

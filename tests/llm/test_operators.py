@@ -1,6 +1,7 @@
 """Corpus operators against plain Python on small made-up rows, odd ones included."""
 
 import os
+import pickle
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -332,6 +333,17 @@ def test_passages_of_items_are_found_whole(spark, docs, none, monkeypatch):
     assert not decontamination.mark_contamination(frame, bench.limit(0)).filter("contaminated").count()
 
 
+def test_tables_of_a_large_benchmark_stay_small(spark):
+    """Made-up words; a table may take no more than its portion is planned with."""
+    pick = random.Random(10)
+    texts = [" ".join(f"w{pick.randint(0, 5000)}" for _ in range(1000)) for _ in range(20)]
+    runs = decontamination.item_runs(spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, text string"), 10)
+    search, = decontamination.searches(runs.toArrow())
+    assert len(pickle.dumps(search)) < runs.count() * (decontamination.RUN_BYTES + 2)
+    words = decontamination.words_of(texts[7].encode())
+    assert list(search.find(words)) == [(i, {"7"}) for i in range(991)]
+
+
 def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     import corpus_pipeline
     pick = random.Random(8)
