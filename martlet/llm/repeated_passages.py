@@ -10,6 +10,7 @@ in the order of ids and positions, stays, so no passage is lost altogether.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from zlib import crc32
 
@@ -25,11 +26,18 @@ from martlet.llm.batches import stored, with_batch_columns
 # The windows of a text: (first segment, last segment, content).
 Windows = Callable[[list[str]], list[tuple[int, int, str]]]
 
-_SENTENCE = re.compile(r"[^.!?\n]*[.!?]*\s*")
-_CLAUSE = re.compile(r"[^,;:]*[,;:]*\s*")
-_WORD = re.compile(r"\s*\S+\s*")
+_SENTENCE = re.compile(r"[^.!?。！？｡\n]*[.!?。！？｡]*\s*")
+_CLAUSE = re.compile(r"[^,;:，、；：､]*[,;:，、；：､]*\s*")
 LONG_SENTENCE = 20
 
+# Scripts without blanks between words: Thai to Burmese, Khmer, Chinese and Japanese with their punctuation.
+_UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3001-\u312f\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
+# Vowel signs and the like, which stay with the character before them.
+_MARKS = "".join(chr(i) for i in (*range(0xe00, 0x10a0), *range(0x1780, 0x1800), 0x3099, 0x309a) if unicodedata.category(chr(i))[0] == "M")
+_CHARACTER = re.compile(f"[{_UNSPACED}][{_MARKS}]*")
+# A word or, in those scripts, a character.
+_WORD = re.compile(rf"\s*(?:[{_UNSPACED}][{_MARKS}]*|[^\s{_UNSPACED}]+)\s*")
+
 
 def lines(text: str) -> list[str]:
     """The lines, each with its line feed."""
@@ -37,6 +45,17 @@ def lines(text: str) -> list[str]:
     return [x + "\n" for x in ended] + [last] * bool(last)
 
 
+def _half_words(text: str, words: int) -> int:
+    """Twice the number of words, of which ``words`` are separated by blanks; a character of a script without blanks is half a word."""
+    if text.isascii() or not (characters := len(_CHARACTER.findall(text))):
+        return 2 * words
+    return 2 * len(_WORD.findall(text)) - characters
+
+
+def _is_long(text: str) -> bool:
+    return _half_words(text, text.count(" ")) > 2 * LONG_SENTENCE
+
+
 def _pieces(words: str) -> list[str]:
     """Cut after about every eighth word, chosen by the word itself and so alike in every text."""
     pieces = [""]
@@ -48,19 +67,20 @@ def _pieces(words: str) -> list[str]:
 
 
 def sentences(text: str) -> list[str]:
-    """Segments that end with ., ! or ? or a line break, each with the white space after it.
+    """Segments that end with ., ! or ?, their full-width forms or a line break, each with the white space after it.
 
     Sentences of over ``LONG_SENTENCE`` blanks are cut at commas, semicolons and
     colons, and what is still as long is cut between words. So a passage that
     begins or ends within long sentences still has whole segments of its own.
+    In scripts without blanks between words, two characters count as a word.
     """
     found: list[str] = []
     for sentence in _SENTENCE.findall(text):
-        if sentence.count(" ") <= LONG_SENTENCE:
+        if not _is_long(sentence):
             found.append(sentence)
             continue
         for clause in _CLAUSE.findall(sentence):
-            found += [clause] if clause.count(" ") <= LONG_SENTENCE or clause.isspace() else _pieces(clause)
+            found += [clause] if not _is_long(clause) or clause.isspace() else _pieces(clause)
     return [x for x in found if x]
 
 
@@ -78,9 +98,9 @@ def sentence_windows(segments: list[str], sentences: int = 2, least_words: int =
     """
     words = [x.split() for x in segments]
     n = len(words)
-    sizes = np.cumsum([0, *map(len, words)])
-    ends = np.maximum(np.searchsorted(sizes, sizes[:-1] + least_words), np.arange(n) + sentences)
-    starts = np.minimum(np.searchsorted(sizes, sizes - least_words, "right") - 1, np.arange(n + 1) - sentences)
+    sizes = np.cumsum([0, *(_half_words(x, len(w)) for x, w in zip(segments, words, strict=True))])
+    ends = np.maximum(np.searchsorted(sizes, sizes[:-1] + 2 * least_words), np.arange(n) + sentences)
+    starts = np.minimum(np.searchsorted(sizes, sizes - 2 * least_words, "right") - 1, np.arange(n + 1) - sentences)
     # Where a run from some sentence on ends, the shortest run up to there is one of those.
     starts[ends[ends <= n]] = -1
     texts = [" ".join(x) for x in words]

@@ -185,6 +185,21 @@ def test_copies_that_end_in_short_sentences_are_removed_to_their_end(spark):
     assert got == {0: passage, 1: "", 2: after, 3: rows[3][1].removesuffix(passage)}
 
 
+def test_copies_in_scripts_without_blanks_are_removed(spark):
+    """Made-up Chinese and Thai characters, the latter without any punctuation."""
+    pick = random.Random(11)
+
+    def text(characters, n):
+        return "".join(pick.choices(characters, k=n))
+    han, thai = "".join(map(chr, range(0x4e00, 0x4f00))), "กขคงจฉชซญดตถทนบปผพฟมยรลวสหอ" + "ะาเแโ"
+    article = "。".join(text(han, n) for n in (14, 22, 9, 18, 5)) + "。"
+    phrase = text(thai, 300)
+    rows = [(0, article), (1, article), (2, text(han, 30) + "！" + article), (3, phrase), (4, phrase), (5, "谢谢。再见。"), (6, "谢谢。再见。")]
+    assert all("".join(repeated_passages.sentences(t)) == t for _, t in rows)
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeated_sentences(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {**dict(rows), 1: "", 2: rows[2][1].removesuffix(article), 4: ""}
+
+
 def test_passages_within_long_sentences_are_removed(spark):
     """Made-up words; the passage has no full stop and stands in the middle of other sentences."""
     pick = random.Random(4)
