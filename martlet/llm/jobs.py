@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm import (decontamination, extraction, near_duplicates, packing, quality, repeated_passages, sharding,
-                         token_counts, url_rules)
+                         token_counts, url_rules, whitening)
 
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 END_OF_DOCUMENT = 2
@@ -82,3 +82,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     marked = decontamination.mark_contamination(docs, _table(spark, folder, "benchmark"), run_length=10)
     return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding along the 32 axes of greatest variance, every axis scaled to variance one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whitening.whole_number_vector("embedding", 64, 1_000_000).alias("x"))
+    fit = whitening.fit_whitening(vectors, "x", components=32)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    placed = fit.apply(vectors, "x").select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*map(F.lit, fit.explained.tolist())).cast("array<double>")
+    return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+                         explained[F.col("at")].alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
