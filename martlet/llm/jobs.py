@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import (decontamination, extraction, near_duplicates, packing, quality, repeated_passages, sharding,
-                         token_counts, url_rules, whitening)
+from martlet.llm import (decontamination, extraction, languages, near_duplicates, packing, quality, repeated_passages,
+                         sharding, token_counts, url_rules, whitening)
 
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 END_OF_DOCUMENT = 2
@@ -94,3 +94,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     explained = F.array(*map(F.lit, fit.explained.tolist())).cast("array<double>")
     return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
                          explained[F.col("at")].alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from the labels of two thirds of them; the others show how well it works."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    learnt = languages.learn_languages(docs.filter(~F.coalesce(held_out, F.lit(False))))
+    found = languages.identify_languages(docs.select("doc_id", "text"), learnt)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
