@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm import (decontamination, extraction, languages, near_duplicates, packing, quality, repeated_passages,
-                         sharding, token_counts, url_rules, whitening)
+                         search, sharding, token_counts, url_rules, whitening)
+from martlet.session import shared_root
 
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 END_OF_DOCUMENT = 2
@@ -103,3 +105,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     learnt = languages.learn_languages(docs.filter(~F.coalesce(held_out, F.lit(False))))
     found = languages.identify_languages(docs.select("doc_id", "text"), learnt)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to review what the corpus has on its subject."""
+    index = search.build_index(_table(spark, folder, "documents"), f"{shared_root(spark)}/search-{uuid.uuid4().hex}")
+    return search.search(index, _table(spark, folder, "benchmark"))
