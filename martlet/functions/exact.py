@@ -51,7 +51,8 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     # floor(x / y) without a rounded decimal division: (x - x mod y) / y is exact.
     q = ((x - F.pmod(x, y)) / y).cast("long")
     sign = F.signum(n) * F.signum(d)
-    return F.when(d != 0, sign * q.cast("double") / F.lit(float(10**places)))
+    # Adding zero turns the -0.0 of a small negative value into 0.0.
+    return F.when(d != 0, sign * q.cast("double") / F.lit(float(10**places)) + F.lit(0.0))
 
 
 def round_micros(total_micros: Column, places: int = 2) -> Column:

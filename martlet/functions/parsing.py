@@ -23,8 +23,8 @@ BASKET_SCHEMA = "array<struct<item_count:string,item_key:string>>"
 
 UNKNOWN_BRAND = "unknown_brand"
 
-# A full date and time with 0, 3 or 6 fraction digits, in UTC.
-UTC_TIME_FORM = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{3}(\d{3})?)? ?Z$"
+# A full date and time with up to 6 fraction digits, in UTC.
+UTC_TIME_FORM = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})? ?Z$"
 
 
 def utc_time(col: Column | str, what: str) -> Column:

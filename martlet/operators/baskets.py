@@ -53,17 +53,21 @@ def joined_keys(keys: Column) -> Column:
     return F.when(F.size(keys) > 0, F.array_join(keys, ","))
 
 
-def pair_counts(lines: DataFrame, group: str, item: str) -> DataFrame:
+def pair_counts(lines: DataFrame, group: str, item: str, block: int = 64) -> DataFrame:
     """For every group, each pair of rows a, b with a.item < b.item counts once.
 
-    Pairs are generated inside each group after one shuffle by group (baskets
-    are small), then counted with map-side partial aggregation, so no self-join
-    and no hot pair overloads a task.
+    One shuffle by group brings its items together. Sorted and cut into blocks,
+    each block is paired with itself and the later ones, so a row never holds
+    more than ``block`` squared pairs, however large a group is. Pairs are
+    counted with map-side partial aggregation: no self-join, and no hot pair
+    overloads a task.
     """
-    baskets = lines.where(F.col(item).isNotNull()).groupBy(group).agg(
-        F.collect_list(item).alias("_items"))
-    pairs = baskets.select(F.explode(F.flatten(F.transform(
-        F.col("_items"),
-        lambda a: F.transform(F.filter(F.col("_items"), lambda b: b > a),
-                              lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("_p"))
+    items = F.sort_array(F.collect_list(item))
+    starts = F.sequence(F.lit(1), F.size("_items"), F.lit(block))
+    baskets = (lines.where(F.col(item).isNotNull()).groupBy(group).agg(items.alias("_items")).where("size(_items) > 1")
+               .select(F.transform(starts, lambda at: F.slice("_items", at, block)).alias("_blocks")))
+    left = baskets.select("_blocks", F.posexplode("_blocks").alias("_at", "_left"))
+    both = left.select("_left", F.explode(F.slice("_blocks", F.col("_at") + 1, F.size("_blocks"))).alias("_right"))
+    pairs = both.select(F.explode(F.flatten(F.transform(
+        "_left", lambda a: F.transform(F.filter("_right", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("_p"))
     return pairs.groupBy(F.col("_p.a").alias(f"{item}_a"), F.col("_p.b").alias(f"{item}_b")).count()

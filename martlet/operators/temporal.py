@@ -70,40 +70,51 @@ def asof_intervals(versions: DataFrame, by: str, valid_from: str, order_by: Sequ
     return periods.where(F.col("_to").isNull() | (F.col("_to") > F.col("_from")))
 
 
+def in_pieces(spans: DataFrame, by: str, start: str, end: str) -> tuple[DataFrame, DataFrame]:
+    """Cut half-open spans into pieces that can be found by an equi-join.
+
+    The time between a key's first and last start is divided into as many equal
+    steps as the key has spans. Returns one row per key with its first start
+    (``_origin``), length of a step (``_step``) and last step (``_last``), and the
+    spans, one row for each step (``_piece``) they touch. Spans that follow each
+    other make two pieces each on average, however many a key has.
+    """
+    live = spans.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
+    first, last = F.unix_micros(F.min(start)), F.unix_micros(F.max(start))
+    steps = live.groupBy(by).agg(first.alias("_origin"), F.expr(f"(unix_micros(max({start})) - unix_micros(min({start}))) div count(1) + 1").alias("_step"),
+                                 last.alias("_newest"))
+    steps = steps.select(by, "_origin", "_step", F.expr("(_newest - _origin) div _step").alias("_last"))
+    cut = live.join(steps, by).withColumn("_piece", F.explode(F.sequence(
+        F.expr(f"(unix_micros({start}) - _origin) div _step"),
+        F.expr(f"least(coalesce((unix_micros({end}) - 1 - _origin) div _step, _last), _last)"))))
+    return steps, cut.drop("_origin", "_step", "_last")
+
+
+def _range_join(facts: DataFrame, spans: DataFrame, by: str, at: str, start: str, end: str, how: str) -> DataFrame:
+    """Facts with the spans of their key that cover ``at``: each fact meets only the spans of its own step."""
+    steps, cut = in_pieces(spans, by, start, end)
+    added = [c for c in spans.columns if c != by]
+    cut = cut.select(F.col(by).alias("_by"), "_piece", F.struct(*added).alias("_span"))
+    placed = facts.join(steps, by, "left" if how == "left" else "inner").select(
+        *(facts[c] for c in facts.columns), F.expr(f"least((unix_micros({at}) - _origin) div _step, _last)").alias("_step_of"))
+    cond = ((F.col(by) == F.col("_by")) & (F.col("_step_of") == F.col("_piece")) & (F.col(f"_span.{start}") <= F.col(at))
+            & (F.col(f"_span.{end}").isNull() | (F.col(at) < F.col(f"_span.{end}"))))
+    return placed.join(cut, cond, how).select(*facts.columns, *(F.col(f"_span.{c}").alias(c) for c in added))
+
+
 def asof_join(facts: DataFrame, periods: DataFrame, by: str, at: str,
               how: str = "inner") -> DataFrame:
     """Backward as-of join: each fact meets the period of its key covering ``at``
     (``_from <= at < _to``, open-ended when ``_to`` is NULL); inclusive, no tolerance.
 
     ``periods`` comes from :func:`asof_intervals`, which makes the match unique.
+    Facts are not sorted or grouped, and the work grows with facts plus
+    periods, not with their product.
     """
-    p = periods.withColumnRenamed(by, "_by")
-    cond = ((facts[by] == p["_by"]) & (p["_from"] <= facts[at])
-            & (p["_to"].isNull() | (facts[at] < p["_to"])))
-    return facts.join(p, cond, how).drop("_by", "_from", "_to")
-
-
-def merge_windows(windows: DataFrame, key: str | Sequence[str], start: str, end: str) -> DataFrame:
-    """Union overlapping or touching half-open windows per key into disjoint ones.
-
-    Empty windows (end <= start) cover nothing and are dropped first.
-    """
-    keys = _cols(key)
-    live = windows.where(F.col(end) > F.col(start)).select(*keys, start, end)
-    w = Window.partitionBy(*keys).orderBy(start, end)
-    reach = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = live.withColumn(
-        "_new", F.when(reach.isNull() | (F.col(start) > reach), 1).otherwise(0))
-    numbered = flagged.withColumn(
-        "_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy(*keys, "_island")
-            .agg(F.min(start).alias(start), F.max(end).alias(end))
-            .drop("_island"))
+    return _range_join(facts, periods, by, at, "_from", "_to", how).drop("_from", "_to")
 
 
 def interval_join(facts: DataFrame, windows: DataFrame, by: str, at: str,
                   start: str, end: str, how: str = "inner") -> DataFrame:
     """Facts whose key equals the window's and ``start <= at < end``; inner or left."""
-    w = windows.withColumnRenamed(by, "_by")
-    cond = (facts[by] == w["_by"]) & (w[start] <= facts[at]) & (facts[at] < w[end])
-    return facts.join(w, cond, how).drop("_by")
+    return _range_join(facts, windows, by, at, start, end, how)

@@ -20,36 +20,36 @@ ITEM_REPORT_COLUMNS = [
 ]
 
 
+def _later(df: DataFrame, since: Column | None) -> DataFrame:
+    return df if since is None else df.where(F.col("time_order_received_utc") >= since)
+
+
 def report_lines(lines: DataFrame, orders: DataFrame, items: DataFrame,
                  since: Column | None = None) -> DataFrame:
     """Order lines with their order's promo flag and the item's current
     name and category; ``since`` optionally keeps only later order times."""
-    l = lines.select("purchase_key", "item_key", "quantity", "item_price_at_purchase",
-                     "time_order_received_utc")
-    if since is not None:
-        l = l.where(F.col("time_order_received_utc") >= since)
-        # A line has its order's time, so earlier orders cannot match.
-        orders = orders.where(F.col("time_order_received_utc") >= since)
-    o = orders.select("purchase_key", "is_promo_order")
+    l = _later(lines, since).select("purchase_key", "item_key", "quantity", "item_price_at_purchase",
+                                    "time_order_received_utc")
+    # A line has its order's time, so earlier orders cannot match.
+    o = _later(orders, since).select("purchase_key", "is_promo_order")
     i = items.select("item_key", "category", "item_name_en")
     return (l.join(o, "purchase_key").join(i, "item_key")
             .withColumn("order_date", F.to_date("time_order_received_utc")))
 
 
-def _measures(with_items: bool) -> list[Column]:
-    promo = F.col("is_promo_order")
-    measures = [
+def _measures(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Units, orders and revenue per ``keys``, of all orders and of promotion orders.
+
+    Lines are first added up per order, so that orders can simply be counted.
+    """
+    per_order = lines.groupBy(*keys, "purchase_key").agg(
         F.sum(F.col("quantity") * micros("item_price_at_purchase")).alias("_revenue"),
-        F.sum("quantity").alias("units_sold"),
-        F.count_distinct("purchase_key").alias("orders"),
-    ]
-    if with_items:
-        measures.append(F.count_distinct("item_key").alias("distinct_items_sold"))
-    measures += [
-        F.sum(F.when(promo, F.col("quantity")).otherwise(F.lit(0))).alias("promo_units_sold"),
-        F.count_distinct(F.when(promo, F.col("purchase_key"))).alias("promo_orders"),
-    ]
-    return measures
+        F.sum("quantity").alias("_units"), F.count_if(F.col("is_promo_order")).alias("_promo_lines"),
+        F.coalesce(F.sum(F.when(F.col("is_promo_order"), F.col("quantity"))), F.lit(0)).alias("_promo_units"))
+    return per_order.groupBy(*keys).agg(
+        F.sum("_revenue").alias("_revenue"), F.sum("_units").alias("units_sold"), F.count("purchase_key").alias("orders"),
+        F.sum("_promo_units").alias("promo_units_sold"),
+        F.count(F.when(F.col("_promo_lines") > 0, F.col("purchase_key"))).alias("promo_orders"))
 
 
 def _ratios() -> list[Column]:
@@ -67,7 +67,12 @@ def rep_category_performance(lines: DataFrame, orders: DataFrame, items: DataFra
     units, orders, distinct items, units and orders of promotion orders, and
     the derived unit price and shares (3 places)."""
     base = report_lines(lines, orders, items, since)
-    agg = base.groupBy("order_date", "category").agg(*_measures(with_items=True))
+    # Which items sold on a day needs no orders, and one row per item and day is all that is counted.
+    sold = _later(lines, since).select(F.to_date("time_order_received_utc").alias("_day"), "item_key").distinct()
+    distinct = (sold.join(items.select("item_key", F.col("category").alias("_of")), "item_key").groupBy("_day", "_of")
+                .agg(F.count_if(F.col("item_key").isNotNull()).alias("distinct_items_sold")))
+    agg = _measures(base, ["order_date", "category"]).join(
+        distinct, F.col("order_date").eqNullSafe(F.col("_day")) & F.col("category").eqNullSafe(F.col("_of"))).drop("_day", "_of")
     out = agg.select(
         F.concat(F.col("category"), F.lit("_"), F.date_format("order_date", "yyyyMMdd")
                  ).alias("category_date_key"),
@@ -80,8 +85,7 @@ def rep_item_performance(lines: DataFrame, orders: DataFrame, items: DataFrame,
     """Per UTC day and item, with its current name and category: the same
     measures as the category report, without distinct items."""
     base = report_lines(lines, orders, items, since)
-    agg = base.groupBy("order_date", "item_key", "item_name_en", "category").agg(
-        *_measures(with_items=False))
+    agg = _measures(base, ["order_date", "item_key", "item_name_en", "category"])
     out = agg.select(
         F.concat(F.col("item_key"), F.lit("_"), F.date_format("order_date", "yyyyMMdd")
                  ).alias("item_date_key"),

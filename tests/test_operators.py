@@ -1,5 +1,6 @@
 """Operators checked against brute-force versions on small, odd inputs."""
 
+import bisect
 import datetime as dt
 import itertools
 import random
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.exact import round_ratio
 from martlet.operators.baskets import pair_counts
-from martlet.operators.temporal import asof_intervals, asof_join, interval_join, latest_per_key, merge_windows
+from martlet.operators.temporal import asof_intervals, asof_join, in_pieces, interval_join, latest_per_key
 
 T0 = dt.datetime(2023, 1, 1)
 
@@ -63,22 +64,48 @@ def test_asof_join_matches_brute_force(spark):
     assert got == want
 
 
-def test_merge_windows_matches_brute_force(spark):
+def test_interval_join_matches_brute_force(spark):
     rng = random.Random(11)
     wins = []
     for item in "xyz":
         for _ in range(10):
             s = rng.randint(0, 40)
-            wins.append((item, ts(s), ts(s + rng.choice([0, 0, 1, 2, 5]))))
+            wins.append((item, ts(s), ts(s + rng.choice([0, 0, 1, 2, 5, 30]))))
+    wins.append(("open", ts(3), None))
     df = spark.createDataFrame(wins, "item string, s timestamp, e timestamp")
-    merged = merge_windows(df, "item", "s", "e")
-    probes = spark.createDataFrame([(item, ts(h) + dt.timedelta(minutes=m)) for item in "xyzq"
-                                    for h in range(-1, 48) for m in (0, 30)], "item string, at timestamp")
-    hits = Counter((r["item"], r["at"]) for r in interval_join(probes, merged, "item", "at", "s", "e").collect())
-    assert max(hits.values(), default=1) == 1  # merged windows are disjoint
-    want = {(item, at) for item, at in ((r["item"], r["at"]) for r in probes.collect())
-            if any(w[0] == item and w[1] <= at < w[2] for w in wins)}
-    assert set(hits) == want
+    facts = [(item, ts(h) + dt.timedelta(minutes=m)) for item in ("x", "y", "z", "q", "open") for h in range(-1, 48) for m in (0, 30)]
+    probes = spark.createDataFrame(facts, "item string, at timestamp")
+    want = Counter((i, at, s, e) for i, at in facts for w, s, e in wins if w == i and s <= at and (e is None or at < e))
+    assert Counter(map(tuple, interval_join(probes, df, "item", "at", "s", "e").collect())) == want
+    unmatched = Counter((i, at, None, None) for i, at in facts if not any(k[:2] == (i, at) for k in want))
+    assert Counter(map(tuple, interval_join(probes, df, "item", "at", "s", "e", how="left").collect())) == want + unmatched
+
+
+def test_a_key_with_many_prices_costs_about_the_sum(spark):
+    """10,000 prices and 100,000 facts of one item: few candidates a fact, and the right price for each."""
+    prices = spark.range(10_000).select(
+        F.lit("hot").alias("item"), F.timestamp_seconds(F.col("id") * 3600 + F.pmod(F.hash("id"), F.lit(3000))).alias("t"), F.col("id").alias("price"))
+    prices = prices.union(spark.sql("SELECT 'cold', timestamp_seconds(5), 7L"))
+    periods = asof_intervals(prices, "item", "t", [F.col("t")], ["price"])
+    facts = spark.range(100_000).select(F.lit("hot").alias("item"), F.timestamp_seconds(F.col("id") * 360 + 3500).alias("at"))
+    steps, cut = in_pieces(periods, "item", "_from", "_to")
+    assert cut.count() <= 2 * 10_001 + 2
+    candidates = facts.join(steps, "item").withColumn("_piece", F.expr("least((unix_micros(at) - _origin) div _step, _last)")).join(cut, ["item", "_piece"])
+    assert candidates.count() < 4 * 100_000
+    got = {(r["at"], r["price"]) for r in asof_join(facts, periods, "item", "at").collect()}
+    times = sorted((r["t"], r["price"]) for r in prices.where("item = 'hot'").collect())
+    ats = [r["at"] for r in facts.collect()]
+    starts = [t for t, _ in times]
+    assert got == {(at, times[bisect.bisect_right(starts, at) - 1][1]) for at in ats if at >= starts[0]}
+
+
+def test_a_huge_basket_is_paired_block_by_block(spark):
+    lines = spark.range(3000).select(F.lit("huge").alias("o"), F.format_string("%05d", F.col("id") % 2900).alias("item"))
+    pairs = pair_counts(lines, "o", "item")
+    total, twice = pairs.agg(F.sum("count"), F.count_if(F.col("count") > 1)).first()
+    assert pairs.count() == 2900 * 2899 // 2
+    assert total == 3000 * 2999 // 2 - 100  # all pairs of rows but those of one item with itself
+    assert twice == 100 * 99 // 2 + 100 * 2800
 
 
 def test_pair_counts_match_self_join(spark):
