@@ -3,7 +3,7 @@
 purchase_logs) and returns its result as a DataFrame.
 
 Jobs over "the built mart" reuse the full build of the same inputs when one is
-already stored below the session's shared folder, and build it otherwise.
+already stored in the session's catalog, and build it otherwise.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def _locations(spark: SparkSession, source_dir: str) -> MT.MartLocations:
 def ingest_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage all six raw deliveries into stored tables; rows staged per raw table."""
     locs = _locations(spark, source_dir)
-    store = locs.fresh("staged")
+    mart = locs.fresh("staged")
     staging = {"item_logs": MT.stg_item_logs, "promotions": MT.stg_promos,
                "purchase_logs": MT.stg_purchase_logs}
     parts = []
@@ -48,7 +48,7 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
         for suffix in BOTH:
             name = f"{feed}{suffix}"
             raw = read_source(spark, feed, delivery_paths(source_dir, feed, (suffix,)))
-            written = store.write(name, staging[feed](raw))
+            written = mart.write(name, staging[feed](raw))
             parts.append(written.agg(F.count(F.lit(1)).alias("rows_staged"))
                          .select(F.lit(name).alias("table_name"), "rows_staged"))
     out = parts[0]
@@ -60,21 +60,21 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the whole mart from the first delivery; the category report."""
     locs = _locations(spark, source_dir)
-    store = MT.build_full(spark, locs.feeds(FIRST), locs.store("full-first"))
-    return store.read("rep_category_performance")
+    mart = MT.build_full(spark, locs.feeds(FIRST), locs.mart("first"))
+    return mart.read("rep_category_performance")
 
 
 def full_mart_rebuild_combined(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the whole mart from both deliveries appended; the item report."""
     locs = _locations(spark, source_dir)
-    store = MT.build_full(spark, locs.feeds(BOTH), locs.store("full-both"))
-    return store.read("rep_item_performance")
+    mart = MT.build_full(spark, locs.feeds(BOTH), locs.mart("combined"))
+    return mart.read("rep_item_performance")
 
 
 def incremental_mart_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the second delivery on top of the first-delivery build; row counts."""
     locs = _locations(spark, source_dir)
-    store = locs.first_mart().overlay(locs.fresh("incremental").root, MT.TABLES)
+    store = locs.fresh("loaded").start_from(locs.first_mart(), MT.TABLES)
     MT.load_incremental(spark, locs.feeds(BOTH), store)
     return MT.table_row_counts(spark, store)
 
@@ -83,7 +83,7 @@ def rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop the incremental load after the order fact is stored, run it again
     from the start, then once more to the end; row counts of the stored tables."""
     locs = _locations(spark, source_dir)
-    store = locs.first_mart().overlay(locs.fresh("rerun").root, MT.TABLES)
+    store = locs.fresh("rerun").start_from(locs.first_mart(), MT.TABLES)
     feeds = locs.feeds(BOTH)
     MT.load_incremental(spark, feeds, store, until="fct_purchases")
     MT.load_incremental(spark, feeds, store)
@@ -98,12 +98,13 @@ def full_vs_incremental_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_repair(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bring in what the incremental loads skipped (late and re-sent orders, late
-    item logs) by rebuilding all tables; per order day, what that changed."""
+    """Bring what the incremental loads skipped (late and re-sent orders, late item
+    logs) into a copy of the stored tables; per order day, what that changed."""
     locs = _locations(spark, source_dir)
-    before = locs.incremental_mart()
-    feeds = MT.corrected_feeds(locs.feeds(FIRST), locs.feeds(("_next",)))
-    return MT.daily_changes(before, MT.build_full(spark, feeds, locs.fresh("repaired")))
+    mart = locs.fresh("repaired").start_from(locs.incremental_mart(), MT.TABLES)
+    before = mart.write("daily_totals_before", MT.daily_totals(mart))
+    MT.repair(spark, MT.corrected_feeds(locs.feeds(FIRST), locs.feeds(("_next",))), mart)
+    return MT.daily_changes(before, MT.daily_totals(mart))
 
 
 # -- models -------------------------------------------------------------------------
@@ -201,7 +202,7 @@ def item_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = locs.first_mart().read("dim_item")
     history = M.dim_item_history(_staged(spark, source_dir, BOTH).item_logs)
     refreshed = INC.merge_by_key(stored, M.dim_item(history), "item_key")
-    return locs.fresh("item-refresh").write("dim_item", refreshed)
+    return locs.fresh("item_refresh").write("dim_item", refreshed)
 
 
 # -- checks over the built mart ------------------------------------------------------
@@ -578,9 +579,9 @@ def merge_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rows_after_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders of the second delivery strictly newer than the first delivery's newest."""
-    first = _staged(spark, source_dir).purchases
-    second = _staged(spark, source_dir, ("_next",)).purchases
-    return INC.rows_after_watermark(second, first, "time_order_received_utc")
+    newest = INC.watermark_value(_staged(spark, source_dir).purchases.select(F.unix_micros("time_order_received_utc").alias("t")), "t")
+    second = RawFeeds.load(spark, source_dir, ("_next",)).purchase_logs
+    return INC.logs_after(second, MT.stg_purchase_logs, "time_order_received_utc", newest)
 
 
 def rows_with_new_keys(spark: SparkSession, source_dir: str) -> DataFrame:

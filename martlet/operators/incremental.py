@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,25 +32,24 @@ def watermark_value(target: DataFrame, col: str):
     return target.agg(F.max(col).alias("m")).first()["m"]
 
 
-def rows_after_watermark(df: DataFrame, target: DataFrame | None, col: str,
-                         df_col: str | None = None) -> DataFrame:
-    """Rows strictly newer than the target's maximum of ``col``.
-
-    Equal or older rows never load. An absent or empty target loads everything.
-    """
-    if target is None:
-        return df
-    mark = watermark_value(target, col)
-    if mark is None:
-        return df
-    return df.where(F.col(df_col or col) > F.lit(mark))
-
-
 def rows_newer_than(df: DataFrame, col: str, mark) -> DataFrame:
     """Rows strictly newer than ``mark``; all rows when ``mark`` is None."""
     return df if mark is None else df.where(F.col(col) > F.lit(mark))
 
 
+def logs_after(raw: DataFrame, staging: Callable[[DataFrame], DataFrame], col: str, mark: int | None) -> DataFrame:
+    """Staged log rows strictly newer than ``mark`` (epoch microseconds); all rows when it is None.
+
+    Up to the second, the raw time text sorts like the time. It is compared with
+    the mark first, so file statistics skip older logs and their text is never parsed.
+    """
+    if mark is None:
+        return staging(raw)
+    second = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=mark // 1_000_000)
+    recent = raw.where(F.col(col) >= F.lit(second.isoformat(sep=" ")))
+    return staging(recent).where(F.col(col) > F.timestamp_micros(F.lit(mark)))
+
+
 def rows_with_new_keys(df: DataFrame, target: DataFrame | None, key: str | Sequence[str]) -> DataFrame:
     """Rows whose key is not NULL and not yet present in the target."""
     keys = _cols(key)

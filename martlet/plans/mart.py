@@ -3,9 +3,8 @@
 A full build runs the models in dependency order and stores the eight model
 tables; an incremental load starts from stored tables and applies each model's
 own load rule. Every stored table is re-read from its files by the next model,
-which cuts lineage and lets a stopped load resume: each table is replaced
-atomically, and every load rule skips rows already loaded, so running a load
-again changes nothing.
+which cuts lineage and lets a stopped load resume: every load rule skips rows
+already loaded, so running a load again changes nothing.
 """
 
 from __future__ import annotations
@@ -22,13 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.exact import micros, round_micros
-from martlet.operators.incremental import merge_by_key, merge_with_schema_sync, rows_newer_than, rows_with_new_keys
+from martlet.operators.incremental import logs_after, merge_by_key, merge_with_schema_sync, rows_newer_than, rows_with_new_keys
 from martlet.plans import models as M
 from martlet.plans import reports as R
 from martlet.plans.staging import publish_view, stg_item_logs, stg_promos, stg_purchase_logs
-from martlet.session import configure, shared_root
+from martlet.session import configure
 from martlet.sources.raw import BOTH, FEEDS, FIRST, RawFeeds, delivery_paths
-from martlet.sources.store import TableStore
+from martlet.sources.tables import MONTH, PARTITIONED_BY, Mart
 
 STAGING = ["stg_item_logs", "stg_promos", "stg_purchase_logs"]
 
@@ -40,7 +39,7 @@ TABLES = [
 
 
 # The column whose stored maximum is each table's load watermark. Marks are
-# kept as epoch microseconds (timestamps) or epoch days (dates), which mean the
+# read as epoch microseconds (timestamps) or epoch days (dates), which mean the
 # same in every time zone.
 WATERMARKS = {
     "dim_item_history": "valid_from_utc",
@@ -83,21 +82,9 @@ def stage(feeds: RawFeeds, publish: bool = True) -> Staged:
     return staged
 
 
-def overwrite_table(store: TableStore, name: str, df: DataFrame) -> DataFrame:
-    """Replace a stored table in full (a new version) and return it read back.
-    Tables loaded by watermark get their watermark recorded with the version."""
-    written = store.write(name, df)
-    if name in WATERMARKS:
-        store.set_mark(name, WATERMARKS[name], _max_mark(name, written))
-    return written
-
-
-def stored_watermark(store: TableStore, name: str) -> int | None:
-    """The table's load watermark: recorded with its version, else scanned."""
-    try:
-        return store.mark(name, WATERMARKS[name])
-    except KeyError:
-        return _max_mark(name, store.read(name))
+def stored_watermark(mart: Mart, name: str) -> int | None:
+    """The newest time or day stored in a table."""
+    return _max_mark(name, mart.read(name))
 
 
 def newer_than_mark(df: DataFrame, name: str, col: str, mark: int | None) -> DataFrame:
@@ -105,120 +92,125 @@ def newer_than_mark(df: DataFrame, name: str, col: str, mark: int | None) -> Dat
     return rows_newer_than(df, col, mark_value(name, mark))
 
 
-def build_full(spark: SparkSession, feeds: RawFeeds, store: TableStore,
-               as_of: dt.datetime = M.DEFAULT_AS_OF) -> TableStore:
-    """Rebuild every model from the raw feeds, replacing the stored tables."""
-    configure(spark)
+def _models(spark: SparkSession, feeds: RawFeeds, mart: Mart, as_of: dt.datetime) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each stored table in full, in load order, from the raw feeds and the tables before it."""
     s = stage(feeds)
-    customers = overwrite_table(store, "dim_customer", M.dim_customer(s.purchases))
-    history = overwrite_table(store, "dim_item_history", M.dim_item_history(s.item_logs))
-    promo = overwrite_table(store, "dim_promo", M.dim_promo(s.promos, as_of))
-    items = overwrite_table(store, "dim_item", M.dim_item(history))
-    orders = overwrite_table(store, "fct_purchases", M.fct_purchases(s.purchases, promo, customers))
-    lines = overwrite_table(store, "fct_purchases_items",
-                            M.fct_purchases_items(s.purchases, history, promo))
-    overwrite_table(store, "rep_category_performance", R.rep_category_performance(lines, orders, items))
-    overwrite_table(store, "rep_item_performance", R.rep_item_performance(lines, orders, items))
-    return store
 
+    def report(build: Callable[..., DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: build(mart.read("fct_purchases_items"), mart.read("fct_purchases"), mart.read("dim_item"))
 
-# -- incremental load ------------------------------------------------------------
+    return {
+        "dim_customer": lambda: M.dim_customer(s.purchases),
+        "dim_item_history": lambda: M.dim_item_history(s.item_logs),
+        "dim_promo": lambda: M.dim_promo(s.promos, as_of),
+        "dim_item": lambda: M.dim_item(mart.read("dim_item_history")),
+        "fct_purchases": lambda: M.fct_purchases(s.purchases, mart.read("dim_promo"), mart.read("dim_customer")),
+        "fct_purchases_items": lambda: M.fct_purchases_items(s.purchases, mart.read("dim_item_history"), mart.read("dim_promo")),
+        "rep_category_performance": report(R.rep_category_performance),
+        "rep_item_performance": report(R.rep_item_performance),
+    }
 
-def _replaces_stored_rows(target: DataFrame, new_rows: DataFrame, key: str) -> bool:
-    """Whether any new row's key is already stored (reads only the key column)."""
-    keys = new_rows.select(key).where(F.col(key).isNotNull()).distinct()
-    return not target.select(key).join(keys, key, "left_semi").isEmpty()
 
+def build_full(spark: SparkSession, feeds: RawFeeds, mart: Mart, as_of: dt.datetime = M.DEFAULT_AS_OF) -> Mart:
+    """Rebuild every model from the raw feeds, replacing the stored tables."""
+    configure(spark)
+    for name, model in _models(spark, feeds, mart, as_of).items():
+        mart.write(name, model())
+    return mart
 
-def _apply(store: TableStore, name: str, target: DataFrame, new_rows: DataFrame,
-           key: str, keys_are_new: bool = False, mark=None) -> None:
+
+# -- incremental load ------------------------------------------------------------
+
+def upsert(mart: Mart, name: str, new_rows: DataFrame, key: str, keys_are_new: bool = False) -> None:
     """Upsert ``new_rows`` into the stored table by ``key``.
 
-    The new rows are stored once. When none of their keys is stored yet, the
-    table's next version is the stored folders plus that one (no stored row is
-    rewritten); otherwise the table is rewritten with replaced rows. Nothing is
-    written when there is nothing new, so a repeated load leaves the table as
-    it is. If the model's columns have changed, the stored rows are first
-    brought to its present columns and the table is rewritten.
+    The new rows are stored once. When none of their keys is stored yet they are
+    appended; otherwise only the months that hold replaced or new rows are
+    written again. Nothing is written when there is nothing new. If the model has
+    new columns, the stored table gets them without being written; if it lost or
+    retyped some, the stored rows are brought to its present columns.
     """
-    staged = store.write(f"_new_{name}", new_rows)
-    if sorted(target.dtypes) != sorted(staged.dtypes):
-        store.write(name, merge_with_schema_sync(target, staged, key))
-    elif staged.isEmpty():
-        return
-    elif keys_are_new or not _replaces_stored_rows(target, staged, key):
-        store.append(name, store.latest_paths(f"_new_{name}"))
+    staged = mart.write(f"{name}_new", new_rows)
+    held = dict(mart.read(name).dtypes)
+    added = [f for f in staged.schema.fields if f.name not in held]
+    if dict(staged.dtypes) != held | {f.name: f.dataType.simpleString() for f in added}:
+        merged = merge_with_schema_sync(mart.read(name), staged, key)
+        mart.write(name, mart.write(f"{name}_merged", merged))
+        mart.drop(f"{name}_merged")
     else:
-        store.write(name, merge_by_key(target, staged, key))
-    if name in WATERMARKS:
-        # The new rows are all newer than the old mark, so their maximum is the new one.
-        newest = _max_mark(name, staged)
-        store.set_mark(name, WATERMARKS[name],
-                       newest if mark is None or (newest is not None and newest > mark) else mark)
+        if added:
+            mart.add_columns(name, added)
+        if not staged.isEmpty():
+            _merge(mart, name, staged, key, keys_are_new)
+    mart.drop(f"{name}_new")
+
+
+def _merge(mart: Mart, name: str, new: DataFrame, key: str, keys_are_new: bool) -> None:
+    stored = mart.months(name)
+    replaced = stored.join(new.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
+    if keys_are_new or replaced.isEmpty():
+        mart.append(name, new)
+        return
+    arriving = new.select(F.date_format(PARTITIONED_BY[name], "yyyy-MM"))
+    months = [r[0] for r in replaced.select(MONTH).union(arriving).distinct().collect()]
+    mart.replace_months(name, months, merge_by_key(stored.where(F.col(MONTH).isin(months)).drop(MONTH), new, key))
 
 
-def load_dim_item_history(store: TableStore, s: Staged) -> None:
+def load_dim_item_history(mart: Mart, feeds: RawFeeds) -> None:
     """Versions logged strictly after the stored maximum; older stored versions
     keep their ends. The next version of a new one is newer still, so only new
     logs are parsed and ordered."""
-    target = store.read("dim_item_history")
-    mark = stored_watermark(store, "dim_item_history")
-    new = M.dim_item_history(newer_than_mark(s.item_logs, "dim_item_history", "time_log_created_utc", mark))
-    _apply(store, "dim_item_history", target, new, "item_history_key", mark=mark)
+    mark = stored_watermark(mart, "dim_item_history")
+    upsert(mart, "dim_item_history", M.dim_item_history(logs_after(feeds.item_logs, stg_item_logs, "time_log_created_utc", mark)),
+           "item_history_key")
 
 
-def load_dim_promo(store: TableStore, s: Staged, as_of: dt.datetime) -> None:
+def load_dim_promo(mart: Mart, feeds: RawFeeds, as_of: dt.datetime) -> None:
     """Insert promotion windows whose key is not yet stored."""
-    target = store.read("dim_promo")
-    new = rows_with_new_keys(M.dim_promo(s.promos, as_of), target, "promo_key")
-    _apply(store, "dim_promo", target, new, "promo_key", keys_are_new=True)
+    new = rows_with_new_keys(M.dim_promo(stg_promos(feeds.promotions), as_of), mart.read("dim_promo"), "promo_key")
+    upsert(mart, "dim_promo", new, "promo_key", keys_are_new=True)
 
 
-def load_dim_item(store: TableStore) -> None:
+def load_dim_item(mart: Mart) -> None:
     """Insert catalog rows for items not yet stored; stored items keep theirs."""
-    target = store.read("dim_item")
-    new = rows_with_new_keys(M.dim_item(store.read("dim_item_history")), target, "item_key")
-    _apply(store, "dim_item", target, new, "item_key", keys_are_new=True)
+    new = rows_with_new_keys(M.dim_item(mart.read("dim_item_history")), mart.read("dim_item"), "item_key")
+    upsert(mart, "dim_item", new, "item_key", keys_are_new=True)
+
 
+def _new_orders(mart: Mart, feeds: RawFeeds, name: str) -> DataFrame:
+    """Staged orders received strictly after the newest one in a stored table."""
+    return logs_after(feeds.purchase_logs, stg_purchase_logs, "time_order_received_utc", stored_watermark(mart, name))
 
-def load_fct_purchases(store: TableStore, s: Staged, model: Callable[..., DataFrame] = M.fct_purchases) -> None:
+
+def load_fct_purchases(mart: Mart, feeds: RawFeeds, model: Callable[..., DataFrame] = M.fct_purchases) -> None:
     """Merge orders received strictly after the stored maximum order time."""
-    target = store.read("fct_purchases")
-    mark = stored_watermark(store, "fct_purchases")
-    orders = newer_than_mark(s.purchases, "fct_purchases", "time_order_received_utc", mark)
-    new = model(orders, store.read("dim_promo"), store.read("dim_customer"))
-    _apply(store, "fct_purchases", target, new, "purchase_key", mark=mark)
+    new = model(_new_orders(mart, feeds, "fct_purchases"), mart.read("dim_promo"), mart.read("dim_customer"))
+    upsert(mart, "fct_purchases", new, "purchase_key")
 
 
-def load_fct_purchases_items(store: TableStore, s: Staged) -> None:
+def load_fct_purchases_items(mart: Mart, feeds: RawFeeds) -> None:
     """Merge lines of orders received strictly after the stored maximum."""
-    target = store.read("fct_purchases_items")
-    mark = stored_watermark(store, "fct_purchases_items")
-    orders = newer_than_mark(s.purchases, "fct_purchases_items", "time_order_received_utc", mark)
-    new = M.fct_purchases_items(orders, store.read("dim_item_history"), store.read("dim_promo"))
-    _apply(store, "fct_purchases_items", target, new, "purchase_item_key", mark=mark)
+    new = M.fct_purchases_items(_new_orders(mart, feeds, "fct_purchases_items"), mart.read("dim_item_history"), mart.read("dim_promo"))
+    upsert(mart, "fct_purchases_items", new, "purchase_item_key")
 
 
-def load_report(store: TableStore, name: str) -> None:
+def load_report(mart: Mart, name: str) -> None:
     """Append report days strictly after the stored last day, computed from the
     stored facts and catalog; stored days are never completed or corrected."""
     build, key = {
         "rep_category_performance": (R.rep_category_performance, "category_date_key"),
         "rep_item_performance": (R.rep_item_performance, "item_date_key"),
     }[name]
-    target = store.read(name)
-    last_day = stored_watermark(store, name)
+    last_day = stored_watermark(mart, name)
     since = None if last_day is None else F.date_from_unix_date(F.lit(last_day + 1)).cast("timestamp")
-    report = build(store.read("fct_purchases_items"), store.read("fct_purchases"),
-                   store.read("dim_item"), since)
-    new = newer_than_mark(report, name, "order_date", last_day)
+    report = build(mart.read("fct_purchases_items"), mart.read("fct_purchases"), mart.read("dim_item"), since)
     # Report keys embed the day, and every new day is later than all stored ones.
-    _apply(store, name, target, new, key, keys_are_new=True, mark=last_day)
+    upsert(mart, name, newer_than_mark(report, name, "order_date", last_day), key, keys_are_new=True)
 
 
-def load_incremental(spark: SparkSession, feeds: RawFeeds, store: TableStore,
+def load_incremental(spark: SparkSession, feeds: RawFeeds, mart: Mart,
                      as_of: dt.datetime = M.DEFAULT_AS_OF, until: str | None = None,
-                     order_model: Callable[..., DataFrame] = M.fct_purchases) -> TableStore:
+                     order_model: Callable[..., DataFrame] = M.fct_purchases) -> Mart:
     """Load raw feeds holding all deliveries on top of the stored tables.
 
     ``until`` stops after that table has been stored (a partial run).
@@ -226,50 +218,82 @@ def load_incremental(spark: SparkSession, feeds: RawFeeds, store: TableStore,
     takes on its columns.
     """
     configure(spark)
-    s = stage(feeds)
+    stage(feeds)
     steps = [
-        ("dim_customer", lambda: store.write("dim_customer", M.dim_customer(s.purchases))),
-        ("dim_item_history", lambda: load_dim_item_history(store, s)),
-        ("dim_promo", lambda: load_dim_promo(store, s, as_of)),
-        ("dim_item", lambda: load_dim_item(store)),
-        ("fct_purchases", lambda: load_fct_purchases(store, s, order_model)),
-        ("fct_purchases_items", lambda: load_fct_purchases_items(store, s)),
-        ("rep_category_performance", lambda: load_report(store, "rep_category_performance")),
-        ("rep_item_performance", lambda: load_report(store, "rep_item_performance")),
+        ("dim_customer", lambda: mart.write("dim_customer", M.dim_customer(stg_purchase_logs(feeds.purchase_logs)))),
+        ("dim_item_history", lambda: load_dim_item_history(mart, feeds)),
+        ("dim_promo", lambda: load_dim_promo(mart, feeds, as_of)),
+        ("dim_item", lambda: load_dim_item(mart)),
+        ("fct_purchases", lambda: load_fct_purchases(mart, feeds, order_model)),
+        ("fct_purchases_items", lambda: load_fct_purchases_items(mart, feeds)),
+        ("rep_category_performance", lambda: load_report(mart, "rep_category_performance")),
+        ("rep_item_performance", lambda: load_report(mart, "rep_item_performance")),
     ]
     for name, step in steps:
         step()
         if name == until:
             break
-    return store
+    return mart
 
 
+# -- repair ------------------------------------------------------------------------
+
 def corrected_feeds(first: RawFeeds, second: RawFeeds) -> RawFeeds:
     """Both deliveries appended, with one row per order: the later delivery's where both have it."""
     return RawFeeds(first.item_logs.unionByName(second.item_logs), first.promotions.unionByName(second.promotions),
                     merge_by_key(first.purchase_logs, second.purchase_logs, "purchase_key"))
 
 
-def daily_changes(before: TableStore, after: TableStore) -> DataFrame:
-    """Orders, recorded totals and line revenue of each order day in two stores, side by side."""
-    sides = []
-    for side, store in (("before", before), ("after", after)):
-        orders = store.read("fct_purchases").select(
-            "time_order_received_utc", F.lit(1).alias("orders"), micros("total_basket_value").alias("recorded"), F.lit(0).alias("revenue"))
-        lines = store.read("fct_purchases_items").select(
-            "time_order_received_utc", F.lit(0).alias("orders"), F.lit(0).alias("recorded"),
-            (F.col("quantity") * micros("item_price_at_purchase")).alias("revenue"))
-        sides.append(orders.unionByName(lines).withColumn("side", F.lit(side)))
-    found = [F.coalesce(F.sum(F.when(F.col("side") == side, F.col(c))), F.lit(0)).alias(f"{c}_{side}")
-             for c in ("orders", "recorded", "revenue") for side in ("before", "after")]
-    days = sides[0].unionByName(sides[1]).groupBy(F.to_date("time_order_received_utc").alias("order_date")).agg(*found)
-    return days.select("order_date", *(F.col(c) if c.startswith("orders") else round_micros(F.col(c), 2).alias(c)
-                                       for c in days.columns[1:]))
-
-
-def table_row_counts(spark: SparkSession, store: TableStore, names: list[str] = TABLES) -> DataFrame:
+def daily_totals(mart: Mart) -> DataFrame:
+    """Orders, recorded totals and line revenue (both in micro-euros) of each order day."""
+    day = F.to_date("time_order_received_utc").alias("order_date")
+    orders = mart.read("fct_purchases").select(day, F.lit(1).alias("orders"), micros("total_basket_value").alias("recorded"), F.lit(0).alias("revenue"))
+    lines = mart.read("fct_purchases_items").select(
+        day, F.lit(0).alias("orders"), F.lit(0).alias("recorded"), (F.col("quantity") * micros("item_price_at_purchase")).alias("revenue"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "recorded", "revenue")]
+    return orders.unionByName(lines).groupBy("order_date").agg(*sums)
+
+
+def _digests(df: DataFrame, columns: list[str]) -> dict[str | None, tuple]:
+    """Per stored month, a number that changes with any of its rows, whatever their order."""
+    row = F.xxhash64(*columns)
+    found = df.groupBy(MONTH).agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 30))))
+    return {r[0]: tuple(r)[1:] for r in found.collect()}
+
+
+def repair_table(mart: Mart, name: str, right: DataFrame) -> bool:
+    """Make a stored table hold the rows of ``right``, writing only the months that differ; whether any did."""
+    stored, by = mart.months(name), PARTITIONED_BY.get(name)
+    month = F.lit("") if by is None else F.date_format(by, "yyyy-MM")
+    is_, should_be = (_digests(df.withColumn(MONTH, month), right.columns) for df in (stored, right))
+    months = [m for m in {*is_, *should_be} if is_.get(m) != should_be.get(m)]
+    if months and by is None:
+        mart.write(name, right)
+    elif months:
+        mart.replace_months(name, months, right.where(month.isin(months)))
+    return bool(months)
+
+
+def repair(spark: SparkSession, feeds: RawFeeds, mart: Mart, as_of: dt.datetime = M.DEFAULT_AS_OF) -> list[str]:
+    """Correct all stored tables to what a full build over ``feeds`` gives; the tables that had to change."""
+    configure(spark)
+    return [name for name, model in _models(spark, feeds, mart, as_of).items() if repair_table(mart, name, model())]
+
+
+def daily_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of ``daily_totals`` side by side, in euros; a day that one of them lacks counts as zero there."""
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("order_date", *(F.col(c).alias(f"{c}_{name}") for c in df.columns[1:]))
+
+    days = side(before, "before").join(side(after, "after"), "order_date", "full")
+    columns = [f"{c}_{name}" for c in before.columns[1:] for name in ("before", "after")]
+    filled = {c: F.coalesce(c, F.lit(0)) for c in columns}
+    return days.select("order_date", *((v if c.startswith("orders") else round_micros(v, 2)).alias(c) for c, v in filled.items()))
+
+
+def table_row_counts(spark: SparkSession, mart: Mart, names: list[str] = TABLES) -> DataFrame:
     """One row per stored table with its row count, as one job."""
-    parts = [store.read(n).agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [mart.read(n).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), "row_count") for n in names]
     out = parts[0]
     for p in parts[1:]:
@@ -281,21 +305,26 @@ def table_row_counts(spark: SparkSession, store: TableStore, names: list[str] =
 
 @lru_cache(maxsize=1)
 def code_fingerprint() -> str:
-    """A short hash of this library's code and SQL: a stored mart is reused
-    only by the code that built it."""
+    """A short hash of the code that builds marts: a stored mart is reused only by the code that built it."""
     digest = hashlib.sha1()
     package = Path(__file__).resolve().parent.parent
-    for path in sorted(package.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            digest.update(path.relative_to(package).as_posix().encode())
+    for part in ("functions", "operators", "plans", "sources"):
+        for path in sorted((package / part).glob("*.py")):
             digest.update(path.read_bytes())
     return digest.hexdigest()[:12]
 
 
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when any of the files is added, removed or rewritten; no content is read."""
+    files = spark.read.format("binaryFile").load(paths)
+    row = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    return f"{files.agg(F.bit_xor(row)).first()[0] & (1 << 64) - 1:016x}"
+
+
 class MartLocations:
-    """Stores of one source folder, below the session's shared folder.
+    """Marts of one source folder, in the session's catalog.
 
-    The location is derived from the source files and the library's code, so
+    Their names are derived from the source files and the library's code, so
     marts built for the same inputs by the same code are found again and
     reused by later questions.
     """
@@ -303,46 +332,43 @@ class MartLocations:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
-        base = f"{shared_root(spark)}/martlet"
-        probe = TableStore(spark, base)
         paths = [p for feed in FEEDS for p in delivery_paths(source_dir, feed, BOTH)]
-        self.root = f"{base}/marts/{probe.fingerprint_of(paths)}-{code_fingerprint()}"
+        self.prefix = f"martlet_{files_fingerprint(spark, paths)}_{code_fingerprint()}"
 
-    def store(self, name: str) -> TableStore:
-        return TableStore(self.spark, f"{self.root}/{name}")
+    def mart(self, name: str) -> Mart:
+        return Mart(self.spark, f"{self.prefix}_{name}")
 
-    def fresh(self, name: str) -> TableStore:
-        return TableStore(self.spark, f"{self.root}/{name}-{uuid.uuid4().hex[:12]}")
+    def fresh(self, name: str) -> Mart:
+        return self.mart(f"{name}_{uuid.uuid4().hex[:12]}")
 
     def feeds(self, deliveries=FIRST) -> RawFeeds:
         return RawFeeds.load(self.spark, self.source_dir, deliveries)
 
-    def first_mart(self) -> TableStore:
-        """The full build over the first delivery (built once, then reused)."""
-        store = self.store("full-first")
-        if not store.is_complete(TABLES):
-            build_full(self.spark, self.feeds(FIRST), store)
+    def _built(self, name: str, deliveries) -> Mart:
+        mart = self.mart(name)
+        if not all(map(mart.has, TABLES)):
+            build_full(self.spark, self.feeds(deliveries), mart)
         configure(self.spark)
-        return store
+        return mart
+
+    def first_mart(self) -> Mart:
+        """The full build over the first delivery (built once, then reused)."""
+        return self._built("first", FIRST)
 
-    def combined_mart(self) -> TableStore:
+    def combined_mart(self) -> Mart:
         """The full build over both deliveries appended (built once, then reused)."""
-        store = self.store("full-both")
-        if not store.is_complete(TABLES):
-            build_full(self.spark, self.feeds(BOTH), store)
-        configure(self.spark)
-        return store
+        return self._built("combined", BOTH)
 
-    def incremental_mart(self) -> TableStore:
+    def incremental_mart(self) -> Mart:
         """The first-delivery build with the second delivery loaded incrementally."""
-        store = self.first_mart().overlay(f"{self.root}/incremental", TABLES)
-        if not all(store.owns(n) for n in ("dim_customer",)) or not store.has("_done"):
-            load_incremental(self.spark, self.feeds(BOTH), store)
-            store.write("_done", self.spark.range(1))
-        return store
+        mart = self.mart("incremental")
+        if not mart.has("load_finished"):
+            load_incremental(self.spark, self.feeds(BOTH), mart.start_from(self.first_mart(), TABLES))
+            mart.write("load_finished", self.spark.range(1))
+        return mart
 
 
-def table_differences(spark: SparkSession, left: TableStore, right: TableStore,
+def table_differences(spark: SparkSession, left: Mart, right: Mart,
                       names: list[str] = TABLES) -> DataFrame:
     """Per table, rows (with multiplicity, NULLs equal) found only on the left
     and only on the right, from one grouping over both sides per table."""

@@ -1 +1 @@
-"""Raw feed readers and the versioned table store."""
+"""Raw feed readers and the stored tables of a mart."""

@@ -2,15 +2,15 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 
-
 from martlet.functions.parsing import utc_time
 from martlet.plans import mart as MT
 from martlet.plans import quality as Q
 from martlet.plans import validation as V
-from martlet.sources.store import TableStore
+from martlet.sources.tables import Mart
 
 
 def rows(df):
@@ -51,7 +51,8 @@ def test_only_full_utc_times_parse(spark):
         return spark.createDataFrame([(text,)], "t string").select(utc_time("t", "time")).first()[0]
     assert parse("2023-03-14 12:43:40 Z") == dt.datetime(2023, 3, 14, 12, 43, 40)
     assert parse("2023-03-14 12:43:40.317 Z").microsecond == 317000
-    assert parse("2023-03-14 12:43:40.317001 Z").microsecond == 317001
+    for digits in range(1, 7):
+        assert parse(f"2023-03-14 12:43:40.{'317001'[:digits]} Z").microsecond == int("317001"[:digits].ljust(6, "0"))
     assert parse(None) is None
     for text in ("12:43:40 Z", "2023", "2023-03-14", "2023-02-30 00:00:00 Z", ""):
         with pytest.raises(Exception, match="unparseable"):
@@ -72,11 +73,10 @@ def test_item_versions_are_traced_to_the_catalog(spark):
 
 
 @pytest.mark.parametrize("key, total", [("k2", 2), ("k1", 1)])  # appended, merged
-def test_loads_take_on_changed_columns(spark, tmp_path, key, total):
-    store = TableStore(spark, str(tmp_path))
-    stored = store.write("t", spark.createDataFrame([("k1", "7", "gone")], "id string, retyped string, removed string"))
-    new = spark.createDataFrame([(key, 8, 1.5)], "id string, retyped long, added double")
-    MT._apply(store, "t", stored, new, "id")
+def test_loads_take_on_changed_columns(spark, key, total):
+    store = Mart(spark, f"test_{uuid.uuid4().hex}")
+    store.write("t", spark.createDataFrame([("k1", "7", "gone")], "id string, retyped string, removed string"))
+    MT.upsert(store, "t", spark.createDataFrame([(key, 8, 1.5)], "id string, retyped long, added double"), "id")
     expected = {(key, 8, 1.5)} | ({("k1", 7, None)} if total == 2 else set())
     result = store.read("t")
     assert dict(result.dtypes) == {"id": "string", "retyped": "bigint", "added": "double"}
@@ -86,12 +86,11 @@ def test_loads_take_on_changed_columns(spark, tmp_path, key, total):
 def test_a_rewritten_feed_of_equal_size_is_another_input(spark, tmp_path):
     folder = tmp_path / "feed.parquet"
     folder.mkdir()
-    store = TableStore(spark, str(tmp_path / "store"))
     seen = set()
     for text, when in (("aa", 1_000), ("bb", 2_000)):
         (folder / "part-0").write_text(text)
 
         os.utime(folder / "part-0", (when, when))
         os.utime(folder, (500, 500))
-        seen.add(store.fingerprint_of([str(folder)]))
+        seen.add(MT.files_fingerprint(spark, [str(folder)]))
     assert len(seen) == 2

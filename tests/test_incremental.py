@@ -5,15 +5,16 @@ All keys, names and amounts are made up for the tests.
 """
 
 import datetime as dt
-import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from martlet.operators.incremental import merge_by_key, merge_with_schema_sync, sync_columns
+from martlet.operators.incremental import logs_after, merge_by_key, merge_with_schema_sync, sync_columns
 from martlet.plans import mart as MT
-from martlet.sources.raw import RawFeeds
-from martlet.sources.store import TableStore
+from martlet.plans.staging import stg_purchase_logs
+from martlet.sources.raw import PURCHASE_LOGS_SCHEMA, RawFeeds
+from martlet.sources.tables import MONTH, Mart
 from tests import small_store
 from tests.small_store import basket, payload
 
@@ -53,9 +54,9 @@ def both(spark):
 @pytest.fixture(scope="module")
 def loaded(spark):
     first, all_feeds = both(spark)
-    base = TableStore(spark, tempfile.mkdtemp(prefix="inc-base-", dir="/tmp"))
+    base = Mart(spark, f"test_{uuid.uuid4().hex}")
     MT.build_full(spark, first, base)
-    store = base.overlay(tempfile.mkdtemp(prefix="inc-", dir="/tmp"), MT.TABLES)
+    store = Mart(spark, f"test_{uuid.uuid4().hex}").start_from(base, MT.TABLES)
     MT.load_incremental(spark, all_feeds, store)
     return base, store, all_feeds
 
@@ -114,7 +115,7 @@ def test_second_run_changes_nothing(spark, loaded):
 @pytest.mark.parametrize("stop_after", ["dim_item_history", "fct_purchases", "rep_category_performance"])
 def test_resume_after_stop(spark, loaded, stop_after):
     base, clean, all_feeds = loaded
-    store = base.overlay(tempfile.mkdtemp(prefix="inc-stop-", dir="/tmp"), MT.TABLES)
+    store = Mart(spark, f"test_{uuid.uuid4().hex}").start_from(base, MT.TABLES)
     MT.load_incremental(spark, all_feeds, store, until=stop_after)
     MT.load_incremental(spark, all_feeds, store)
     for n in MT.TABLES:
@@ -128,7 +129,7 @@ def test_base_store_is_untouched(loaded):
 
 def test_full_rebuild_differs_only_where_expected(spark, loaded):
     _, store, all_feeds = loaded
-    full = TableStore(spark, tempfile.mkdtemp(prefix="inc-full-", dir="/tmp"))
+    full = Mart(spark, f"test_{uuid.uuid4().hex}")
     MT.build_full(spark, all_feeds, full)
     diff = {r["table_name"]: (r["only_incremental"], r["only_full"])
             for r in MT.table_differences(spark, store, full).collect()}
@@ -160,16 +161,67 @@ def test_schema_sync(spark):
     assert sorted(merged.collect(), key=str) == sorted([(1, None, None), (2, 2.5, "new")], key=str)
 
 
-def test_loads_without_replaced_keys_append_instead_of_rewriting(loaded):
-    _, store, _ = loaded
-    for name in ("dim_promo", "dim_item", "fct_purchases", "fct_purchases_items", "rep_category_performance"):
-        paths = store.latest_paths(name)
-        assert len(paths) == 2, name  # the first-delivery folder plus the new rows' folder
+def _files(mart, name):
+    return {(r[0], r[1]) for r in mart.read(name).select("_metadata.file_path", "_metadata.file_modification_time").distinct().collect()}
 
 
-def test_recorded_watermarks_equal_scanned_maxima(loaded):
-    from pyspark.sql import functions as F
-    _, store, _ = loaded
-    for name, col in MT.WATERMARKS.items():
-        c = F.unix_date(F.col(col)) if name in MT.DATE_MARKS else F.unix_micros(F.col(col))
-        assert store.mark(name, col) == store.read(name).agg(F.max(c)).first()[0], name
+def test_loads_without_replaced_keys_keep_every_stored_file(spark, loaded):
+    base, _, all_feeds = loaded
+    mart = Mart(spark, f"test_{uuid.uuid4().hex}").start_from(base, MT.TABLES)
+    appended = ("dim_promo", "dim_item", "fct_purchases", "fct_purchases_items", "rep_category_performance")
+    before = {name: _files(mart, name) for name in appended}
+    MT.load_incremental(spark, all_feeds, mart)
+    for name in appended:
+        assert before[name] < _files(mart, name), name
+
+
+def test_a_resent_order_rewrites_its_month_only(spark, loaded):
+    base, _, _ = loaded
+    mart = Mart(spark, f"test_{uuid.uuid4().hex}").start_from(base, ["fct_purchases"])
+    before, rows = _files(mart, "fct_purchases"), {r["purchase_key"]: r for r in mart.read("fct_purchases").collect()}
+    resent = spark.createDataFrame([rows["O2"]], mart.read("fct_purchases").schema).withColumn("total_basket_value", F.lit(9.5))
+    MT.upsert(mart, "fct_purchases", resent, "purchase_key")
+    after = {r["purchase_key"]: r for r in mart.read("fct_purchases").collect()}
+    assert after.pop("O2")["total_basket_value"] == 9.5 and rows.pop("O2") and after == rows
+    changed = {path.split(f"{MONTH}=")[1][:7] for path, _ in before ^ _files(mart, "fct_purchases")}
+    assert changed == {"2023-02"}
+    # O1 is the only order of January: moved to March, it leaves its month empty.
+    moved = spark.createDataFrame([rows["O1"]], mart.read("fct_purchases").schema).withColumn(
+        "time_order_received_utc", F.lit("2023-03-20").cast("timestamp"))
+    MT.upsert(mart, "fct_purchases", moved, "purchase_key")
+    assert mart.read("fct_purchases").where("purchase_key = 'O1'").count() == 1 and mart.read("fct_purchases").count() == 5
+
+
+def test_new_columns_write_no_stored_row(spark):
+    mart = Mart(spark, f"test_{uuid.uuid4().hex}")
+    mart.write("t", spark.createDataFrame([("a", 1)], "k string, v int"))
+    before = _files(mart, "t")
+    MT.upsert(mart, "t", spark.createDataFrame([("b", 2, 0.5)], "k string, v int, added double"), "k")
+    assert before < _files(mart, "t")
+    assert sorted(mart.read("t").collect()) == [("a", 1, None), ("b", 2, 0.5)]
+
+
+def test_repair_equals_a_full_build_and_is_done_once(spark, loaded):
+    _, store, all_feeds = loaded
+    mart = Mart(spark, f"test_{uuid.uuid4().hex}").start_from(store, MT.TABLES)
+    full = MT.build_full(spark, all_feeds, Mart(spark, f"test_{uuid.uuid4().hex}"))
+    assert "fct_purchases" in MT.repair(spark, all_feeds, mart)
+    for name in MT.TABLES:
+        assert sorted(map(str, mart.read(name).collect())) == sorted(map(str, full.read(name).collect())), name
+    files = {name: _files(mart, name) for name in MT.TABLES}
+    assert MT.repair(spark, all_feeds, mart) == []
+    assert {name: _files(mart, name) for name in MT.TABLES} == files
+
+
+def test_the_load_mark_reaches_the_raw_scan(spark, tmp_path):
+    """Times with every number of fraction digits; only those after the mark stay, and the scan skips older text."""
+    texts = ["2023-03-14 12:43:39.9 Z", "2023-03-14 12:43:40 Z", "2023-03-14 12:43:40.3 Z", "2023-03-14 12:43:40.31 Z",
+             "2023-03-14 12:43:40.3171Z", "2023-03-14 12:43:40.31712 Z", "2023-03-14 12:43:40.317123 Z", "2023-03-15 00:00:00 Z"]
+    rows = [(f"O{i}", t, "c", 1, 0.0, 0.0, 0.0, None) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, PURCHASE_LOGS_SCHEMA).write.parquet(str(tmp_path / "orders"))
+    raw = spark.read.parquet(str(tmp_path / "orders"))
+    mark = 1_678_797_820_310_000  # 2023-03-14 12:43:40.31
+    new = logs_after(raw, stg_purchase_logs, "time_order_received_utc", mark)
+    assert {r["purchase_key"] for r in new.collect()} == {"O4", "O5", "O6", "O7"}
+    assert "GreaterThanOrEqual(time_order_received_utc,2023-03-14 12:43" in new.select("purchase_key")._jdf.queryExecution().toString()
+    assert logs_after(raw, stg_purchase_logs, "time_order_received_utc", None).count() == len(texts)

@@ -1,7 +1,7 @@
 """The whole mart on a store small enough to work out by hand."""
 
 import datetime as dt
-import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +11,13 @@ from martlet.plans import mart as MT
 from martlet.plans import models as M
 from martlet.plans import quality as Q
 from martlet.plans import validation as V
-from martlet.sources.store import TableStore
+from martlet.sources.tables import Mart
 from tests import small_store
 
 
 @pytest.fixture(scope="module")
 def mart(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="small-mart-", dir="/tmp"))
+    store = Mart(spark, f"test_{uuid.uuid4().hex}")
     MT.build_full(spark, small_store.feeds(spark), store)
     return store
 
