@@ -22,10 +22,15 @@ def landed_files(spark: SparkSession, schema, max_files_per_trigger: int | None
     return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader
 
 
-def store_batch(table: str, batch: DataFrame, batch_id: int, *partitions: str) -> DataFrame:
-    """Store a micro-batch as its own folder of the table and return it read back."""
+def store_batch(table: str, batch: DataFrame, batch_id: int, sort_by: str | None = None) -> DataFrame:
+    """Store a micro-batch as its own folder of the table and return it read back.
+
+    With ``sort_by`` its files hold separate ranges of that column, so that later
+    reads can skip most of them.
+    """
     folder = f"{table}/batch={batch_id}"
-    batch.write.mode("overwrite").partitionBy(*partitions).parquet(folder)
+    rows = batch if sort_by is None else batch.repartitionByRange(sort_by).sortWithinPartitions(sort_by)
+    rows.write.mode("overwrite").parquet(folder)
     return batch.sparkSession.read.schema(batch.schema).parquet(folder)
 
 

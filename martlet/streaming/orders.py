@@ -1,10 +1,12 @@
 """Streaming order staging with upserts by order key, and daily order totals.
 
-Each micro-batch is appended with its rows' place in the order of arrival, by
-order day. Reading picks the row of each order that arrived last, so the result
-does not depend on how the stream was cut into batches. The totals of the days
-in the batch, and only those, are computed again from these days' rows. Late
-rows are applied, never dropped. An order sent again keeps its received time.
+Each micro-batch is appended with its rows' place in the order of arrival,
+sorted by order day into a few files whose statistics tell the days. Reading
+picks the row of each order that arrived last, so the result does not depend on
+how the stream was cut into batches. The totals of the days in the batch, and
+only those, are computed again from these days' rows and appended; the latest
+of a day counts. Late rows are applied, never dropped. An order sent again for
+another day leaves a note in its old one, so that it counts once.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("order_date", T.DateType()),
     T.StructField("orders", T.LongType()),
     T.StructField("total_basket_value", T.DoubleType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 STAGED_COLUMNS = [f.name for f in STAGED_ORDER_SCHEMA.fields]
@@ -47,9 +50,15 @@ ARRIVAL_SCHEMA = T.StructType([
     *STAGED_ORDER_SCHEMA.fields,
     T.StructField("_arrived", T.TimestampType()),
     T.StructField("_file", T.StringType()),
+    T.StructField("_row", T.LongType()),
     T.StructField("order_date", T.DateType()),
+    T.StructField("_moved", T.BooleanType()),
+    T.StructField("batch", T.LongType()),
 ])
 
+# Later files beat earlier ones; within a file any fixed order will do.
+ARRIVAL_ORDER = ("_arrived", "_file", "_row")
+
 
 def order_log_stream(spark: SparkSession, landing_path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,21 +77,29 @@ def daily_totals(orders: DataFrame) -> DataFrame:
         round_micros(F.sum(micros("total_basket_value")), 2).alias("total_basket_value"))
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """The row of each order that arrived last: later files beat earlier ones."""
-    rank = F.struct("_arrived", "_file", F.xxhash64(*STAGED_COLUMNS))
-    return latest_per_key(rows, "purchase_key", rank, [c for c in STAGED_COLUMNS if c != "purchase_key"]).select(*STAGED_COLUMNS)
+def _moved_orders(versions: DataFrame) -> DataFrame:
+    """A note for each day that has a version of an order whose latest version is of another day."""
+    newest = latest_per_key(versions, "purchase_key", F.struct(*ARRIVAL_ORDER), ["order_date", *ARRIVAL_ORDER], prefix="_newest_")
+    days = versions.select("purchase_key", "order_date").distinct().join(newest, "purchase_key").where("order_date <> _newest_order_date")
+    return days.select("purchase_key", "order_date", *(F.col(f"_newest_{c}").alias(c) for c in ARRIVAL_ORDER), F.lit(True).alias("_moved"))
 
 
 def apply_batch(store_root: str, batch: DataFrame, batch_id: int) -> None:
-    """Append one micro-batch and renew the totals of its days."""
+    """Append one micro-batch and the new totals of its days."""
     spark, orders = batch.sparkSession, f"{store_root}/{ORDERS}"
-    dated = batch.withColumn("order_date", F.to_date("time_order_received_utc"))
-    added = store_batch(orders, dated, batch_id, "order_date")
+    dated = (batch.withColumn("_row", F.xxhash64(*STAGED_COLUMNS)).withColumn("order_date", F.to_date("time_order_received_utc"))
+             .withColumn("_moved", F.lit(False)))
+    place = ["purchase_key", "order_date", *ARRIVAL_ORDER]
+    earlier = stored_rows(spark, orders, ARRIVAL_SCHEMA).where((F.col("batch") != batch_id) & ~F.col("_moved")).select(*place)
+    versions = earlier.join(dated.select("purchase_key").distinct(), "purchase_key", "left_semi").unionByName(dated.select(*place))
+    added = store_batch(orders, dated.unionByName(_moved_orders(versions), allowMissingColumns=True), batch_id, "order_date")
     days = [r.order_date for r in added.select("order_date").distinct().collect()]
     touched = stored_rows(spark, orders, ARRIVAL_SCHEMA).where(F.col("order_date").isin(days))
-    (daily_totals(_latest(touched)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_date").parquet(f"{store_root}/{DAILY}"))
+    latest = latest_per_key(touched, ["order_date", "purchase_key"], F.struct(*ARRIVAL_ORDER), ["total_basket_value", "_moved"])
+    totals = latest.groupBy("order_date").agg(
+        F.count_if(~F.col("_moved")).alias("orders"),
+        round_micros(F.sum(F.when(~F.col("_moved"), micros("total_basket_value"))), 2).alias("total_basket_value"))
+    store_batch(f"{store_root}/{DAILY}", totals, batch_id, "order_date")
 
 
 def run_order_stream(spark: SparkSession, landing_path: str, store_root: str,
@@ -99,9 +116,12 @@ def run_order_stream(spark: SparkSession, landing_path: str, store_root: str,
 
 def staged_orders(spark: SparkSession, store_root: str) -> DataFrame:
     """One row per order: the version that arrived last."""
-    return _latest(stored_rows(spark, f"{store_root}/{ORDERS}", ARRIVAL_SCHEMA))
+    rows = stored_rows(spark, f"{store_root}/{ORDERS}", ARRIVAL_SCHEMA).where(~F.col("_moved"))
+    values = [c for c in STAGED_COLUMNS if c != "purchase_key"]
+    return latest_per_key(rows, "purchase_key", F.struct(*ARRIVAL_ORDER), values).select(*STAGED_COLUMNS)
 
 
 def daily_orders(spark: SparkSession, store_root: str) -> DataFrame:
-    """Orders and recorded basket value per UTC day."""
-    return stored_rows(spark, f"{store_root}/{DAILY}", DAILY_SCHEMA).select(DAILY_SCHEMA.names)
+    """Orders and recorded basket value per UTC day: the latest totals of each day that has orders."""
+    totals = stored_rows(spark, f"{store_root}/{DAILY}", DAILY_SCHEMA)
+    return latest_per_key(totals, "order_date", F.col("batch"), ["orders", "total_basket_value"]).where("orders > 0")

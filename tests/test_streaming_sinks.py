@@ -37,6 +37,25 @@ def test_order_sink_replay_and_resend(spark):
     assert daily == {dt.date(2023, 5, 1): (1, 12.5), dt.date(2023, 5, 2): (1, 5.0)}
 
 
+def test_an_order_sent_again_for_another_day_counts_once(spark):
+    """Order A moves twice, an older version of B lands late, and no day keeps a stale count."""
+    store = tempfile.mkdtemp(prefix="sink-", dir="/tmp")
+    days = [dt.datetime(2023, 5, d, 10) for d in range(1, 5)]
+
+    def row(key, day, total):
+        return days[day], key, "c", 1, 0.5, 3.0, total, "[]"
+
+    batches = [([row("A", 0, 1.0), row("B", 3, 2.0), row("C", 1, 4.0)], 2), ([row("A", 1, 8.0)], 3),
+               ([row("B", 2, 16.0)], 1), ([row("C", 1, 5.0)], 4), ([row("A", 0, 32.0)], 5)]
+    for i, (rows, arrived) in enumerate(batches):
+        for _ in range(2):  # every batch is replayed
+            order_stream.apply_batch(store, order_batch(spark, rows, dt.datetime(2024, 1, arrived)), i)
+    daily = {r.order_date.day: (r.orders, r.total_basket_value) for r in order_stream.daily_orders(spark, store).collect()}
+    assert daily == {1: (1, 32.0), 2: (1, 5.0), 4: (1, 2.0)}
+    assert sorted(r.purchase_key for r in order_stream.staged_orders(spark, store).collect()) == ["A", "B", "C"]
+    assert len(list(Path(store).rglob("part-*"))) <= 2 * len(batches)
+
+
 def test_item_sink_ignores_late_older_logs(spark):
     store = tempfile.mkdtemp(prefix="sink-items-", dir="/tmp")
     f = small_store.feeds(spark)
