@@ -2,9 +2,9 @@
 
 What is normal differs between sources, so nothing but the shortest texts and
 texts that repeat themselves are judged by fixed rules. For all else, quantile
-sketches of each measure are built per language and source, merged where a
-source is too small to speak for itself, and turned into limits far outside the
-group's own spread. The limits are joined back to the documents.
+sketches of each measure are built per language and source, steadied by the
+merged sketches of the language where a source is small, and turned into limits
+far outside the group's own spread. The limits are joined back to the documents.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ MEASURED = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 # which a measure hardly varies still tolerates this much variation.
 MEASURES = {"word_length": 0.25, "symbols_per_word": 0.03, "dup_lines_per_line": 0.1}
 QUARTILES = [0.25, 0.5, 0.75]
-SPREADS = 6.0
-LEAST_GROUP = 200
+SPREADS = 13.0
+# A group of so many documents is judged half by its own quartiles, half by those of its language.
+STEADY_GROUP = 50
 STEADY_WORDS = 60
 
 
@@ -75,11 +76,13 @@ def _values() -> dict[str, Column]:
 
 
 def learn_limits(measured: DataFrame, lang: str, source: str) -> DataFrame:
-    """One row per language and source with the normal range (``low``, ``high``) and tolerated ``width`` by measure.
+    """One row per language and source with the normal ``middle`` and tolerated ``width`` of each measure.
 
-    Each group's quantile sketches are mergeable: a group of fewer than
-    ``LEAST_GROUP`` documents is judged by its language's merged sketches, and a
-    language with fewer by those of all documents.
+    The quartiles of a group's sketch are blended with those of its language's
+    merged sketches, and these with those of all documents: the more documents a
+    group has, the more its own count, without a size at which that jumps. The
+    spread is the smaller distance from the median to a quartile, so junk that
+    makes up less than half of a group does not stretch what is normal there.
     """
     sketch = [F.kll_sketch_agg_double(v.cast("double"), F.lit(800)).alias(k) for k, v in _values().items()]
     groups = (measured.filter("n_words > 0").groupBy(F.col(lang).alias("lang"), F.col(source).alias("source"))
@@ -89,12 +92,20 @@ def learn_limits(measured: DataFrame, lang: str, source: str) -> DataFrame:
     languages = groups.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("n_wide"), *merged)
     everything = groups.agg(*merged).filter(F.lit(groups.limit(1).count() > 0)).collect()
     limits = groups.join(languages, F.col("lang").eqNullSafe(F.col("of")))
+
+    def quartiles(sketch: Column) -> Column:
+        return F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, QUARTILES)))
+
+    def blend(own: Column, wide: Column, n: str) -> Column:
+        share = F.col(n) / (F.col(n) + STEADY_GROUP)
+        return F.zip_with(own, wide, lambda a, b: a * share + b * (1 - share))
+
     for k, least in MEASURES.items():
         whole = F.lit(bytes(everything[0][f"{k}_wide"]) if everything else None)
-        best = F.when(F.col("n") >= LEAST_GROUP, F.col(k)).when(F.col("n_wide") >= LEAST_GROUP, F.col(f"{k}_wide")).otherwise(whole)
-        limits = limits.withColumn("q", F.kll_sketch_get_quantile_double(best, F.array(*map(F.lit, QUARTILES))))
-        width = F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(least)) * SPREADS
-        limits = limits.withColumn(k, F.struct(F.col("q")[0].alias("low"), F.col("q")[2].alias("high"), width.alias("width")))
+        wide = blend(quartiles(F.col(f"{k}_wide")), quartiles(whole), "n_wide")
+        limits = limits.withColumn("q", blend(quartiles(F.col(k)), wide, "n"))
+        spread = F.greatest(F.least(F.col("q")[1] - F.col("q")[0], F.col("q")[2] - F.col("q")[1]), F.lit(least / 2))
+        limits = limits.withColumn(k, F.struct(F.col("q")[1].alias("middle"), (spread * SPREADS).alias("width")))
     return limits.select("lang", "source", *MEASURES)
 
 
@@ -119,6 +130,6 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     slack = {"word_length": F.greatest(F.lit(1.0), F.sqrt(STEADY_WORDS / F.col("n_words")))}
     for k, value in _values().items():
         width = F.col(f"__limits.{k}.width") * slack.get(k, F.lit(1.0))
-        within = within & value.between(F.col(f"__limits.{k}.low") - width, F.col(f"__limits.{k}.high") + width)
+        within = within & (F.abs(value - F.col(f"__limits.{k}.middle")) <= width)
     return (joined.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(within, F.lit(False)))
             .drop("__limits", "__lang", "__source"))

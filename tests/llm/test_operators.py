@@ -253,6 +253,33 @@ def test_longest_rule_judges_hosts_below_and_path_beginnings(spark):
         url_rules.judge_urls(frame, [("block", "a", "/"), ("allow", "a", "/")])
 
 
+def _plain(pick, junk=False):
+    """A made-up text of 60 different words, or one full of symbols."""
+    words = [f"{pick.choice('abcdefgh')}{'word'[:pick.randint(1, 4)]}{i}" for i in range(60)]
+    return " ".join(x + "#$%" for x in words) if junk else " ".join(words)
+
+
+def test_junk_of_nearly_half_a_source_is_found(spark):
+    pick = random.Random(4)
+    rows = [(i, _plain(pick, junk=i % 5 < 2), "en", "s") for i in range(300)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.collect() if not r.kept} == {i for i in range(300) if i % 5 < 2}
+
+
+def test_quality_limits_do_not_jump_with_the_size_of_a_source(spark):
+    """Longer words are normal in one source: its limits move little with every document that joins it."""
+    pick = random.Random(5)
+    common = [(_plain(pick), "en", "common") for _ in range(400)]
+    own = [(_plain(pick).replace("w", "wwwwwwww"), "en", "own") for _ in range(201)]
+    middles = []
+    for n in (10, 49, 50, 51, 199, 200, 201):
+        docs = spark.createDataFrame(common + own[:n], "text string, lang string, source string")
+        limits = quality.learn_limits(quality.with_measures(docs), "lang", "source")
+        middles.append(limits.where("source = 'own'").first().word_length.middle)
+    assert middles == sorted(middles) and middles[-1] - middles[0] > 1
+    assert all(b - a < 0.1 for a, b in ((middles[1], middles[2]), (middles[2], middles[3]), (middles[4], middles[5]), (middles[5], middles[6])))
+
+
 def test_quality_limits_follow_each_source(spark, none):
     pick = random.Random(4)
     def text(symbol, n=60):
