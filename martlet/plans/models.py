@@ -161,20 +161,25 @@ def promo_days(promo: DataFrame, with_discount: bool, distinct: bool = True) ->
     return (days.distinct() if distinct else days).withColumn("_promoted", F.lit(True))
 
 
-def promo_order_keys(purchases: DataFrame, promo: DataFrame) -> DataFrame:
-    """Distinct keys of orders with some basket item under promotion at order time."""
-    entries = explode_basket(purchases, ["purchase_key", "time_order_received_utc"]).withColumn(
+# What tells the versions of an order apart, as far as promotions are concerned.
+ORDER_VERSION = ["purchase_key", "time_order_received_utc", "_basket"]
+
+
+def promo_orders(purchases: DataFrame, promo: DataFrame) -> DataFrame:
+    """Distinct order versions with some basket item under promotion at order time."""
+    entries = explode_basket(purchases, ORDER_VERSION).withColumn(
         "promo_day", F.to_date("time_order_received_utc"))
     hits = entries.join(promo_days(promo, with_discount=False).drop("_promoted"),
                         ["item_key", "promo_day"], "left_semi")
-    return hits.select("purchase_key").distinct()
+    return hits.select(*ORDER_VERSION).distinct()
 
 
 def fct_purchases(purchases: DataFrame, promo: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order with its date, basket totals, item list, the customer's
     returning flag and whether any basket item was on promotion."""
+    purchases = purchases.withColumn("_basket", F.xxhash64("item_basket_description"))
     parsed = parsed_basket(purchases).select(
-        "purchase_key", "time_order_received_utc",
+        *ORDER_VERSION,
         F.to_date("time_order_received_utc").alias("time_order_received_date"),
         "customer_key",
         F.col("delivery_distance_line_meters").alias("delivery_distance_meters"),
@@ -183,10 +188,10 @@ def fct_purchases(purchases: DataFrame, promo: DataFrame, customers: DataFrame)
         basket_item_keys(F.col("_entries")).alias("_keys"),
     )
     orders = parsed.withColumn("items_in_basket", joined_keys(F.col("_keys"))).drop("_keys")
-    flagged = promo_order_keys(purchases, promo).withColumn("is_promo_order", F.lit(True))
+    flagged = promo_orders(purchases, promo).withColumn("is_promo_order", F.lit(True))
     returning = customers.select("customer_key", "is_returning_customer")
     joined = (orders.join(returning, "customer_key", "left")
-              .join(flagged, "purchase_key", "left")
+              .join(flagged, ORDER_VERSION, "left")
               .withColumn("is_promo_order", F.coalesce(F.col("is_promo_order"), F.lit(False))))
     return joined.select(*ORDER_COLUMNS)
 

@@ -115,3 +115,12 @@ def test_exactly_five_cents_is_not_a_mismatch(spark):
     lines = M.fct_purchases_items(s, history, promo)
     assert V.reconcile_gross(orders_f, lines).first()[0] == 1
     assert [r["purchase_key"] for r in V.reconcile_discounted(orders_f, lines, promo).collect()] == ["E2"]
+
+
+def test_versions_of_one_order_have_their_own_promotion_flag(spark):
+    """One key, one time, two baskets: only the one with the promoted item is flagged."""
+    first = ("O9", "2023-02-10 10:00:00 Z", "c1", 1000, 0.5, 3.0, 2.0, basket(("A", 1)))
+    f = small_store.feeds(spark, orders=[first, (*first[:7], basket(("B", 1)))])
+    orders = S.stg_purchase_logs(f.purchase_logs)
+    fact = M.fct_purchases(orders, M.dim_promo(f.promotions, M.DEFAULT_AS_OF), M.dim_customer(orders))
+    assert {r["items_in_basket"]: r["is_promo_order"] for r in fact.collect()} == {"A": True, "B": False}
