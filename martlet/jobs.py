@@ -492,6 +492,15 @@ def category_discount_cost(spark, source_dir):
     return PR.category_discount_cost(_staged(spark, source_dir).purchases, m.read("dim_item_history"), m.read("dim_item"), m.read("dim_promo"))
 
 
+def category_restatement(spark, source_dir):
+    m = _mart(spark, source_dir)
+    return PR.category_restatement(m.read("fct_purchases_items"), m.read("dim_item_history"), m.read("dim_item"))
+
+
+def promo_acquired_customers(spark, source_dir):
+    return PR.promo_acquired_customers(_orders(spark, source_dir))
+
+
 def price_period_sales(spark, source_dir):
     return PR.price_period_sales(_staged(spark, source_dir).purchases, _mart(spark, source_dir).read("dim_item_history"))
 

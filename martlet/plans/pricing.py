@@ -1,14 +1,15 @@
-"""What prices and promotions do to sales: lift, discount cost, price periods and unpriced entries."""
+"""What prices, promotions and categories do to sales: lift, discount cost, price periods, unpriced entries,
+restated categories and customers won by promotions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.exact import MICROS, micros, round_ratio
+from martlet.functions.exact import MICROS, exact_quotient, micros, round_micros, round_ratio
 from martlet.operators.baskets import explode_basket
-from martlet.operators.temporal import asof_join, scd2_intervals
-from martlet.plans.models import price_periods, promo_days
+from martlet.operators.temporal import asof_intervals, asof_join, scd2_intervals
+from martlet.plans.models import price_periods, promo_days, version_order
 
 DAY_MICROS = 86_400_000_000
 
@@ -119,3 +120,45 @@ def price_period_sales(purchases: DataFrame, history: DataFrame) -> DataFrame:
             .withColumn("units_sold", F.coalesce("_units", F.lit(0))).withColumn("observed_days", F.col("_shared") / F.lit(float(DAY_MICROS)))
             .select("item_key", "price_from_utc", F.col("_to").alias("price_to_utc"), F.col("price_including_vat").alias("list_price"),
                     "previous_price", "observed_days", "units_sold", (F.col("units_sold") / F.col("observed_days")).alias("units_per_day")))
+
+
+def category_restatement(lines: DataFrame, history: DataFrame, items: DataFrame) -> DataFrame:
+    """Per month and category, revenue by the items' current category and by the one at sale.
+
+    Reports use the current category, so an item that changes it takes its past
+    revenue along: ``moved_in`` to the new category, ``moved_out`` of the old one.
+    """
+    versions = asof_intervals(history, "item_key", "valid_from_utc", version_order(), ["category"]).withColumnRenamed("category", "_sold_as")
+    sold = (asof_join(lines, versions, "item_key", "time_order_received_utc")
+            .join(items.select("item_key", F.col("category").alias("_now")), "item_key")
+            .groupBy(F.date_format("time_order_received_utc", "yyyy-MM").alias("order_month"), "_now", "_sold_as")
+            .agg(F.sum(F.col("quantity") * micros("item_price_at_purchase")).alias("_revenue")))
+    none, revenue = F.lit(0).cast("long"), F.col("_revenue")
+    moved = F.when(~F.col("_now").eqNullSafe(F.col("_sold_as")), revenue).otherwise(none)
+    names = ["category", "revenue_current", "revenue_at_sale", "moved_in", "moved_out"]
+    sides = [(F.col("_now"), revenue, none, moved, none), (F.col("_sold_as"), none, revenue, none, moved)]
+    parts = F.array(*(F.struct(*(c.alias(n) for c, n in zip(side, names))) for side in sides))
+    return (sold.select("order_month", F.inline(parts)).groupBy("order_month", "category")
+            .agg(*(round_micros(F.sum(n), 2).alias(n) for n in names[1:])))
+
+
+def promo_acquired_customers(orders: DataFrame, days: int = 90) -> DataFrame:
+    """Whether customers whose first order was on promotion come back and spend as much as the others.
+
+    Each customer is followed for ``days`` after the first order; those who came
+    too late to be followed that long don't count.
+    """
+    newest = orders.agg(F.max(F.unix_micros("time_order_received_utc"))).first()[0]
+    at, window = F.unix_micros("time_order_received_utc"), days * DAY_MICROS
+    firsts = orders.groupBy("customer_key").agg(
+        F.min_by(F.struct(at.alias("at"), "purchase_key", "is_promo_order"), F.struct("time_order_received_utc", "purchase_key")).alias("_first"))
+    firsts = firsts.where(F.col("_first.at") + window <= F.lit(newest).cast("long"))
+    later = (orders.select("customer_key", "purchase_key", at.alias("_at"), micros("total_basket_value").alias("_spend")).join(firsts, "customer_key")
+             .where((F.col("purchase_key") != F.col("_first.purchase_key")) & (F.col("_at") <= F.col("_first.at") + window))
+             .groupBy("customer_key").agg(F.count(F.lit(1)).alias("_later"), F.coalesce(F.sum("_spend"), F.lit(0)).alias("_spend")))
+    sums = firsts.join(later, "customer_key", "left").groupBy(F.col("_first.is_promo_order").alias("first_order_on_promo")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count("_later").alias("returned_customers"),
+        F.coalesce(F.sum("_later"), F.lit(0)).alias("_later"), F.coalesce(F.sum("_spend"), F.lit(0)).alias("_spend"))
+    return sums.select("first_order_on_promo", "customers", "returned_customers", (F.col("returned_customers") / F.col("customers")).alias("return_rate"),
+                       (F.col("_later") / F.col("customers")).alias("avg_later_orders"),
+                       exact_quotient(F.col("_spend"), F.col("customers") * MICROS).alias("avg_later_spend"))

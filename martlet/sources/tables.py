@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,6 @@ class Mart:
 
     def start_from(self, other: Mart, tables: list[str]) -> Mart:
         """Copy another mart's tables, to load on top of them and leave the others as they are."""
-        for table in tables:
-            self.write(table, other.read(table))
+        with ThreadPoolExecutor(len(tables)) as pool:  # small tables don't wait for large ones
+            list(pool.map(lambda table: self.write(table, other.read(table)), tables))
         return self
