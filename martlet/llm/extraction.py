@@ -2,10 +2,10 @@
 
 Pages of one host share their template. Each page is paired with the page next
 to it in URL order, their text lines are aligned by a longest common
-subsequence, and lines that both have are template text. What a page's markup
-says about itself is checked as well: menus, adverts and the like differ from
-page to page, and articles are reposted, so lines in an element for such
-parts never count as main text, and lines in an article always do.
+subsequence, and lines that both have are template text. A page's markup then
+settles what this can't tell: menus, adverts and the like differ from page to
+page, so what is left in elements for such parts goes as well, and articles quote
+each other or are reposted, so shared headings and paragraphs of an article stay.
 """
 
 from __future__ import annotations
@@ -43,23 +43,29 @@ BLOCKS = FRAME | MAIN | {
     "h1", "h2", "h3", "h4", "h5", "h6", "head", "hr", "html", "li", "ol", "p", "pre", "section", "summary", "table", "tbody",
     "td", "tfoot", "th", "thead", "tr", "ul"}
 VOID = {"hr"}
+# Elements for running text: in an article, lines directly in them are the author's, whoever else has them.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dd", "dt", "td", "th", "figcaption", "caption"}
 # Elements whose end tag may be left out: the next of their kind, or a block after a paragraph, ends them.
 UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th"}
 
-FRAME_LINE, OTHER_LINE, MAIN_LINE = 0, 1, 2
+# A line of an article is main text if it is directly in an element for running text.
+FRAME_LINE, OTHER_LINE, ARTICLE_LINE, MAIN_LINE = 0, 1, 2, 3
 # The kind of an article's text while a page is read, plus the number of elements around it that are named like frame.
-_ARTICLE = 3
+_ARTICLE = 4
+
+# The most ranges into which large hosts are split.
+MOST_RANGES = 20_000
 
 
 def text_lines(html: str) -> list[tuple[str, int]]:
-    """The text of each block in page order with its kind: frame, other or main.
+    """The text of each block in page order with its kind: frame, other, in an article or main.
 
     Character references are decoded and white space in a line is one blank.
     An article within elements that only their names mark as frame is main text,
     unless others are within fewer: a layout can be called "with-sidebar", but
     comments and teasers beside the article can be articles too.
     """
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, bool]] = []
     run: list[str] = []
     # Open blocks, the kind of their text and how many blocks named like frame they are in; None within an element for frame.
     opened: list[tuple[str, int, int | None]] = []
@@ -69,7 +75,7 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         line = " ".join(unescape("".join(run)).split())
         run.clear()
         if line:
-            lines.append((line, opened[-1][1] if opened else OTHER_LINE))
+            lines.append((line, opened[-1][1] if opened else OTHER_LINE, bool(opened) and opened[-1][0] in PROSE))
 
     while found := _MARKUP.search(html, at):
         run.append(html[at:found.start()])
@@ -102,8 +108,14 @@ def text_lines(html: str) -> list[tuple[str, int]]:
                 opened.append((name, kind, named))
     run.append(html[at:])
     end_line()
-    article = min((kind for _, kind in lines if kind >= _ARTICLE), default=_ARTICLE)
-    return [(line, kind if kind < _ARTICLE else MAIN_LINE if kind == article else FRAME_LINE) for line, kind in lines]
+    article = min((kind for _, kind, _ in lines if kind >= _ARTICLE), default=_ARTICLE)
+
+    def settled(kind: int, prose: bool) -> int:
+        if kind in (MAIN_LINE, article):
+            return MAIN_LINE if prose else ARTICLE_LINE
+        return kind if kind < MAIN_LINE else FRAME_LINE
+
+    return [(line, settled(kind, prose)) for line, kind, prose in lines]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -143,14 +155,13 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(lines: list[dict], neighbour: list[dict] | None) -> str:
-    """The lines of the main text: those marked so or, without any, those the neighbour lacks."""
+    """The lines that the neighbour lacks and an article's running text, without lines that the markup sets apart."""
     shared = common_lines([x["line"] for x in lines], [x["line"] for x in neighbour]) if neighbour else set()
-    marked = any(x["kind"] == MAIN_LINE for x in lines)
-    return "\n".join(x["line"] for i, x in enumerate(lines)
-                     if x["kind"] == MAIN_LINE or x["kind"] == OTHER_LINE and not marked and i not in shared)
+    least = ARTICLE_LINE if any(x["kind"] >= ARTICLE_LINE for x in lines) else OTHER_LINE
+    return "\n".join(x["line"] for i, x in enumerate(lines) if x["kind"] >= least and (i not in shared or x["kind"] == MAIN_LINE))
 
 
-def _borders(pages: DataFrame, hosts: list[str], group_rows: int, sampled: int = 64) -> dict[str, list[str]]:
+def _borders(pages: DataFrame, hosts: list[str], group_rows: int, sampled: int = 16) -> dict[str, list[str]]:
     """For each host the keys of pages that end a range of about ``group_rows`` pages, from a sample chosen by hash."""
     one_in = max(1, group_rows // sampled)
     rows = (pages.join(F.broadcast(pages.sparkSession.createDataFrame([(x,) for x in hosts], "host string")), "host")
@@ -168,18 +179,19 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     """``page_id``, ``url`` and ``text`` of each page; an empty text if it has none.
 
     Pages are compared with the one before them in the order of URL paths within
-    their host, the first with the second. A host with a large share of all
+    their host, the first with the second. A host with more than ``group_rows``
     pages is split into ranges of that order; the last page of each range is also
     read with the next, so that every page meets the one before it. A null html is
-    empty; null URLs are one host. Repeated rows are pages like others.
+    empty; null URLs are one host. Repeated rows and
+    other copies beside each other are compared with the nearest page that differs.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
     path = F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
     pages = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"),
                          host.alias("host"), path.alias("path"),
                          F.concat_ws("\0", path, F.coalesce(url, F.lit("")), F.col(page_id).cast("string")).alias("key"))
-    # Only hosts with over a thousandth of all pages are split: at most a thousand.
-    group_rows = max(group_rows, pages.count() // 1000)
+    # The borders go to every task, so there are never more than ``MOST_RANGES``; rows of a range are read one by one.
+    group_rows = max(group_rows, pages.count() // MOST_RANGES)
     large = [r.host for r in pages.groupBy("host").agg(F.count("*").alias("n")).filter(F.col("n") > group_rows).collect()]
     borders = _borders(pages, large, group_rows) if large else {}
     hosts_at, keys_at, html_at = map(pages.columns.index, ("host", "key", "html"))
@@ -197,37 +209,45 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
         return each
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by group and path; the first page of a group waits for its second.
+        """Rows come sorted by group and path; the first page of a group waits for one that differs.
 
-        A page borrowed from the range before comes first and is only compared with.
+        A copy of the page before has its text. A page borrowed from the range
+        before comes first and is only compared with.
         """
-        previous, waiting = None, None
+        previous, text, waiting = None, None, []
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 done = []
                 for row in batch.slice(at, 500).to_pylist():
-                    group = row["host"], row["part"]
-                    if previous is not None and group == (previous["host"], previous["part"]):
+                    page = row["page_id"], row["url"]
+                    if previous is None or (row["host"], row["part"]) != (previous["host"], previous["part"]):
                         if waiting:
-                            done.append((waiting, main_text(waiting["lines"], row["lines"])))
-                            waiting = None
-                        if not row["borrowed"]:
-                            done.append((row, main_text(row["lines"], previous["lines"])))
-                    else:
+                            alone = main_text(previous["lines"], None)
+                            done += [(x, alone) for x in waiting]
+                        text, waiting = None, [] if row["borrowed"] else [page]
+                    elif row["lines"] != previous["lines"]:
                         if waiting:
-                            done.append((waiting, main_text(waiting["lines"], None)))
-                        waiting = None if row["borrowed"] else row
+                            first = main_text(previous["lines"], row["lines"])
+                            done += [(x, first) for x in waiting]
+                            waiting = []
+                        text = main_text(row["lines"], previous["lines"])
+                        done.append((page, text))
+                    elif text is not None:
+                        done.append((page, text))
+                    elif not row["borrowed"]:
+                        waiting.append(page)
                     previous = row
-                yield result(done, batch)
+                yield result(done)
         if waiting:
-            yield result([(waiting, main_text(waiting["lines"], None))], None)
+            alone = main_text(previous["lines"], None)
+            yield result([(x, alone) for x in waiting])
 
     id_type = pages.schema["page_id"].dataType
 
-    def result(done: list[tuple[dict, str]], batch: pa.RecordBatch | None) -> pa.RecordBatch:
+    def result(done: list[tuple[tuple, str]]) -> pa.RecordBatch:
         from pyspark.sql.pandas.types import to_arrow_type
         return pa.RecordBatch.from_arrays(
-            [pa.array([r["page_id"] for r, _ in done], to_arrow_type(id_type)), pa.array([r["url"] for r, _ in done], pa.string()),
+            [pa.array([page for (page, _), _ in done], to_arrow_type(id_type)), pa.array([url for (_, url), _ in done], pa.string()),
              pa.array([t for _, t in done], pa.string())], names=["page_id", "url", "text"])
 
     lined = with_batch_columns(pages, "lines array<struct<line:string,kind:int>>, parts array<int>", read)
