@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import partial
 from zlib import crc32
 
 import numpy as np
@@ -26,9 +27,9 @@ from martlet.llm.batches import stored, with_batch_columns
 # The windows of a text: (first segment, last segment, content).
 Windows = Callable[[list[str]], list[tuple[int, int, str]]]
 
-_SENTENCE = re.compile(r"[^.!?。！？｡\n]*[.!?。！？｡]*\s*")
-_CLAUSE = re.compile(r"[^,;:，、；：､]*[,;:，、；：､]*\s*")
-LONG_SENTENCE = 20
+_CLAUSE = re.compile(r"[^.!?。！？｡\n,;:，、；：､]*[.!?。！？｡,;:，、；：､]*\s*")
+# The words after which a clause may also be cut between words.
+LONG_CLAUSE = 16
 
 # Scripts without blanks between words: Thai to Burmese, Khmer, Chinese and Japanese with their punctuation.
 _UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3001-\u312f\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
@@ -52,35 +53,34 @@ def _half_words(text: str, words: int) -> int:
     return 2 * len(_WORD.findall(text)) - characters
 
 
-def _is_long(text: str) -> bool:
-    return _half_words(text, text.count(" ")) > 2 * LONG_SENTENCE
-
-
-def _pieces(words: str) -> list[str]:
-    """Cut after about every eighth word, chosen by the word itself and so alike in every text."""
-    pieces = [""]
-    for word in _WORD.findall(words):
+def _pieces(clause: str) -> list[str]:
+    """Cut after about every eighth word from the 16th on, chosen by the word itself and so alike in every text."""
+    pieces, size = [""], 0
+    for word in _WORD.findall(clause):
         pieces[-1] += word
-        if crc32(word.strip().encode()) % 8 == 0:
+        word = word.strip()
+        size += 1 if _CHARACTER.fullmatch(word) else 2
+        if size >= 2 * LONG_CLAUSE and crc32(word.encode()) % 8 == 0:
             pieces.append("")
     return [x for x in pieces if x]
 
 
 def sentences(text: str) -> list[str]:
-    """Segments that end with ., ! or ?, their full-width forms or a line break, each with the white space after it.
-
-    Sentences of over ``LONG_SENTENCE`` blanks are cut at commas, semicolons and
-    colons, and what is still as long is cut between words. So a passage that
-    begins or ends within long sentences still has whole segments of its own.
-    In scripts without blanks between words, two characters count as a word.
+    """The sentences, cut into clauses, each with the white space after it.
+
+    Segments end with a full stop, exclamation or question mark, comma, semicolon
+    or colon, their full-width forms or a line break. Whatever a sentence's length, its
+    marks cut it, and between words it is cut only where the last 16 have no mark.
+    So a passage is cut alike in all texts from its first mark or 16th word on,
+    whatever stands before it. In scripts without blanks between words, two
+    characters count as a word.
     """
     found: list[str] = []
-    for sentence in _SENTENCE.findall(text):
-        if not _is_long(sentence):
-            found.append(sentence)
-            continue
-        for clause in _CLAUSE.findall(sentence):
-            found += [clause] if not _is_long(clause) or clause.isspace() else _pieces(clause)
+    for clause in _CLAUSE.findall(text):
+        if clause.isascii() and clause.count(" ") < LONG_CLAUSE - 1 or clause.isspace():
+            found.append(clause)
+        else:
+            found += _pieces(clause)
     return [x for x in found if x]
 
 
@@ -92,7 +92,7 @@ def line_windows(segments: list[str], lines: int = 3) -> list[tuple[int, int, st
 
 
 def sentence_windows(segments: list[str], sentences: int = 2, least_words: int = 16) -> list[tuple[int, int, str]]:
-    """From each sentence on and up to each sentence, the shortest run of two or more sentences with at least 16 words.
+    """From each segment on and up to each segment, the shortest run of ``sentences`` or more with at least ``least_words`` words.
 
     So the runs within a repeated passage reach from its first sentence to its last.
     """
@@ -201,6 +201,10 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     return remove_repeats(docs, lines, line_windows, doc_id, text)
 
 
-def remove_repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Remove sentences covered by a run of sentences that occurs earlier. See ``remove_repeats``."""
-    return remove_repeats(docs, sentences, sentence_windows, doc_id, text)
+def remove_repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 16) -> DataFrame:
+    """Remove clauses and sentences covered by a run of them that occurs earlier. See ``remove_repeats``.
+
+    Runs have two or more segments and at least ``least_words`` words, so that
+    common phrases stay. With 0, every repeated run of two segments goes.
+    """
+    return remove_repeats(docs, sentences, partial(sentence_windows, least_words=least_words), doc_id, text)
