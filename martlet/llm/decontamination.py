@@ -135,14 +135,14 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, run_length: int =
     runs = stored(item_runs(benchmark.select(F.col(item_id).cast("string"), F.col(item_text)), run_length))
     n, size = runs.agg(F.count("*"), F.sum(F.octet_length("item") + RUN_BYTES)).first()
     portions = max(1, min(n, -(-(size or 0) // SLICE_BYTES)))
-    added = "n_words long, n_hit long, items array<string>, contaminated boolean, hit_words array<int>"
-    marked = docs.withColumn("hit_words", F.lit(None).cast("array<int>")).withColumn("items", F.lit(None).cast("array<string>"))
+    added = "n_words long, n_hit long, items array<string>, contaminated boolean, __hit_words array<int>"
+    marked = docs.withColumn("__hit_words", F.lit(None).cast("array<int>")).withColumn("items", F.lit(None).cast("array<string>"))
     for i in range(portions):
         if i:
             marked = stored(marked)
         portion = runs.filter(F.pmod(F.xxhash64("run", "item"), F.lit(portions)) == i).toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(searches(portion))
-        at, hits_at, items_at = map(marked.columns.index, (text, "hit_words", "items"))
+        at, hits_at, items_at = map(marked.columns.index, (text, "__hit_words", "items"))
 
         def compute(shared=shared, at=at, hits_at=hits_at, items_at=items_at):
             def mark(batch: pa.RecordBatch) -> list:
@@ -162,4 +162,4 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, run_length: int =
             return mark
 
         marked = with_batch_columns(marked, added, compute)
-    return marked.drop("hit_words")
+    return marked.drop("__hit_words")

@@ -108,6 +108,30 @@ def test_page_text_without_frame_and_shared_lines(spark):
     assert extraction.extract_main_text(empty).count() == 0
 
 
+def test_lines_that_neighbours_share_leave_an_article(spark, monkeypatch):
+    """Made-up pages: the shop's note in each article is its template, the quoted paragraph is part of both stories."""
+    page = "<article><h1>Title {0}</h1><div>Orders before noon arrive today</div><p>Story {0}<p>A quote</article><div>Tip {0}</div>"
+    rows = [(i, f"http://a.com/{i}", page.format(i)) for i in range(6)] + [(6, "http://a.com/6", page.format(5)), (7, "http://a.com/6", page.format(5))]
+    expected = {i: f"Title {min(i, 5)}\nStory {min(i, 5)}\nA quote" for i in range(8)}
+    frame = spark.createDataFrame([(*r, "x", "y") for r in rows], "page_id int, url string, html string, text string, host string")
+    assert {r.page_id: r.text for r in extraction.extract_main_text(frame).collect()} == expected
+    lines = [{"line": x, "kind": k} for x, k in extraction.text_lines(page.format(1))]
+    assert extraction.main_text(lines, [{"line": x, "kind": k} for x, k in extraction.text_lines(page.format(2))]) == expected[1]
+    monkeypatch.setattr(extraction, "common_lines", lambda a, b: set())
+    assert "Orders before noon" in extraction.main_text(lines, lines)
+
+
+def test_very_long_and_repeated_pages(spark):
+    """Made-up pages; one row is there twice."""
+    long = "<div>Shop</div>" + "".join(f"<p>Line {i} &amp; more" for i in range(20_000))
+    rows = [(1, "http://a.com/1", long), (2, "http://a.com/2", "<div>Shop</div><p>Short"), *[(3, "http://b.com/", "<div>Shop</div><p>Twice")] * 2,
+            (4, "http://b.com/4", "<div>Shop</div><p>Other"), *[(5, "http://c.com/", "<p>Alone")] * 2]
+    found = extraction.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert len(found) == 7 and [texts[i] for i in (2, 3, 4, 5)] == ["Short", "Twice", "Other", "Alone"]
+    assert texts[1] == "\n".join(f"Line {i} & more" for i in range(20_000))
+
+
 def test_pages_of_large_hosts_meet_their_neighbour(spark):
     """Made-up pages of one host; each section of four pages has a line of its own that isn't part of the text."""
     rows = [(i, f"http://a.com/{i // 4:03}/{i % 4}", f"<p>Shop<p>Section {i // 4}<p>Story {i}") for i in range(400)]
@@ -214,6 +238,31 @@ def test_passages_within_long_sentences_are_removed(spark):
     assert all(60 <= len(got[i].text.split()) < 100 for i in range(1, 12))
 
 
+def test_passages_are_cut_alike_wherever_they_start(spark):
+    """Made-up words: a short passage stands alone and after other words of its first sentence."""
+    pick = random.Random(12)
+
+    def words(n):
+        return " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(n))
+    passage = f"{words(6)}, {words(5)}, {words(7)}; {words(7)}."
+    before = words(8)
+    cut = repeated_passages.sentences
+    assert cut(before + " " + passage)[1:] == cut(passage)[1:]
+    unmarked = words(200)
+    assert cut(before + " " + unmarked)[-10:] == cut(unmarked)[-10:]
+    frame = spark.createDataFrame([(0, passage), (1, f"{before} {passage}")], "doc_id int, text string")
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeated_sentences(frame).collect()}
+    assert got == {0: passage, 1: " ".join(f"{before} {passage}".split()[:14]) + " "}
+
+
+def test_short_runs_are_removed_without_a_minimum(spark):
+    """Made-up texts."""
+    rows = [(0, "Good day. Who is there? Nobody."), (1, "Hello! Good day. Who is there? It rains."), (2, "It rains.")]
+    frame = spark.createDataFrame(rows, "doc_id int, text string")
+    kept, cut = ({r.doc_id: r.text for r in repeated_passages.remove_repeated_sentences(frame, least_words=n).collect()} for n in (16, 0))
+    assert kept == dict(rows) and cut == {**dict(rows), 1: "Hello! It rains."}
+
+
 def test_shards_are_balanced_gapless_and_keep_equal_texts_together(docs, none, rows):
     placed = sharding.shard_documents(docs, shards=4, bundles=64).collect()
     assert len(placed) == len(rows)
@@ -375,6 +424,15 @@ def test_passages_of_items_are_found_whole(spark, docs, none, monkeypatch):
     assert not decontamination.mark_contamination(frame, bench.limit(0)).filter("contaminated").count()
 
 
+def test_hits_keep_columns_repeated_rows_and_long_texts(spark):
+    """Made-up words; an item stands at the end of a very long text."""
+    item = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, "x " * 200_000 + item, "mine"), (2, item, None), (2, item, None)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, hit_words string")
+    found = decontamination.mark_contamination(frame, spark.createDataFrame([(9, item)], "item_id int, text string")).collect()
+    assert Counter((r.doc_id, r.hit_words, r.n_words, r.n_hit) for r in found) == Counter({(1, "mine", 200_012, 12): 1, (2, None, 12, 12): 2})
+
+
 def test_tables_of_a_large_benchmark_stay_small(spark):
     """Made-up words; a table may take no more than its portion is planned with."""
     pick = random.Random(10)
