@@ -221,12 +221,19 @@ def _mart(spark: SparkSession, source_dir: str):
     return _locations(spark, source_dir).first_mart()
 
 
+def _counted_nulls(spark: SparkSession, source_dir: str) -> dict[str, dict[str, int]]:
+    """The NULLs of each column of the stored tables, counted while these were written."""
+    mart = _mart(spark, source_dir)
+    found = {name: mart.null_rows(name) for name in MT.TABLES}
+    return {name: counts for name, counts in found.items() if counts is not None}
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.quality_report(_built_tables(spark, source_dir))
+    return Q.quality_report(_built_tables(spark, source_dir), _counted_nulls(spark, source_dir))
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_not_null(_built_tables(spark, source_dir))
+    return Q.check_not_null(_built_tables(spark, source_dir), counted=_counted_nulls(spark, source_dir))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:

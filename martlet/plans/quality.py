@@ -78,10 +78,18 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def check_not_null(tables: dict[str, DataFrame], tests=NOT_NULL_TESTS) -> DataFrame:
-    """NULL rows per tested column: one aggregate per table for all its columns."""
+def check_not_null(tables: dict[str, DataFrame], tests=NOT_NULL_TESTS,
+                   counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
+    """NULL rows per tested column: one aggregate per table for all its columns.
+
+    ``counted`` has the counts of tables that needn't be read for this.
+    """
+    known = [(m, c, counted[m][c]) for m, c in tests if m in (counted or {})]
     parts = []
-    for model in dict.fromkeys(m for m, _ in tests):
+    if known:
+        spark = next(iter(tables.values())).sparkSession
+        parts.append(spark.createDataFrame(known, "model string, column_name string, null_rows long"))
+    for model in dict.fromkeys(m for m, _ in tests if m not in (counted or {})):
         cols = [c for m, c in tests if m == model]
         counts = tables[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         stacked = counts.select(F.explode(F.array(*[
@@ -122,9 +130,9 @@ def check_relationship(tables: dict[str, DataFrame], tests=RELATIONSHIP_TESTS) -
     return _union(parts)
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+def quality_report(tables: dict[str, DataFrame], counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """Every declared test with its failure count (0 when it passes)."""
-    nn = check_not_null(tables).select("model", "column_name", F.lit("not_null").alias("test"),
+    nn = check_not_null(tables, counted=counted).select("model", "column_name", F.lit("not_null").alias("test"),
                                        F.col("null_rows").alias("failures"))
     parts = [nn]
     for model, col in UNIQUE_TESTS:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -20,6 +21,18 @@ PARTITIONED_BY = {
 }
 MONTH = "stored_month"
 
+# The table property that holds the number of NULLs in each column, as JSON.
+NULL_ROWS = "null_rows"
+
+
+def _counting_nulls(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and the NULLs of each column once they have been written.
+
+    It comes last before the write, where Spark counts no task twice even if executors are lost.
+    """
+    nulls = Observation()
+    return df.observe(nulls, *(F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns)), nulls
+
 
 class Mart:
     """One database. It is created in the shared folder unless the catalog has it already."""
@@ -47,19 +60,39 @@ class Mart:
         """The table with the month each row is stored under."""
         return self.spark.table(self._name(table))
 
+    def null_rows(self, table: str) -> dict[str, int] | None:
+        """The NULLs in each column, as counted while the table was written; None if stored rows have been replaced since."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._name(table)}").where(F.col("key") == NULL_ROWS).first()
+        return json.loads(properties["value"]) if properties else None
+
+    def _record_null_rows(self, table: str, counts: dict[str, int]) -> None:
+        self.spark.sql(f"ALTER TABLE {self._name(table)} SET TBLPROPERTIES ('{NULL_ROWS}' = '{json.dumps(counts)}')")
+
+    def _forget_null_rows(self, table: str) -> None:
+        """Done before stored rows change, so that a write that stops halfway leaves no wrong counts."""
+        self.spark.sql(f"ALTER TABLE {self._name(table)} UNSET TBLPROPERTIES IF EXISTS ('{NULL_ROWS}')")
+
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Replace a table that ``df`` does not read, and return it read back."""
-        writer = self._with_month(table, df).write.mode("overwrite")
+        counted, nulls = _counting_nulls(self._with_month(table, df))
+        writer = counted.write.mode("overwrite")
         (writer.partitionBy(MONTH) if table in PARTITIONED_BY else writer).saveAsTable(self._name(table))
+        self._record_null_rows(table, {c: nulls.get.get(c, 0) for c in df.columns})
         return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> None:
         columns = self.spark.table(self._name(table)).columns
-        self._with_month(table, df).select(*columns).write.insertInto(self._name(table))
+        before = self.null_rows(table)
+        self._forget_null_rows(table)
+        counted, nulls = _counting_nulls(self._with_month(table, df).select(*columns))
+        counted.write.insertInto(self._name(table))
+        if before is not None:
+            self._record_null_rows(table, {c: n + nulls.get.get(c, 0) for c, n in before.items()})
 
     def replace_months(self, table: str, months: list[str], df: DataFrame) -> None:
         """Make ``df`` the only rows of these months. It may read the same table: files are swapped once all are written."""
         columns = self.spark.table(self._name(table)).columns
+        self._forget_null_rows(table)
         rows = self._with_month(table, df)
         left = {r[0] for r in df.select(F.date_format(PARTITIONED_BY[table], "yyyy-MM")).distinct().collect()}
         mode = "spark.sql.sources.partitionOverwriteMode"
@@ -74,6 +107,7 @@ class Mart:
 
     def add_columns(self, table: str, fields: list[StructField]) -> None:
         """Add columns to the table's definition; stored rows have NULL there and no file is written."""
+        self._forget_null_rows(table)
         added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(f"ALTER TABLE {self._name(table)} ADD COLUMNS ({added})")
 

@@ -125,6 +125,29 @@ def test_quality_report(spark, mart):
     ]
 
 
+def test_nulls_are_counted_while_tables_are_written(spark, mart):
+    """Writing and appending keep the counts; once stored rows are replaced, the table is read again."""
+    def scanned(store, table):
+        df = store.read(table)
+        return df.select(*(F.count_if(F.col(c).isNull()).alias(c) for c in df.columns)).first().asDict()
+    for table in MT.TABLES:
+        assert mart.null_rows(table) == scanned(mart, table)
+    other = Mart(spark, f"test_{uuid.uuid4().hex}").start_from(mart, ["fct_purchases", "dim_item"])
+    orders = mart.read("fct_purchases")
+    other.append("fct_purchases", orders.where("purchase_key = 'O5'"))
+    other.append("fct_purchases", orders.limit(0))
+    assert other.null_rows("fct_purchases") == scanned(other, "fct_purchases")
+    assert other.null_rows("fct_purchases")["items_in_basket"] == 2
+    other.replace_months("fct_purchases", ["2023-03"], orders.where("purchase_key = 'O4'"))
+    assert other.null_rows("fct_purchases") is None
+    assert other.write("dim_item", mart.read("dim_item").limit(0)).isEmpty() and set(other.null_rows("dim_item").values()) == {0}
+    counted = {t: mart.null_rows(t) for t in MT.TABLES}
+    tests = [x for x in Q.NOT_NULL_TESTS if x[0] in counted]
+    tables = {t: mart.read(t) for t in MT.TABLES}
+    quick, slow = Q.check_not_null(tables, tests, counted), Q.check_not_null(tables, tests)
+    assert sorted(quick.collect()) == sorted(slow.collect()) and not quick.inputFiles()
+
+
 def test_promo_dimension(spark):
     promo = M.dim_promo(small_store.feeds(spark).promotions, dt.datetime(2023, 2, 11)).first()
     assert promo["promo_key"] == "A_20230210_20230212"
