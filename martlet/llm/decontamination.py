@@ -4,10 +4,11 @@ All runs of ten words of the items are searched for at once. A table says for
 each pair of neighbouring words how far it lies from the end of any run that
 contains it; the search reads the pair at its current position and jumps that
 far, nine words at a time in text that shares nothing with the items. Where the
-distance is zero, the ten words up to there are looked up among the runs.
+distance is zero, the ten words up to there are compared with the runs that have
+their hash.
 
-Pairs and runs are kept as hashes in flat arrays, of 32 and 128 bits. Pairs with
-one hash share the smaller distance, which costs a look-up and misses nothing.
+All tables are flat arrays. Pairs are kept as 32-bit hashes; pairs with one hash
+share the smaller distance, which costs a look-up and misses nothing.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from martlet.llm.batches import stored, utf8, with_batch_columns
 
 # The most that the tables of one pass over the documents take.
 SLICE_BYTES = 128 << 20
-# What a run takes in them besides its item's id: its hash, its item's number and place, and its share of the distances.
-RUN_BYTES = 16 + 8 + 32
+# What a run takes in them besides its words and its item's id: its hash, where these two are, and its share of the distances.
+RUN_BYTES = 8 + 8 + 32
 
 # Digits, letters (made lower case) and everything beyond ASCII belong to words.
 _FOLD = bytes(i + 32 if 65 <= i <= 90 else i if 48 <= i <= 57 or 97 <= i <= 122 or i > 127 else 32 for i in range(256))
@@ -43,14 +44,14 @@ def _pair(words: list[bytes], end: int, block: int) -> int:
     return crc32(words[end - 1], crc32(words[end - 2]) if block == 2 else 0)
 
 
-def _run(words: list[bytes]) -> bytes:
-    return xxhash.xxh3_128_digest(b" ".join(words))
+def _hash(run: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(run)
 
 
 class RunSearch:
-    """Search for word runs of one length, given the hash, the pairs and the item of each."""
+    """Search for word runs of one length, given the words, the hash, the pairs and the item of each."""
 
-    def __init__(self, length: int, runs: np.ndarray, pairs: np.ndarray, items: pa.Array):
+    def __init__(self, length: int, runs: pa.Array, hashes: np.ndarray, pairs: np.ndarray, items: pa.Array):
         self.length = length
         self.block = min(2, length)
         self.furthest = length - self.block + 1
@@ -61,22 +62,22 @@ class RunSearch:
             if distance < 255:
                 ahead[pairs[:, at] & self.mask] = distance
         self.ahead = ahead.tobytes()
-        order = np.lexsort((runs[:, 1], runs[:, 0]))
-        self.low, self.high = (array("Q", runs[order, i].tobytes()) for i in (0, 1))
+        order = np.argsort(hashes)
+        self.hashes, self.runs = array("Q", hashes[order].tobytes()), runs.take(pa.array(order))
         coded = items.dictionary_encode()
         self.items, self.item_at = coded.dictionary, array("i", coded.indices.to_numpy()[order].astype(np.int32).tobytes())
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """The start of each occurrence and the items that have this run."""
-        end, length, block, mask, distances, low = self.length, self.length, self.block, self.mask, self.ahead, self.low
+        end, length, block, mask, distances, hashes = self.length, self.length, self.block, self.mask, self.ahead, self.hashes
         while end <= len(words):
             ahead = distances[_pair(words, end, block) & mask]
             if not ahead:
-                run = _run(words[end - length:end])
-                first, second = int.from_bytes(run[:8], "little"), int.from_bytes(run[8:], "little")
-                at, items = bisect_left(low, first), set()
-                while at < len(low) and low[at] == first:
-                    if self.high[at] == second:
+                run = b" ".join(words[end - length:end])
+                value = _hash(run)
+                at, items = bisect_left(hashes, value), set()
+                while at < len(hashes) and hashes[at] == value:
+                    if self.runs[at].as_py() == run:
                         items.add(self.items[self.item_at[at]].as_py())
                     at += 1
                 if items:
@@ -86,7 +87,7 @@ class RunSearch:
 
 
 def item_runs(items: DataFrame, run_length: int) -> DataFrame:
-    """One row for each distinct run of each item (id, text): its length, hash and the hashes of its pairs."""
+    """One row for each distinct run of each item (id, text): its length, words, hash and the hashes of its pairs."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,13 +98,19 @@ def item_runs(items: DataFrame, run_length: int) -> DataFrame:
                 pairs = np.array([_pair(words, end, block) for end in range(block, len(words) + 1)] if words else [], "<u4")
                 for at in range(0, len(words) - length + 1 if words else 0, 10_000):
                     starts = range(at, min(at + 10_000, len(words) - length + 1))
+                    found = [b" ".join(words[i:i + length]) for i in starts]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([item or ""] * len(starts), pa.string()), pa.array([length] * len(starts), pa.int32()),
-                         pa.array([_run(words[i:i + length]) for i in starts], pa.binary()),
+                         pa.array(found, pa.binary()), pa.array(np.array([_hash(x) for x in found], np.uint64).view(np.int64)),
                          pa.array([pairs[i:i + length - block + 1].tobytes() for i in starts], pa.binary())],
-                        names=["item", "length", "run", "pairs"])
+                        names=["item", "length", "run", "hash", "pairs"])
 
-    return items.mapInArrow(runs, "item string, length int, run binary, pairs binary").distinct()
+    return items.mapInArrow(runs, "item string, length int, run binary, hash long, pairs binary").distinct()
+
+
+def table_bytes(runs: DataFrame) -> int:
+    """What the search tables of these runs take at most."""
+    return runs.agg(F.sum(F.octet_length("item") + F.octet_length("run") + RUN_BYTES)).first()[0] or 0
 
 
 def searches(runs: pa.Table) -> list[RunSearch]:
@@ -111,8 +118,9 @@ def searches(runs: pa.Table) -> list[RunSearch]:
     made = []
     for length in sorted(set(runs.column("length").to_pylist())):
         own = runs.filter(pc.equal(runs.column("length"), length))
-        run, pairs = (np.frombuffer(b"".join(own.column(c).to_pylist()), kind).reshape(len(own), -1) for c, kind in (("run", "<u8"), ("pairs", "<u4")))
-        made.append(RunSearch(length, run, pairs, pa.array(own.column("item").to_pylist(), pa.string())))
+        pairs = np.frombuffer(b"".join(own.column("pairs").to_pylist()), "<u4").reshape(len(own), -1)
+        made.append(RunSearch(length, pa.array(own.column("run").to_pylist(), pa.binary()), own.column("hash").to_numpy().view(np.uint64), pairs,
+                              pa.array(own.column("item").to_pylist(), pa.string())))
     return made
 
 
@@ -133,8 +141,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, run_length: int =
     stored, so that one portion at a time is in memory.
     """
     runs = stored(item_runs(benchmark.select(F.col(item_id).cast("string"), F.col(item_text)), run_length))
-    n, size = runs.agg(F.count("*"), F.sum(F.octet_length("item") + RUN_BYTES)).first()
-    portions = max(1, min(n, -(-(size or 0) // SLICE_BYTES)))
+    portions = max(1, min(runs.count(), -(-table_bytes(runs) // SLICE_BYTES)))
     added = "n_words long, n_hit long, items array<string>, contaminated boolean, __hit_words array<int>"
     marked = docs.withColumn("__hit_words", F.lit(None).cast("array<int>")).withColumn("items", F.lit(None).cast("array<string>"))
     for i in range(portions):

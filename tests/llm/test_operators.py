@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -424,6 +425,17 @@ def test_passages_of_items_are_found_whole(spark, docs, none, monkeypatch):
     assert not decontamination.mark_contamination(frame, bench.limit(0)).filter("contaminated").count()
 
 
+def test_runs_with_one_hash_are_told_apart(spark, monkeypatch):
+    """Made-up words; with a hash that is the same for all runs, only the comparison of words tells them apart."""
+    monkeypatch.setattr(decontamination, "_hash", lambda run: 7)
+    items = [[f"{x}{i}".encode() for i in range(10)] for x in "ab"]
+    runs = [b" ".join(x) for x in items]
+    pairs = np.array([[decontamination._pair(x, end, 2) for end in range(2, 11)] for x in items], "<u4")
+    search = decontamination.RunSearch(10, pa.array(runs, pa.binary()), np.full(2, 7, np.uint64), pairs, pa.array(["a", "b"]))
+    near = [*items[0][:4], b"other", *items[0][5:]]
+    assert list(search.find([b"x", *items[1], *near, *items[0]])) == [(1, {"b"}), (21, {"a"})]
+
+
 def test_hits_keep_columns_repeated_rows_and_long_texts(spark):
     """Made-up words; an item stands at the end of a very long text."""
     item = " ".join(f"w{i}" for i in range(12))
@@ -439,7 +451,7 @@ def test_tables_of_a_large_benchmark_stay_small(spark):
     texts = [" ".join(f"w{pick.randint(0, 5000)}" for _ in range(1000)) for _ in range(20)]
     runs = decontamination.item_runs(spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, text string"), 10)
     search, = decontamination.searches(runs.toArrow())
-    assert len(pickle.dumps(search)) < runs.count() * (decontamination.RUN_BYTES + 2)
+    assert len(pickle.dumps(search)) < decontamination.table_bytes(runs) + 2 * runs.count()
     words = decontamination.words_of(texts[7].encode())
     assert list(search.find(words)) == [(i, {"7"}) for i in range(991)]
 
