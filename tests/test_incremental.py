@@ -225,3 +225,9 @@ def test_the_load_mark_reaches_the_raw_scan(spark, tmp_path):
     assert {r["purchase_key"] for r in new.collect()} == {"O4", "O5", "O6", "O7"}
     assert "GreaterThanOrEqual(time_order_received_utc,2023-03-14 12:43" in new.select("purchase_key")._jdf.queryExecution().toString()
     assert logs_after(raw, stg_purchase_logs, "time_order_received_utc", None).count() == len(texts)
+
+
+def test_writing_a_table_adds_no_shuffle(spark):
+    mart = Mart(spark, f"test_{uuid.uuid4().hex}")
+    rows = mart._with_month("fct_purchases", spark.range(3).select(F.timestamp_seconds("id").alias("time_order_received_utc")))
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
