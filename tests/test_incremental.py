@@ -10,10 +10,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from martlet import jobs
 from martlet.operators.incremental import logs_after, merge_by_key, merge_with_schema_sync, sync_columns
 from martlet.plans import mart as MT
 from martlet.plans.staging import stg_purchase_logs
-from martlet.sources.raw import PURCHASE_LOGS_SCHEMA, RawFeeds
+from martlet.sources.raw import FEEDS, PURCHASE_LOGS_SCHEMA, RawFeeds
 from martlet.sources.tables import MONTH, Mart
 from tests import small_store
 from tests.small_store import basket, payload
@@ -227,6 +228,23 @@ def test_the_load_mark_reaches_the_raw_scan(spark, tmp_path):
     assert logs_after(raw, stg_purchase_logs, "time_order_received_utc", None).count() == len(texts)
 
 
+def test_a_question_builds_only_the_tables_it_reads(spark, tmp_path):
+    second = small_store.feeds(spark, logs=SECOND_LOGS, promos=SECOND_PROMOS, orders=SECOND_ORDERS)
+    for suffix, feeds in (("", small_store.feeds(spark)), ("_next", second)):
+        for feed in FEEDS:
+            getattr(feeds, feed).write.parquet(f"{tmp_path}/{feed}{suffix}.parquet")
+    places = MT.MartLocations(spark, str(tmp_path))
+
+    def stored(mart):
+        return {t for t in MT.TABLES if spark.catalog.tableExists(f"{mart.database}.{t}")}
+
+    assert jobs.price_class_counts(spark, str(tmp_path)).count() and stored(places.first_mart()) == {"dim_item_history"}
+    jobs.basket_list_orphans(spark, str(tmp_path)).collect()
+    assert stored(places.first_mart()) == {"dim_item_history", "dim_item", "dim_promo", "dim_customer", "fct_purchases"}
+    jobs.dim_promo_incremental(spark, str(tmp_path)).collect()
+    assert stored(places.incremental_mart()) == {"dim_promo"}
+
+
 def test_writing_a_table_adds_no_shuffle(spark):
     mart = Mart(spark, f"test_{uuid.uuid4().hex}")
     rows = mart._with_month("fct_purchases", spark.range(3).select(F.timestamp_seconds("id").alias("time_order_received_utc")))
