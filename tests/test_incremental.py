@@ -249,3 +249,10 @@ def test_writing_a_table_adds_no_shuffle(spark):
     mart = Mart(spark, f"test_{uuid.uuid4().hex}")
     rows = mart._with_month("fct_purchases", spark.range(3).select(F.timestamp_seconds("id").alias("time_order_received_utc")))
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_differences_see_where_nulls_are(spark):
+    one, other = (Mart(spark, f"test_{uuid.uuid4().hex}") for _ in range(2))
+    one.write("t", spark.createDataFrame([("a", None), ("b", "c"), ("b", "c")], "k string, v string"))
+    other.write("t", spark.createDataFrame([(None, "a"), ("b", "c")], "k string, v string"))
+    assert [tuple(r) for r in MT.table_differences(spark, one, other, ["t"]).collect()] == [("t", 2, 1)]
