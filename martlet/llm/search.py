@@ -31,7 +31,6 @@ BLOCK_DOCUMENTS = 1 << 14
 RANGES_AT_ONCE = 48
 # The most that the search terms sent to the workers take in one pass over the index.
 QUERY_BYTES = 32 << 20
-_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BITS_BELOW = np.array([[(mask & ((1 << bit) - 1)).bit_count() for bit in range(4)] for mask in range(16)], np.int64)
 
 
@@ -145,6 +144,18 @@ def _block(entries: list[tuple], vocabulary: dict[bytes, int], average: tuple[in
     return pa.RecordBatch.from_arrays(made, names=["ids", "terms", "holders", "height", "masks", "impacts"])
 
 
+def count_terms(texts: DataFrame) -> tuple[int, int]:
+    """How many rows of the column ``text`` have terms, and how many terms they have, repeats included."""
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [len(words_of(x)) for x in utf8(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array([sum(map(bool, sizes))], pa.int64()), pa.array([sum(sizes)], pa.int64())],
+                                             names=["documents", "terms"])
+
+    counted = texts.select("text").mapInArrow(totals, "documents long, terms long")
+    return tuple(counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in counted.columns)).first())
+
+
 def build_index(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text",
                 block_entries: int = 1_000_000) -> SearchIndex:
     """Index the whole text of each document and store it as Parquet in ``folder``, a new one.
@@ -157,8 +168,7 @@ def build_index(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str
     ``BLOCK_DOCUMENTS`` documents, so a task holds no more than that at a time.
     """
     thin = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter("id IS NOT NULL AND text IS NOT NULL")
-    size = F.regexp_count("text", F.lit(_TERM))
-    average = thin.select(size.alias("n")).filter("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    average = count_terms(thin)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def fresh() -> tuple[list, int, dict]:
@@ -175,10 +185,10 @@ def build_index(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str
                     entries.append((key, counts.total(), [vocabulary[x] for x in counts], list(counts.values())))
                     filled += len(counts)
                 if filled >= block_entries or len(entries) >= BLOCK_DOCUMENTS:
-                    yield _block(entries, vocabulary, tuple(average), kind)
+                    yield _block(entries, vocabulary, average, kind)
                     entries, filled, vocabulary = fresh()
         if entries:
-            yield _block(entries, vocabulary, tuple(average), kind)
+            yield _block(entries, vocabulary, average, kind)
 
     id_type = thin.schema["id"].dataType.simpleString()
     row = f"ids array<{id_type}>, terms array<binary>, holders array<bigint>, height int, masks binary, impacts binary"

@@ -80,3 +80,11 @@ def test_empty_tables(spark, tmp_path):
     items = spark.createDataFrame([(1, "word")], "item_id long, text string")
     assert ranked.search(index, items).count() == 0
     assert ranked.search(index, items.limit(0)).columns == ["item_id", "rank", "doc_id", "score"]
+
+
+def test_terms_are_counted_as_they_are_indexed(spark, made):
+    texts = [t for _, t in made[0]]
+    sizes = [len(_terms(t)) for t in texts]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    assert ranked.count_terms(table) == (sum(n > 0 for n in sizes), sum(sizes))
+    assert ranked.count_terms(table.limit(0)) == (0, 0)
