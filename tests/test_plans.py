@@ -38,3 +38,14 @@ def test_report_window_filter_reaches_the_scan(spark, data_root):
     df = R.rep_category_performance(store.read("fct_purchases_items"), store.read("fct_purchases"),
                                     store.read("dim_item"), since=F.lit("2023-06-01").cast("timestamp"))
     assert "PushedFilters: [IsNotNull(time_order_received_utc), GreaterThanOrEqual(time_order_received_utc" in plan_text(df)
+
+
+@pytest.mark.parametrize("job", ["asof_join", "interval_join", "fct_purchases_items"])
+def test_orders_stay_in_place_to_meet_prices_and_promotions(spark, data_root, job):
+    earlier = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # Spark takes every table for a large one
+    try:
+        plan = plan_text(getattr(jobs, job)(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", earlier)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
