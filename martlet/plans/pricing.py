@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.exact import MICROS, exact_quotient, micros, round_micros, round_ratio
 from martlet.operators.baskets import explode_basket
+from martlet.operators.lookups import lookup, stored
 from martlet.operators.temporal import asof_intervals, asof_join, scd2_intervals
 from martlet.plans.models import price_periods, promo_days, version_order
 
@@ -79,8 +80,8 @@ def category_discount_cost(purchases: DataFrame, history: DataFrame, items: Data
 
     Each priced basket entry counts once, with the smallest discount running for it.
     """
-    least = promo_days(promo, with_discount=True).groupBy("item_key", "promo_day").agg(
-        F.min("discount_in_percentage").alias("_discount"))
+    least = lookup(promo_days(promo, with_discount=True).groupBy("item_key", "promo_day").agg(
+        F.min("discount_in_percentage").alias("_discount")))
     priced = asof_join(explode_basket(purchases, ["time_order_received_utc"]), price_periods(history), "item_key",
                        "time_order_received_utc")
     entries = (priced.withColumn("promo_day", F.to_date("time_order_received_utc")).join(least, ["item_key", "promo_day"], "left")
@@ -108,7 +109,7 @@ def price_changes(history: DataFrame) -> DataFrame:
 def price_period_sales(purchases: DataFrame, history: DataFrame) -> DataFrame:
     """Units sold per day in each price period, over the time between the first and the last order."""
     seen = purchases.agg(*(F.unix_micros(f("time_order_received_utc")) for f in (F.min, F.max))).first()
-    periods = price_changes(history)
+    periods = stored(price_changes(history))
     sold = asof_join(explode_basket(purchases, ["time_order_received_utc"]),
                      periods.select("item_key", F.col("_from").alias("price_from_utc"), "_from", "_to"), "item_key", "time_order_received_utc")
     units = sold.groupBy("item_key", "price_from_utc").agg(F.sum("item_count").alias("_units"))
