@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.functions.exact import micros, round_micros
-from martlet.operators.temporal import latest_per_key
+from martlet.operators.lookups import HASH_BYTES, lookup
+from martlet.operators.temporal import latest_per_key, latest_per_rare_key
 from martlet.plans.staging import stg_purchase_logs
 from martlet.session import configure
 from martlet.sources.raw import PURCHASE_LOGS_SCHEMA
@@ -77,6 +78,15 @@ def daily_totals(orders: DataFrame) -> DataFrame:
         round_micros(F.sum(micros("total_basket_value")), 2).alias("total_basket_value"))
 
 
+def _versions_of_repeated(earlier: DataFrame, arriving: DataFrame) -> DataFrame:
+    """All versions of the arriving orders that have more than one. Only hashes of the keys are compared to find these."""
+    earlier, arriving = (df.withColumn("_hash", F.xxhash64("purchase_key")) for df in (earlier, arriving))
+    counted = arriving.groupBy("_hash").count()
+    known = earlier.select("_hash").join(lookup(counted.select("_hash"), HASH_BYTES), "_hash", "left_semi")
+    repeated = lookup(counted.where("count > 1").select("_hash").union(known).distinct(), HASH_BYTES)
+    return earlier.unionByName(arriving).join(repeated, "_hash", "left_semi").drop("_hash")
+
+
 def _moved_orders(versions: DataFrame) -> DataFrame:
     """A note for each day that has a version of an order whose latest version is of another day."""
     newest = latest_per_key(versions, "purchase_key", F.struct(*ARRIVAL_ORDER), ["order_date", *ARRIVAL_ORDER], prefix="_newest_")
@@ -91,11 +101,11 @@ def apply_batch(store_root: str, batch: DataFrame, batch_id: int) -> None:
              .withColumn("_moved", F.lit(False)))
     place = ["purchase_key", "order_date", *ARRIVAL_ORDER]
     earlier = stored_rows(spark, orders, ARRIVAL_SCHEMA).where((F.col("batch") != batch_id) & ~F.col("_moved")).select(*place)
-    versions = earlier.join(dated.select("purchase_key").distinct(), "purchase_key", "left_semi").unionByName(dated.select(*place))
+    versions = _versions_of_repeated(earlier, dated.select(*place))
     added = store_batch(orders, dated.unionByName(_moved_orders(versions), allowMissingColumns=True), batch_id, "order_date")
     days = [r.order_date for r in added.select("order_date").distinct().collect()]
     touched = stored_rows(spark, orders, ARRIVAL_SCHEMA).where(F.col("order_date").isin(days))
-    latest = latest_per_key(touched, ["order_date", "purchase_key"], F.struct(*ARRIVAL_ORDER), ["total_basket_value", "_moved"])
+    latest = latest_per_rare_key(touched, ["order_date", "purchase_key"], F.struct(*ARRIVAL_ORDER), ["total_basket_value", "_moved"])
     totals = latest.groupBy("order_date").agg(
         F.count_if(~F.col("_moved")).alias("orders"),
         round_micros(F.sum(F.when(~F.col("_moved"), micros("total_basket_value"))), 2).alias("total_basket_value"))
@@ -118,7 +128,7 @@ def staged_orders(spark: SparkSession, store_root: str) -> DataFrame:
     """One row per order: the version that arrived last."""
     rows = stored_rows(spark, f"{store_root}/{ORDERS}", ARRIVAL_SCHEMA).where(~F.col("_moved"))
     values = [c for c in STAGED_COLUMNS if c != "purchase_key"]
-    return latest_per_key(rows, "purchase_key", F.struct(*ARRIVAL_ORDER), values).select(*STAGED_COLUMNS)
+    return latest_per_rare_key(rows, "purchase_key", F.struct(*ARRIVAL_ORDER), values).select(*STAGED_COLUMNS)
 
 
 def daily_orders(spark: SparkSession, store_root: str) -> DataFrame:

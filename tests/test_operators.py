@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.exact import round_ratio
 from martlet.operators.baskets import pair_counts
-from martlet.operators.temporal import asof_intervals, asof_join, in_pieces, interval_join, latest_per_key
+from martlet.operators.temporal import asof_intervals, asof_join, in_pieces, interval_join, latest_per_key, latest_per_rare_key
 
 T0 = dt.datetime(2023, 1, 1)
 
@@ -121,6 +121,16 @@ def test_pair_counts_match_self_join(spark):
     assert got == dict(want)
 
 
+def test_latest_per_rare_key_groups_only_repeated_keys(spark):
+    rows = [(k, o, o * 10) for k in ("a", None) for o in (1, 3, 2)] + [(f"k{i}", i, i) for i in range(50)]
+    df = spark.createDataFrame(rows, "key string, o int, v int")
+    got = latest_per_rare_key(df, "key", F.col("o"), ["v"])
+    assert sorted(got.collect(), key=str) == sorted(latest_per_key(df, "key", F.col("o"), ["v"]).collect(), key=str)
+    assert len(got.collect()) == 52
+    # Rows themselves meet the repeated keys by broadcasts, without being shuffled.
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_latest_per_key_ignores_null_order(spark):
     df = spark.createDataFrame([("k", 1, "x"), ("k", None, "y"), ("k", 3, "z"), ("j", None, "w")],
                                "key string, o int, v string")
