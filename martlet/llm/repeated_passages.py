@@ -13,6 +13,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -27,7 +28,10 @@ from martlet.llm.batches import stored, with_batch_columns
 # The windows of a text: (first segment, last segment, content).
 Windows = Callable[[list[str]], list[tuple[int, int, str]]]
 
-_CLAUSE = re.compile(r"[^.!?。！？｡\n,;:，、；：､]*[.!?。！？｡,;:，、；：､]*\s*")
+_FULL_WIDTH_MARKS = "。！？｡，、；：､"
+_CLAUSE = re.compile(rf"[^.!?\n,;:{_FULL_WIDTH_MARKS}]*[.!?,;:{_FULL_WIDTH_MARKS}]*\s*")
+# Gives the same for texts without full-width marks, in much less time.
+_PLAIN_CLAUSE = re.compile(r"[^.!?\n,;:]*[.!?,;:]*\s*")
 # The words after which a clause may also be cut between words.
 LONG_CLAUSE = 16
 
@@ -38,6 +42,7 @@ _MARKS = "".join(chr(i) for i in (*range(0xe00, 0x10a0), *range(0x1780, 0x1800),
 _CHARACTER = re.compile(f"[{_UNSPACED}][{_MARKS}]*")
 # A word or, in those scripts, a character.
 _WORD = re.compile(rf"\s*(?:[{_UNSPACED}][{_MARKS}]*|[^\s{_UNSPACED}]+)\s*")
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
 
 
 def lines(text: str) -> list[str]:
@@ -46,6 +51,11 @@ def lines(text: str) -> list[str]:
     return [x + "\n" for x in ended] + [last] * bool(last)
 
 
+def _is_spaced(text: str) -> bool:
+    """Whether blanks separate all words."""
+    return text.isascii() or not _CHARACTER.search(text)
+
+
 def _half_words(text: str, words: int) -> int:
     """Twice the number of words, of which ``words`` are separated by blanks; a character of a script without blanks is half a word."""
     if text.isascii() or not (characters := len(_CHARACTER.findall(text))):
@@ -53,8 +63,12 @@ def _half_words(text: str, words: int) -> int:
     return 2 * len(_WORD.findall(text)) - characters
 
 
-def _pieces(clause: str) -> list[str]:
+def _pieces(clause: str, spaced: bool) -> list[str]:
     """Cut after about every eighth word from the 16th on, chosen by the word itself and so alike in every text."""
+    if spaced:
+        words = _SPACED_WORD.findall(clause)
+        ends = [i for i, word in enumerate(words[LONG_CLAUSE - 1:], LONG_CLAUSE) if crc32(word.strip().encode()) % 8 == 0]
+        return ["".join(words[i:j]) for i, j in zip([0, *ends], [*ends, len(words)], strict=True) if i < j]
     pieces, size = [""], 0
     for word in _WORD.findall(clause):
         pieces[-1] += word
@@ -75,12 +89,16 @@ def sentences(text: str) -> list[str]:
     whatever stands before it. In scripts without blanks between words, two
     characters count as a word.
     """
+    spaced = _is_spaced(text)
+    wide = not text.isascii() and any(x in text for x in _FULL_WIDTH_MARKS)
     found: list[str] = []
-    for clause in _CLAUSE.findall(text):
-        if clause.isascii() and clause.count(" ") < LONG_CLAUSE - 1 or clause.isspace():
+    for clause in (_CLAUSE if wide else _PLAIN_CLAUSE).findall(text):
+        plain = clause.isascii()
+        # Clauses of too few words are never cut.
+        if plain and clause.count(" ") < LONG_CLAUSE - 1 or spaced and not plain and len(clause.split()) < LONG_CLAUSE or clause.isspace():
             found.append(clause)
         else:
-            found += _pieces(clause)
+            found += _pieces(clause, spaced or plain)
     return [x for x in found if x]
 
 
@@ -98,14 +116,19 @@ def sentence_windows(segments: list[str], sentences: int = 2, least_words: int =
     """
     words = [x.split() for x in segments]
     n = len(words)
-    sizes = np.cumsum([0, *(_half_words(x, len(w)) for x, w in zip(segments, words, strict=True))])
+    texts = [" ".join(x) for x in words]
+    whole = " ".join(texts)
+    if _is_spaced(whole):
+        sizes = np.cumsum([0, *(2 * len(w) for w in words)])
+    else:
+        sizes = np.cumsum([0, *(_half_words(x, len(w)) for x, w in zip(segments, words, strict=True))])
     ends = np.maximum(np.searchsorted(sizes, sizes[:-1] + 2 * least_words), np.arange(n) + sentences)
     starts = np.minimum(np.searchsorted(sizes, sizes - 2 * least_words, "right") - 1, np.arange(n + 1) - sentences)
     # Where a run from some sentence on ends, the shortest run up to there is one of those.
     starts[ends[ends <= n]] = -1
-    texts = [" ".join(x) for x in words]
+    at = [0, *accumulate(len(x) + 1 for x in texts)]
     runs = [*enumerate(ends.tolist()), *((start, end) for end, start in enumerate(starts.tolist()) if start >= 0)]
-    return [(i, end - 1, " ".join(texts[i:end])) for i, end in runs if end <= n and words[i]]
+    return [(i, end - 1, whole[at[i]:at[end] - 1]) for i, end in runs if end <= n and words[i]]
 
 
 def _bits(hashes: DataFrame) -> np.ndarray:

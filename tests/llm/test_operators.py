@@ -225,6 +225,15 @@ def test_copies_in_scripts_without_blanks_are_removed(spark):
     assert got == {**dict(rows), 1: "", 2: rows[2][1].removesuffix(article), 4: ""}
 
 
+def test_other_scripts_in_a_text_do_not_change_how_the_rest_is_cut():
+    """Made-up words. Texts without Chinese and its marks are cut by a quicker way that must give the same."""
+    words = [f"{w}{i}" for i in range(40) for w in ("plain", "größe", "à")]
+    texts = [" ".join(words), "\t".join(words), "Ein Satz, „zitiert“; noch einer. " * 3, "x" * 50 + " \n\n " + " ".join(words[:16])]
+    for text in texts:
+        cut = repeated_passages.sentences(text + ".\n")
+        assert repeated_passages.sentences(text + ".\n中文。") == [*cut, "中文。"]
+
+
 def test_passages_within_long_sentences_are_removed(spark):
     """Made-up words; the passage has no full stop and stands in the middle of other sentences."""
     pick = random.Random(4)
