@@ -40,7 +40,7 @@ def test_report_window_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(time_order_received_utc), GreaterThanOrEqual(time_order_received_utc" in plan_text(df)
 
 
-@pytest.mark.parametrize("job", ["asof_join", "interval_join", "fct_purchases_items"])
+@pytest.mark.parametrize("job", ["asof_join", "interval_join", "fct_purchases_items", "fct_purchases"])
 def test_orders_stay_in_place_to_meet_prices_and_promotions(spark, data_root, job):
     earlier = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # Spark takes every table for a large one
