@@ -49,3 +49,10 @@ def test_orders_stay_in_place_to_meet_prices_and_promotions(spark, data_root, jo
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", earlier)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("job", ["rep_category_performance", "rep_item_performance"])
+def test_reports_shuffle_no_order_keys(spark, data_root, job):
+    plan = plan_text(getattr(jobs, job)(spark, os.path.join(data_root, "sf0.001")))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("purchase_key" in line for line in shuffles)
